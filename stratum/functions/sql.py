@@ -42,3 +42,19 @@ def refined_dimension_sql(raw_table: str, name_col: str, non_null_only: bool = T
              ORDER BY id DESC NULLS LAST, {name_col} DESC NULLS LAST) AS rn
     FROM {raw_table} WHERE {k} IS NULL) WHERE rn = 1'''}
 )"""
+
+
+def order_desc_sql(cols: list[str]) -> str:
+    """ORDER BY items: each column greatest first, NULL last."""
+    return ", ".join(f"{c} DESC NULLS LAST" for c in cols)
+
+
+def hire_survivors_sql(table: str, partition: str, order: list[str], where: str = "TRUE") -> str:
+    """Typed hire rows surviving per ``partition`` under ``order`` (greatest first)."""
+    return f"""(
+  SELECT {int_sql("id")} AS id, name, datetime, {int_sql("department_id")} AS department_id,
+         {int_sql("job_id")} AS job_id, process_date
+  FROM (SELECT *, row_number() OVER (PARTITION BY {partition} ORDER BY {order_desc_sql(order)}) AS rn
+        FROM {table} WHERE {where})
+  WHERE rn = 1
+)"""
