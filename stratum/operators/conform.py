@@ -39,3 +39,18 @@ def conform(df: DataFrame, schema: StructType, strict: bool = False) -> DataFram
     if missing:
         raise ValueError(f"columns missing for the target schema: {missing}")
     return df.select([cast_column(f.name, f.dataType, strict) for f in schema.fields])
+
+
+def cast_rejects(df: DataFrame, int_columns, bad_column: str = "bad_columns") -> DataFrame:
+    """Rows where a non-NULL value of ``int_columns`` is not a whole 32-bit number.
+
+    All columns are kept unchanged; ``bad_columns`` names the failing columns
+    in the given order, joined by ','. NULL values never fail.
+    """
+    bad = [(c, F.col(c).isNotNull() & to_int(c).isNull()) for c in int_columns]
+    any_bad = bad[0][1]
+    for _, b in bad[1:]:
+        any_bad = any_bad | b
+    return df.where(any_bad).select(
+        *df.columns, F.concat_ws(",", *[F.when(b, F.lit(c)) for c, b in bad]).alias(bad_column)
+    )

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratum.operators.dedupe import last_record_per_key
+
 
 def key_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: rows, distinct_keys, duplicated_keys and surplus_rows of ``keys``.
@@ -82,3 +84,49 @@ def verdict(
         "results",
         F.when(F.col("_ok"), F.lit("True")).otherwise(F.lit("False")).alias("conclusion"),
     )
+
+
+def duplicate_key_metrics(pairs) -> DataFrame:
+    """``pairs`` holds (name, feed, raw history, typed table) tuples.
+
+    Per typed table: ids held by more than one row (all NULL ids one value)."""
+    parts = [
+        key_profile(silver, ["id"]).select(F.lit(name).alias("table_name"), "duplicated_keys")
+        for name, _, _, silver in pairs
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("passed", F.col("duplicated_keys") == 0)
+
+
+def reconcile_metrics(pairs) -> DataFrame:
+    """Per feed: distinct raw id texts over all batches (NULL one key) against typed rows."""
+    parts = []
+    for name, _, bronze, silver in pairs:
+        silver_rows = silver.agg(F.count(F.lit(1))).scalar()
+        parts.append(
+            bronze.agg(distinct_with_null("id").alias("bronze_keys")).select(
+                F.lit(name).alias("table_name"), "bronze_keys", silver_rows.alias("silver_rows")
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("passed", F.col("bronze_keys") == F.col("silver_rows"))
+
+
+def null_parity_metrics(pairs) -> DataFrame:
+    """Per (typed table, column): NULLs in the newest raw record per raw id against the typed table."""
+    parts = []
+    for name, feed, bronze, silver in pairs:
+        reduced = last_record_per_key(bronze, ["id"], [feed.batch_column] + feed.value_columns)
+        cols = feed.schema.names
+        b = null_counts(reduced, cols).select("column_name", F.col("nulls").alias("bronze_nulls"))
+        s = null_counts(silver, cols).select("column_name", F.col("nulls").alias("silver_nulls"))
+        parts.append(b.join(s, "column_name").select(F.lit(name).alias("table_name"), "column_name",
+                                                     "bronze_nulls", "silver_nulls"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("passed", F.col("bronze_nulls") == F.col("silver_nulls"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stratum.feeds import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, Feed
 from stratum.functions.sql import refined_dimension_sql
 from stratum.operators import quality as q
-from stratum.operators.dedupe import last_record_per_key
+from stratum.operators.quality import duplicate_key_metrics, null_parity_metrics, reconcile_metrics
 from stratum.queries.hr import current_hires, raw, refined_departments, refined_jobs
 
 _SILVER_JOBS = refined_dimension_sql("raw_jobs", "jobs", False)
@@ -26,18 +26,6 @@ def silver_pairs(spark: SparkSession, folder: str) -> list[tuple[str, Feed, Data
     ]
 
 
-def duplicate_key_metrics(pairs) -> DataFrame:
-    """Per typed table: ids held by more than one row (all NULL ids one value)."""
-    parts = [
-        q.key_profile(silver, ["id"]).select(F.lit(name).alias("table_name"), "duplicated_keys")
-        for name, _, _, silver in pairs
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("duplicated_keys") == 0)
-
-
 def qc_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Uniqueness check of the typed tables: ids occurring more than once in each."""
     return q.with_all_passed(duplicate_key_metrics(silver_pairs(spark, folder)))
@@ -50,22 +38,6 @@ QC_DUPLICATE_KEYS_SQL = "SELECT *, bool_and(passed) OVER () AS all_passed FROM (
 ) + ")"
 
 
-def reconcile_metrics(pairs) -> DataFrame:
-    """Per feed: distinct raw id texts over all batches (NULL one key) against typed rows."""
-    parts = []
-    for name, _, bronze, silver in pairs:
-        silver_rows = silver.agg(F.count(F.lit(1))).scalar()
-        parts.append(
-            bronze.agg(q.distinct_with_null("id").alias("bronze_keys")).select(
-                F.lit(name).alias("table_name"), "bronze_keys", silver_rows.alias("silver_rows")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("bronze_keys") == F.col("silver_rows"))
-
-
 def qc_count_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct raw keys of each feed's whole history against its typed table's rows."""
     return q.with_all_passed(reconcile_metrics(silver_pairs(spark, folder)))
@@ -79,22 +51,6 @@ QC_COUNT_RECONCILE_SQL = "SELECT *, bool_and(passed) OVER () AS all_passed FROM
 ) + ")"
 
 
-def null_parity_metrics(pairs) -> DataFrame:
-    """Per (typed table, column): NULLs in the newest raw record per raw id against the typed table."""
-    parts = []
-    for name, feed, bronze, silver in pairs:
-        reduced = last_record_per_key(bronze, ["id"], [feed.batch_column] + feed.value_columns)
-        cols = feed.schema.names
-        b = q.null_counts(reduced, cols).select("column_name", F.col("nulls").alias("bronze_nulls"))
-        s = q.null_counts(silver, cols).select("column_name", F.col("nulls").alias("silver_nulls"))
-        parts.append(b.join(s, "column_name").select(F.lit(name).alias("table_name"), "column_name",
-                                                     "bronze_nulls", "silver_nulls"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("bronze_nulls") == F.col("silver_nulls"))
-
-
 def qc_null_parity(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts per typed column against the newest raw record per key."""
     return q.with_all_passed(null_parity_metrics(silver_pairs(spark, folder)))

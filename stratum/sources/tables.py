@@ -10,7 +10,6 @@ Raw (bronze) tables are append-only and partitioned by their batch stamp.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -53,13 +52,22 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(microsecond=0)
 
 
+_UNKNOWN = object()
+
+
 class SnapshotTable:
-    """A table whose content is replaced whole, one committed version at a time."""
+    """A table whose content is replaced whole, one committed version at a time.
+
+    One writer owns a table: the committed version is read from the commit log
+    once and then tracked in memory. ``new=True`` declares a table known not
+    to exist yet, which skips that first read.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, new: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._version = None if new else _UNKNOWN
 
     @property
     def _commits(self) -> str:
@@ -67,6 +75,11 @@ class SnapshotTable:
 
     def version(self) -> int | None:
         """Newest committed version, or None before the first commit."""
+        if self._version is _UNKNOWN:
+            self._version = self._read_version()
+        return self._version
+
+    def _read_version(self) -> int | None:
         try:
             row = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits).agg(F.max("version")).first()
         except Exception as err:  # the commit log does not exist yet
@@ -82,11 +95,10 @@ class SnapshotTable:
         self.spark.createDataFrame([(v, _now())], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._commits
         )
+        self._version = v
 
-    def create(self) -> None:
-        """Create the table empty if it has no committed version yet."""
-        if self.version() is None:
-            self.overwrite(self.spark.createDataFrame([], self.schema))
+    def exists(self) -> bool:
+        return self.version() is not None
 
     def read(self) -> DataFrame:
         v = self.version()
@@ -105,33 +117,43 @@ class SnapshotTable:
         return v
 
     def append(self, df: DataFrame) -> None:
-        """Add rows to the current version (the run log and the QC table)."""
+        """Add rows to the current version (the run log and the QC table).
+
+        A table without a commit yet reads as empty; its first append commits
+        version 1.
+        """
         v = self.version()
         if v is None:
-            self.create()
-            v = self.version()
+            self.overwrite(df)
+            return
         self._conform(df).write.mode("append").parquet(self._version_path(v))
 
     def truncate(self) -> None:
-        """Empty the table by committing an empty version."""
-        self.overwrite(self.spark.createDataFrame([], self.schema))
+        """Empty the table by committing an empty version (nothing to do before the first commit)."""
+        if self.version() is not None:
+            self.overwrite(self.spark.createDataFrame([], self.schema))
 
 
 class AppendTable:
     """An append-only raw table partitioned by its batch stamp column."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, batch_column: str = "process_date"):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, batch_column: str = "process_date", new: bool = False
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.batch_column = batch_column
+        self._exists = False if new else None
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.schema(self.schema).parquet(self.path).limit(0).collect()
-            return True
-        except Exception:
-            return False
+        if self._exists is None:
+            try:
+                self.spark.read.schema(self.schema).parquet(self.path).limit(0).collect()
+                self._exists = True
+            except Exception:
+                self._exists = False
+        return self._exists
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -143,12 +165,4 @@ class AppendTable:
     def append(self, df: DataFrame) -> None:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         df.select(cols).write.mode("append").partitionBy(self.batch_column).parquet(self.path)
-
-
-def local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if local_path(path):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+        self._exists = True
