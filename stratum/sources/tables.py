@@ -2,7 +2,7 @@
 
 Stock Spark on Parquet has no MERGE and no atomic overwrite, so the typed
 (silver) and report (gold) tables are kept as numbered snapshots: a write goes
-to a new ``version=N`` folder and becomes visible only when a row naming it is
+to a new folder of its own and becomes visible only when a row naming it is
 appended to the table's commit log. A failed write therefore leaves the last
 committed snapshot readable, and a job never overwrites the files it reads.
 Raw (bronze) tables are append-only and partitioned by their batch stamp.
@@ -16,10 +16,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 COMMIT_SCHEMA = StructType(
-    [StructField("version", LongType(), False), StructField("committed_at", TimestampType(), False)]
+    [
+        StructField("version", LongType(), False),
+        StructField("location", StringType(), False),
+        StructField("committed_at", TimestampType(), False),
+    ]
 )
 
 
@@ -68,6 +72,7 @@ class SnapshotTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self._version = None if new else _UNKNOWN
+        self._location: str | None = None
 
     @property
     def _commits(self) -> str:
@@ -76,26 +81,30 @@ class SnapshotTable:
     def version(self) -> int | None:
         """Newest committed version, or None before the first commit."""
         if self._version is _UNKNOWN:
-            self._version = self._read_version()
+            self._version, self._location = self._read_commit()
         return self._version
 
-    def _read_version(self) -> int | None:
+    def _read_commit(self) -> tuple[int | None, str | None]:
         try:
-            row = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits).agg(F.max("version")).first()
+            commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits)
+            row = commits.agg(F.max(F.struct("version", "location")).alias("c")).first()
         except Exception as err:  # the commit log does not exist yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
+                return None, None
             raise
-        return None if row is None else row[0]
+        if row is None or row.c is None:
+            return None, None
+        return row.c.version, row.c.location
 
-    def _version_path(self, v: int) -> str:
-        return f"{self.path}/version={v}"
+    def _current_path(self) -> str:
+        self.version()
+        return f"{self.path}/{self._location}"
 
-    def _commit(self, v: int) -> None:
-        self.spark.createDataFrame([(v, _now())], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._commits
-        )
-        self._version = v
+    def _commit(self, v: int, location: str) -> None:
+        self.spark.createDataFrame([(v, location, _now())], COMMIT_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(self._commits)
+        self._version, self._location = v, location
 
     def exists(self) -> bool:
         return self.version() is not None
@@ -104,7 +113,7 @@ class SnapshotTable:
         v = self.version()
         if v is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(v))
+        return self.spark.read.schema(self.schema).parquet(self._current_path())
 
     def _conform(self, df: DataFrame) -> DataFrame:
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
@@ -112,8 +121,10 @@ class SnapshotTable:
     def overwrite(self, df: DataFrame) -> int:
         """Write ``df`` as the new content; it becomes visible only once complete."""
         v = (self.version() or 0) + 1
-        self._conform(df).write.mode("errorifexists").parquet(self._version_path(v))
-        self._commit(v)
+        # Each attempt writes to a folder of its own; one that fails midway is never committed.
+        location = f"v{v}-{uuid.uuid4().hex[:12]}"
+        self._conform(df).write.mode("errorifexists").parquet(f"{self.path}/{location}")
+        self._commit(v, location)
         return v
 
     def append(self, df: DataFrame) -> None:
@@ -126,7 +137,7 @@ class SnapshotTable:
         if v is None:
             self.overwrite(df)
             return
-        self._conform(df).write.mode("append").parquet(self._version_path(v))
+        self._conform(df).write.mode("append").parquet(self._current_path())
 
     def truncate(self) -> None:
         """Empty the table by committing an empty version (nothing to do before the first commit)."""
