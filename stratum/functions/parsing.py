@@ -15,8 +15,8 @@ INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 # A calendar date at the start of the text: yyyy, yyyy-m or yyyy-m-d, alone or
 # followed by 'T' or a space and anything (a time, a zone); surrounding white
-# space is ignored.
-DATE_TEXT = r"(?s)^\s*([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?(?:[T ].*|\s*)$"
+# space is ignored. Group 1 is the date itself.
+DATE_TEXT = r"(?s)^\s*([0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2})?)?)(?:[T ].*|\s*)$"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -51,19 +51,11 @@ def to_date(c: str | Column) -> Column:
     Accepts yyyy, yyyy-m or yyyy-m-d, alone or followed by 'T' or a space and
     anything; any zone suffix is ignored, so '2021-04-01T01:00:00+02:00' is
     2021-04-01. Invalid dates ('2021-02-30'), other layouts ('31/12/2021') and
-    other text give NULL.
+    other text give NULL. One regular-expression match per value: the
+    extracted date text (empty when the layout does not match) is cast with
+    Spark's own date rules, which reject impossible dates.
     """
-    c = _col(c)
-    year = F.regexp_extract(c, DATE_TEXT, 1)
-    month = F.regexp_extract(c, DATE_TEXT, 2)
-    day = F.regexp_extract(c, DATE_TEXT, 3)
-    text = F.concat_ws(
-        "-",
-        year,
-        F.lpad(F.when(month == "", F.lit("1")).otherwise(month), 2, "0"),
-        F.lpad(F.when(day == "", F.lit("1")).otherwise(day), 2, "0"),
-    )
-    return F.when(c.rlike(DATE_TEXT), text.try_cast("date"))
+    return F.regexp_extract(_col(c), DATE_TEXT, 1).try_cast("date")
 
 
 def utc_date(ts: str | Column) -> Column:

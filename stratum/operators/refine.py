@@ -40,12 +40,15 @@ def dedupe_batch(batch: DataFrame, feed: Feed, keys: Sequence[str] | None = None
     return conform(survivors, feed.schema, strict=strict)
 
 
-def collapse_batches(raw: DataFrame, feed: Feed, keys: Sequence[str] | None = None) -> DataFrame:
+def collapse_batches(
+    raw: DataFrame, feed: Feed, keys: Sequence[str] | None = None, null_keys: bool = True
+) -> DataFrame:
     """Typed rows left by refining every batch of ``raw`` in stamp order into an empty table.
 
     For each complete (non-NULL) cast key: the survivor of the newest batch
     holding it. Rows with a NULL key part keep one survivor per batch and key,
-    as each batch inserts them again.
+    as each batch inserts them again; ``null_keys=False`` leaves them out
+    (for lookups, which never match a NULL key).
     """
     keys = list(keys or feed.keys)
     stamp = feed.batch_column
@@ -54,6 +57,8 @@ def collapse_batches(raw: DataFrame, feed: Feed, keys: Sequence[str] | None = No
     knames = [f"_key{i}" for i in range(len(keys))]
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in knames])
     newest = keep_greatest(keyed.where(complete).drop(*knames), _key_exprs(keys), [stamp] + feed.raw_columns)
+    if not null_keys:
+        return conform(newest.select(*cols), feed.schema)
     per_batch = keep_greatest(
         keyed.where(~complete).drop(*knames), _key_exprs(keys) + [F.col(stamp)], feed.raw_columns
     )

@@ -10,7 +10,7 @@ under the session's broadcast threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.parsing import to_date
@@ -18,19 +18,10 @@ from stratum.functions.parsing import to_date
 QUARTERS = ("Q1", "Q2", "Q3", "Q4")
 
 
-def with_hire_date(hires: DataFrame, time_col: str = "datetime", name: str = "_hire_date") -> DataFrame:
-    return hires.withColumn(name, to_date(time_col))
-
-
-def in_year(date_col: str | Column, year: int) -> Column:
-    """``date`` lies in calendar ``year`` (a half-open range, which a typed scan can push down)."""
-    d = F.col(date_col) if isinstance(date_col, str) else date_col
-    return (d >= F.make_date(F.lit(year), F.lit(1), F.lit(1))) & (d < F.make_date(F.lit(year + 1), F.lit(1), F.lit(1)))
-
-
-def _quarter_cells(date_col: str) -> list[Column]:
-    q = F.quarter(F.col(date_col))
-    return [F.count_if(q == i + 1).alias(name) for i, name in enumerate(QUARTERS)]
+def _dated(hires: DataFrame, time_col: str) -> DataFrame:
+    """Hires with their hire year and quarter, the hire-time text parsed once per row."""
+    d = to_date(time_col)  # year and quarter share it: one evaluation per row
+    return hires.select("*", F.year(d).alias("_year"), F.quarter(d).alias("_quarter"))
 
 
 def counts_by_quarter(
@@ -48,19 +39,52 @@ def counts_by_quarter(
     With ``year`` only that year's hires count; with ``year=None`` the result
     has one row per (hire_year, department, jobs) and undated hires drop out.
     Ids sharing a name merge into one group; empty cells are 0.
+
+    Plan: the hire-time text is parsed once per row, hires are counted per
+    (department id, job id, year, quarter) with map-side partial counts, and
+    only that small aggregate is filtered to the year, joined to the
+    dimensions and re-summed per name pair.
     """
-    h = with_hire_date(hires.where(F.col("job_id").isNotNull()), time_col)
+    return report_from_cells(quarter_cells(hires, time_col), jobs, departments, year)
+
+
+CELL_KEYS = ["department_id", "job_id", "_year", "_quarter"]
+
+
+def quarter_cells(hires: DataFrame, time_col: str = "datetime", weight: int = 1) -> DataFrame:
+    """Hires with a job id counted per (department id, job id, hire year, quarter).
+
+    This small aggregate is what the quarter report is built from; kept as a
+    table, it can be maintained by adding the cells of new rows and
+    subtracting (``weight=-1``) those of replaced rows.
+    """
+    h = _dated(hires.where(F.col("job_id").isNotNull()), time_col)
+    return h.groupBy(*CELL_KEYS).agg((F.count(F.lit(1)) * F.lit(weight)).alias("_n"))
+
+
+def add_cells(*cells: DataFrame) -> DataFrame:
+    """Sum cell counts; cells that reach zero disappear."""
+    out = cells[0]
+    for c in cells[1:]:
+        out = out.unionByName(c)
+    return out.groupBy(*CELL_KEYS).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+
+
+def report_from_cells(cells: DataFrame, jobs: DataFrame, departments: DataFrame, year: int | None = 2021) -> DataFrame:
+    """The quarter report from id-level cells: filter the year, attach names, re-sum per name pair."""
     if year is not None:
-        h = h.where(in_year("_hire_date", year))
+        cells = cells.where(F.col("_year") == year)
         by = []
     else:
-        h = h.where(F.col("_hire_date").isNotNull()).withColumn("hire_year", F.year("_hire_date"))
+        cells = cells.where(F.col("_year").isNotNull()).withColumnRenamed("_year", "hire_year")
         by = ["hire_year"]
-    partial = h.groupBy(*by, "department_id", "job_id").agg(*_quarter_cells("_hire_date"))
-    joined = partial.join(
-        jobs.select(F.col("id").alias("job_id"), "jobs"), "job_id"
-    ).join(departments.select(F.col("id").alias("department_id"), "department"), "department_id")
-    return joined.groupBy(*by, "department", "jobs").agg(*[F.sum(q).alias(q) for q in QUARTERS])
+    joined = cells.join(jobs.select(F.col("id").alias("job_id"), "jobs"), "job_id").join(
+        departments.select(F.col("id").alias("department_id"), "department"), "department_id"
+    )
+    return joined.groupBy(*by, "department", "jobs").agg(
+        *[F.coalesce(F.sum(F.when(F.col("_quarter") == i + 1, F.col("_n"))), F.lit(0)).alias(q)
+          for i, q in enumerate(QUARTERS)]
+    )
 
 
 def hires_per_group(hires: DataFrame, departments: DataFrame, year: int | None = None, time_col: str = "datetime") -> DataFrame:
@@ -71,11 +95,16 @@ def hires_per_group(hires: DataFrame, departments: DataFrame, year: int | None =
     """
     h = hires.where(F.col("job_id").isNotNull())
     if year is not None:
-        h = with_hire_date(h, time_col).where(in_year("_hire_date", year))
-    per_id = h.groupBy("department_id").agg(F.count(F.lit(1)).alias("hired"))
+        per_id = (
+            h.groupBy("department_id", F.year(to_date(time_col)).alias("_year"))
+            .agg(F.count(F.lit(1)).alias("hired"))
+            .where(F.col("_year") == year)
+        )
+    else:
+        per_id = h.groupBy("department_id").agg(F.count(F.lit(1)).alias("hired"))
     return per_id.join(
         departments.select(F.col("id").alias("department_id"), "department"), "department_id"
-    ).select(F.col("department_id").cast("int").alias("id"), "department", "hired")
+    ).select(F.col("department_id").cast("int").alias("id"), "department", F.col("hired").cast("bigint"))
 
 
 def mean_group_size(hires: DataFrame, year: int = 2021, time_col: str = "datetime") -> DataFrame:
@@ -84,8 +113,12 @@ def mean_group_size(hires: DataFrame, year: int = 2021, time_col: str = "datetim
     Groups are raw department ids with no dimension lookup: NULL and unknown
     ids are groups. No such hire gives a NULL mean.
     """
-    h = with_hire_date(hires.where(F.col("job_id").isNotNull()), time_col).where(in_year("_hire_date", year))
-    sizes = h.groupBy("department_id").agg(F.count(F.lit(1)).alias("n"))
+    sizes = (
+        hires.where(F.col("job_id").isNotNull())
+        .groupBy("department_id", F.year(to_date(time_col)).alias("_year"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("_year") == year)
+    )
     return sizes.agg(F.avg("n").cast("double").alias("mean"))
 
 

@@ -36,3 +36,13 @@ def refined_jobs(spark: SparkSession, folder: str) -> DataFrame:
 def known(dim: DataFrame) -> DataFrame:
     """Dimension rows usable for lookups: those with a non-NULL id (one per id)."""
     return dim.where(F.col("id").isNotNull())
+
+
+def departments_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Refined departments with a non-NULL id, one per id: the lookup side of joins."""
+    return collapse_batches(raw(spark, folder, DEPARTMENTS), DEPARTMENTS, null_keys=False)
+
+
+def jobs_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Refined jobs with a non-NULL id, one per id: the lookup side of joins."""
+    return collapse_batches(raw(spark, folder, JOBS), JOBS, null_keys=False)

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from stratum.functions.parsing import to_date
 from stratum.functions.sql import date_sql, refined_dimension_sql
 from stratum.operators import reports as ops
-from stratum.queries.hr import current_hires, known, raw_hires, refined_departments, refined_jobs
+from stratum.queries.hr import (
+    current_hires,
+    departments_by_id,
+    jobs_by_id,
+    known,
+    raw_hires,
+    refined_departments,
+    refined_jobs,
+)
 
 REPORT_YEAR = 2021
 
@@ -20,7 +28,7 @@ _HIRE_DATE = date_sql("h.datetime")
 def hires_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """2021 hires per quarter for each (department name, job title) pair."""
     return ops.counts_by_quarter(
-        current_hires(spark, folder), known(refined_jobs(spark, folder)), known(refined_departments(spark, folder)),
+        current_hires(spark, folder), jobs_by_id(spark, folder), departments_by_id(spark, folder),
         year=REPORT_YEAR,
     ).orderBy("department", "jobs")
 
@@ -42,7 +50,7 @@ GROUP BY d.department, j.jobs
 def hires_by_quarter_all_years(spark: SparkSession, folder: str) -> DataFrame:
     """Hires per quarter for every hire year, by department name and job title."""
     return ops.counts_by_quarter(
-        current_hires(spark, folder), known(refined_jobs(spark, folder)), known(refined_departments(spark, folder)),
+        current_hires(spark, folder), jobs_by_id(spark, folder), departments_by_id(spark, folder),
         year=None,
     ).select(F.col("hire_year").cast("int").alias("hire_year"), "department", "jobs", *ops.QUARTERS)
 
@@ -68,8 +76,8 @@ def hires_enriched(spark: SparkSession, folder: str) -> DataFrame:
     drop out; repeated hire rows stay.
     """
     h = current_hires(spark, folder).where(F.col("job_id").isNotNull())
-    jobs = known(refined_jobs(spark, folder)).select(F.col("id").alias("_jid"), "jobs")
-    depts = known(refined_departments(spark, folder)).select(F.col("id").alias("_did"), "department")
+    jobs = jobs_by_id(spark, folder).select(F.col("id").alias("_jid"), "jobs")
+    depts = departments_by_id(spark, folder).select(F.col("id").alias("_did"), "department")
     return (
         h.join(jobs, h.job_id == jobs._jid)
         .join(depts, h.department_id == depts._did)
@@ -92,7 +100,7 @@ WHERE h.job_id IS NOT NULL
 
 def department_hire_counts(spark: SparkSession, folder: str) -> DataFrame:
     """All-years hires with a job id per known department id, with its name."""
-    return ops.hires_per_group(current_hires(spark, folder), known(refined_departments(spark, folder)))
+    return ops.hires_per_group(current_hires(spark, folder), departments_by_id(spark, folder))
 
 
 DEPARTMENT_HIRE_COUNTS_SQL = f"""
@@ -120,7 +128,7 @@ MEAN_HIRES_PER_DEPARTMENT_SQL = f"SELECT CAST(mean AS DOUBLE) AS mean FROM ({_ME
 def departments_above_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Departments whose all-years hires exceed the 2021 mean hires per department."""
     return ops.above_mean(
-        current_hires(spark, folder), known(refined_departments(spark, folder)), REPORT_YEAR, "all_years"
+        current_hires(spark, folder), departments_by_id(spark, folder), REPORT_YEAR, "all_years"
     )
 
 
@@ -134,7 +142,7 @@ ORDER BY c.hired DESC, c.id
 def departments_above_mean_in_year(spark: SparkSession, folder: str) -> DataFrame:
     """Departments whose 2021 hires exceed the 2021 mean hires per department."""
     return ops.above_mean(
-        current_hires(spark, folder), known(refined_departments(spark, folder)), REPORT_YEAR, "year"
+        current_hires(spark, folder), departments_by_id(spark, folder), REPORT_YEAR, "year"
     )
 
 
@@ -179,8 +187,8 @@ FROM current_hires h WHERE {_HIRE_DATE} IS NULL
 def orphan_hires(spark: SparkSession, folder: str) -> DataFrame:
     """Typed hires whose department id or job id points to no known dimension row."""
     h = current_hires(spark, folder)
-    dept_ids = known(refined_departments(spark, folder)).select(F.col("id").alias("_d"), F.lit(True).alias("_dk"))
-    job_ids = known(refined_jobs(spark, folder)).select(F.col("id").alias("_j"), F.lit(True).alias("_jk"))
+    dept_ids = departments_by_id(spark, folder).select(F.col("id").alias("_d"), F.lit(True).alias("_dk"))
+    job_ids = jobs_by_id(spark, folder).select(F.col("id").alias("_j"), F.lit(True).alias("_jk"))
     j = h.join(dept_ids, h.department_id == dept_ids._d, "left").join(job_ids, h.job_id == job_ids._j, "left")
     unknown_dept = F.col("department_id").isNotNull() & F.col("_dk").isNull()
     unknown_job = F.col("job_id").isNotNull() & F.col("_jk").isNull()

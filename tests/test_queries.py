@@ -4,12 +4,15 @@ import os
 
 import pytest
 
-from stratum.queries import ingest, jobs, profiles, quality, refine, reports, runlog
+from stratum.queries import ingest, jobs, profiles, quality, refine, reports, runlog, streams
 from tests.oracle import assert_same, duck
 
-MODULES = (reports, refine, quality, profiles, runlog, ingest, jobs)
+MODULES = (reports, refine, quality, profiles, runlog, ingest, jobs, streams)
 # Job queries write a warehouse per call; they are compared at the smallest scale only.
-SLOW = {"refine_hires", "refine_resume", "ingest_pending_files", "gold_overwrite"}
+SLOW = {
+    "refine_hires", "refine_resume", "ingest_pending_files", "gold_overwrite", "stream_refine_hires",
+    "stream_hires_by_quarter",
+}
 
 
 def pairs():
