@@ -166,3 +166,11 @@ def approx_reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _ID = int_sql("id")
+
+
+def batch_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw hire batches whose size, NULL-key share or duplicate share departs from the feed's history."""
+    from stratum.operators.anomalies import batch_anomalies, batch_profile
+
+    profile = batch_profile(raw_hires(spark, folder), F.col("id"))
+    return batch_anomalies(profile, read_table(spark, folder, "task_log"), "ingest_hired_employees")
