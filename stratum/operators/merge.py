@@ -47,10 +47,16 @@ def merge_actions(
     target: DataFrame,
     source: DataFrame,
     keys: Sequence[str],
-    strategy: str = "auto",
+    strategy: str = "shuffle",
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """The merged table, each row tagged in ``_merge_action`` with update, insert or keep."""
+    """The merged table, each row tagged in ``_merge_action`` with update, insert or keep.
+
+    ``strategy`` is ``"shuffle"``, ``"broadcast"`` (for a source whose size the
+    caller has checked) or ``"auto"``, which counts the source first (up to
+    ``broadcast_max_rows`` + 1 rows) and therefore evaluates it twice; use it
+    only for a staged or otherwise cheap source.
+    """
     schema = target.schema
     source = _align(source, schema)
     if strategy == "auto":
@@ -94,7 +100,7 @@ def upsert(
     target: DataFrame,
     source: DataFrame,
     keys: Sequence[str],
-    strategy: str = "auto",
+    strategy: str = "shuffle",
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """The target after the upsert, in the target's schema."""

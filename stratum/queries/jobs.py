@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.feeds import DEPARTMENTS, FEEDS, HIRED_EMPLOYEES, JOBS, Feed
-from stratum.operators.quality import verdict, duplicate_key_metrics
+from stratum.functions.sql import hire_survivors_sql, int_sql
+from stratum.operators.quality import duplicate_key_metrics, verdict
 from stratum.operators.refine import collapse_batches
 from stratum.operators.runlog import last_success
 from stratum.plans import check
@@ -21,7 +22,8 @@ from stratum.plans.ingest import ingest_landed
 from stratum.plans.publish import publish
 from stratum.plans.refine import refine_batch, refine_pending
 from stratum.queries.hr import current_hires, raw
-from stratum.queries.reports import hires_by_quarter
+from stratum.queries.refine import _NEWEST_SURVIVORS, _RAW_ORDER, _upsert_sql
+from stratum.queries.reports import HIRES_BY_QUARTER_SQL, hires_by_quarter
 from stratum.sources.tables import fresh_location, read_table
 from stratum.sources.warehouse import LOG_SCHEMA, Warehouse
 
@@ -216,9 +218,6 @@ def nightly_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL for the job queries whose output is fixed by their inputs.
-from stratum.functions.sql import hire_survivors_sql, int_sql
-from stratum.queries.refine import _NEWEST_SURVIVORS, _RAW_ORDER, _upsert_sql
-from stratum.queries.reports import HIRES_BY_QUARTER_SQL
 
 REFINE_HIRES_SQL = _upsert_sql(_NEWEST_SURVIVORS, ["id"])
 

@@ -9,7 +9,7 @@ from stratum.functions.parsing import to_date, to_int, utc_date
 from stratum.functions.sql import date_sql, int_sql
 from stratum.operators import quality as q
 from stratum.operators.dedupe import last_record_per_key
-from stratum.queries.hr import current_hires, raw_hires
+from stratum.queries.hr import raw_hires
 from stratum.sources.tables import read_table
 
 HR_TABLES = ("raw_hires", "raw_departments", "raw_jobs", "landed_lines", "current_hires", "task_log")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratum.feeds import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, Feed
 from stratum.functions.sql import refined_dimension_sql

@@ -11,7 +11,7 @@ from stratum.functions.sql import hire_survivors_sql, int_sql, refined_dimension
 from stratum.operators.batches import latest_batch as newest_batch
 from stratum.operators.conform import conform
 from stratum.operators.dedupe import keep_greatest, last_record_per_key as newest_per_key
-from stratum.operators.merge import merge_actions, merge_counts, upsert
+from stratum.operators.merge import DEFAULT_BROADCAST_MAX_ROWS, fits, merge_actions, merge_counts, upsert
 from stratum.operators.refine import batch_survivors, collapse_batches, dedupe_batch
 from stratum.queries.hr import current_hires, raw, raw_hires
 
@@ -21,6 +21,12 @@ _RAW_ORDER = ["id", "name", "datetime", "department_id", "job_id"]
 _NEWEST_STAMP = "process_date = (SELECT max(process_date) FROM raw_hires)"
 
 
+def batch_plan(batch: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> str:
+    """Merge plan for a source deduplicated from ``batch``: broadcast when the raw batch,
+    an upper bound of the source, has at most ``max_rows`` rows."""
+    return "broadcast" if fits(batch, max_rows) else "shuffle"
+
+
 def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the newest raw hire batch (table-wide greatest stamp), duplicates kept."""
     return newest_batch(raw_hires(spark, folder))
@@ -82,7 +88,7 @@ def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     source = conform(
         keep_greatest(r, [to_int("id").alias("_key")], ["process_date"] + RAW), HIRED_EMPLOYEES.schema
     )
-    return upsert(current_hires(spark, folder), source, ["id"])
+    return upsert(current_hires(spark, folder), source, ["id"], "shuffle")
 
 
 MERGE_UPSERT_SQL = _upsert_sql(hire_survivors_sql("raw_hires", _ID, ["process_date"] + _RAW_ORDER), ["id"])
@@ -91,7 +97,9 @@ MERGE_UPSERT_SQL = _upsert_sql(hire_survivors_sql("raw_hires", _ID, ["process_da
 def merge_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Source rows, updated, inserted and affected rows of the newest batch's upsert."""
     batch = newest_batch(raw_hires(spark, folder))
-    actions = merge_actions(current_hires(spark, folder), dedupe_batch(batch, HIRED_EMPLOYEES), ["id"])
+    actions = merge_actions(
+        current_hires(spark, folder), dedupe_batch(batch, HIRED_EMPLOYEES), ["id"], batch_plan(batch)
+    )
     source_rows = batch.agg(F.count(F.lit(1))).scalar()
     return merge_counts(actions).select(
         source_rows.alias("source_rows"), "updated", "inserted", "affected"
@@ -109,8 +117,9 @@ SELECT (SELECT count(*) FROM raw_hires WHERE {_NEWEST_STAMP}) AS source_rows,
 
 def merge_composite_key(spark: SparkSession, folder: str) -> DataFrame:
     """The newest hire batch upserted into current hires on (id, job_id)."""
-    source = dedupe_batch(newest_batch(raw_hires(spark, folder)), HIRED_EMPLOYEES, keys=["id", "job_id"])
-    return upsert(current_hires(spark, folder), source, ["id", "job_id"])
+    batch = newest_batch(raw_hires(spark, folder))
+    source = dedupe_batch(batch, HIRED_EMPLOYEES, keys=["id", "job_id"])
+    return upsert(current_hires(spark, folder), source, ["id", "job_id"], batch_plan(batch))
 
 
 MERGE_COMPOSITE_KEY_SQL = _upsert_sql(

@@ -19,12 +19,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from stratum.feeds import Feed
-from stratum.operators.merge import ACTION, merge_actions
+from stratum.operators.merge import ACTION, DEFAULT_BROADCAST_MAX_ROWS, merge_actions
 from stratum.operators.refine import collapse_batches
 from stratum.sources.tables import AppendTable, SnapshotTable
 from stratum.sources.warehouse import Warehouse, bronze_schema
@@ -40,6 +40,7 @@ class StreamingRefine:
         feed: Feed,
         name: str,
         on_apply: Callable[[DataFrame, DataFrame], None] | None = None,
+        broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     ):
         self.spark = spark
         self.wh = wh
@@ -49,6 +50,7 @@ class StreamingRefine:
         self.staged = AppendTable(spark, f"{self.root}/staged", bronze_schema(feed), feed.batch_column)
         self.progress = SnapshotTable(spark, f"{self.root}/progress", PROGRESS_SCHEMA)
         self.on_apply = on_apply
+        self.broadcast_max_rows = broadcast_max_rows
 
     @property
     def checkpoint(self) -> str:
@@ -67,7 +69,13 @@ class StreamingRefine:
         rows = self.staged.read().where(F.col(self.stamp).isin(stamps))
         target = self.wh.silver(self.feed)
         current = target.read()
-        actions = merge_actions(current, collapse_batches(rows, self.feed), list(self.feed.keys), "shuffle")
+        # Stage the collapsed source: it cuts lineage and its count picks the merge plan.
+        source_path = self.wh.staging(f"{self.feed.name}-stream-source")
+        counted = Observation("stream_source_rows")
+        collapse_batches(rows, self.feed).observe(counted, F.count(F.lit(1)).alias("n")).write.parquet(source_path)
+        source = self.spark.read.schema(self.feed.schema).parquet(source_path)
+        plan = "broadcast" if counted.get["n"] <= self.broadcast_max_rows else "shuffle"
+        actions = merge_actions(current, source, list(self.feed.keys), plan)
         path = self.wh.staging(f"{self.feed.name}-stream-merge")
         actions.write.parquet(path)
         merged = self.spark.read.parquet(path)

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from stratum.functions.parsing import to_date, to_int
 from stratum.sources.landed import field_count, parse_lines
 

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from stratum.feeds import HIRED_EMPLOYEES
 from stratum.operators.merge import upsert
 from stratum.operators.refine import collapse_batches
