@@ -36,6 +36,12 @@ def batch_profile(raw: DataFrame, key: Column, batch: str = "process_date") -> D
     )
 
 
+# Smallest spread each measure is judged against, so that a flat history
+# (every earlier batch without NULL keys, say) still flags a real departure:
+# 5% on the log-size scale, half a percentage point for the shares.
+MIN_SPREAD = {"_log_rows": 0.05, "null_share": 0.005, "duplicate_share": 0.005}
+
+
 def _robust_z(value: str, history: Window) -> tuple[Column, Column]:
     """Median of the history and the distance from it in robust standard deviations.
 
@@ -46,9 +52,8 @@ def _robust_z(value: str, history: Window) -> tuple[Column, Column]:
     med = F.percentile_approx(F.col(value), 0.5, 1000).over(history)
     q1 = F.percentile_approx(F.col(value), 0.25, 1000).over(history)
     q3 = F.percentile_approx(F.col(value), 0.75, 1000).over(history)
-    spread = (q3 - q1) / F.lit(1.349)
-    z = F.when(spread > 0, (F.col(value) - med) / spread).when(F.col(value) == med, F.lit(0.0))
-    return med, z
+    spread = F.greatest((q3 - q1) / F.lit(1.349), F.lit(MIN_SPREAD[value]))
+    return med, (F.col(value) - med) / spread
 
 
 def batch_anomalies(
