@@ -77,3 +77,44 @@ def batch_survivors(raw: DataFrame, feed: Feed, keys: Sequence[str] | None = Non
 
 def _typed_exprs(feed: Feed):
     return [cast_column(f.name, f.dataType) for f in feed.schema.fields]
+
+
+def batch_merge_counts(raw: DataFrame, target: DataFrame, feed: Feed, keys: Sequence[str] | None = None) -> DataFrame:
+    """Per batch of ``raw``: the counts refining the batches one by one, in stamp order, would log.
+
+    ``source_rows``: rows of the batch before deduplication. ``updated``: rows
+    of the table at that moment whose key equals a survivor's key; a key
+    matches every target row holding it, or the one row an earlier batch
+    inserted. ``inserted``: survivors whose key neither the target nor an
+    earlier batch holds, plus one NULL-key survivor per batch that has one.
+    Only key columns of the target are read; the window over each key's
+    batches holds at most one row per batch.
+    """
+    from pyspark.sql import Window
+
+    keys = list(keys or feed.keys)
+    stamp = feed.batch_column
+    complete = reduce(lambda a, b: a & b, [to_int(k).isNotNull() for k in keys])
+    per_batch = raw.groupBy(stamp).agg(
+        F.count(F.lit(1)).alias("source_rows"), F.max((~complete).cast("int")).alias("_has_null_key")
+    )
+    survivors = batch_survivors(raw, feed, keys).select(*keys, stamp)
+    in_target = (
+        target.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+        .groupBy(*[F.col(k).cast(feed.schema[k].dataType).alias(k) for k in keys])
+        .agg(F.count(F.lit(1)).alias("_held"))
+    )
+    w = Window.partitionBy(*keys).orderBy(stamp)
+    first = F.lag(stamp).over(w).isNull()
+    flagged = survivors.join(in_target, keys, "left").select(
+        stamp,
+        F.when(F.col("_held").isNotNull(), F.col("_held")).when(~first, F.lit(1)).otherwise(F.lit(0)).alias("_u"),
+        (F.col("_held").isNull() & first).cast("int").alias("_i"),
+    )
+    per_key = flagged.groupBy(stamp).agg(F.sum("_u").alias("_u"), F.sum("_i").alias("_i"))
+    return per_batch.join(per_key, stamp, "left").select(
+        stamp,
+        F.col("source_rows").cast("bigint"),
+        F.coalesce(F.col("_u"), F.lit(0)).cast("bigint").alias("updated"),
+        (F.coalesce(F.col("_i"), F.lit(0)) + F.col("_has_null_key")).cast("bigint").alias("inserted"),
+    )

@@ -140,3 +140,26 @@ def above_mean(
     counts = hires_per_group(hires, departments, year if count_scope == "year" else None, time_col)
     threshold = mean_group_size(hires, year, time_col).scalar()
     return counts.where(F.col("hired") > threshold).orderBy(F.desc("hired"), "id")
+
+
+def above_mean_from_cells(
+    cells: DataFrame, departments: DataFrame, year: int = 2021, count_scope: str = "all_years"
+) -> DataFrame:
+    """:func:`above_mean` computed from id-level quarter cells instead of hire rows.
+
+    Cells hold every hire with a job id, so the department counts (all years
+    or one year) and the mean of one year's counts per department id all come
+    from the same small aggregate; undated hires sit in cells with a NULL year.
+    """
+    if count_scope not in ("all_years", "year"):
+        raise ValueError(f"unknown count_scope {count_scope!r}")
+    in_year = cells.where(F.col("_year") == year)
+    counted = in_year if count_scope == "year" else cells
+    per_id = counted.groupBy("department_id").agg(F.sum("_n").alias("hired"))
+    threshold = in_year.groupBy("department_id").agg(F.sum("_n").alias("n")).agg(F.avg("n")).scalar()
+    return (
+        per_id.join(departments.select(F.col("id").alias("department_id"), "department"), "department_id")
+        .select(F.col("department_id").cast("int").alias("id"), "department", F.col("hired").cast("bigint"))
+        .where(F.col("hired") > threshold)
+        .orderBy(F.desc("hired"), "id")
+    )

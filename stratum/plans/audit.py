@@ -48,6 +48,8 @@ class TaskRun:
         self.target_count = 0
         self.start_date: datetime | None = None
         self.end_date: datetime | None = None
+        # A task that writes its own success rows turns this off; failures are always logged.
+        self.log_success = True
 
     def __enter__(self) -> "TaskRun":
         self.start_date = self.clock()
@@ -75,5 +77,6 @@ class TaskRun:
             self.status = ERROR
             self.error_msg = str(exc) if isinstance(exc, TaskFailed) else f"{exc}"
             self.source_count = self.target_count = 0
-        self.log.append(self.spark.createDataFrame([self.row()], LOG_SCHEMA))
+        if exc is not None or self.log_success:
+            self.log.append(self.spark.createDataFrame([self.row()], LOG_SCHEMA))
         return False

@@ -21,16 +21,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.feeds import get_feed
 from stratum.operators.batches import latest_batch
 from stratum.operators.conform import cast_rejects
 from stratum.operators.merge import ACTION, DEFAULT_BROADCAST_MAX_ROWS, INSERT, UPDATE, merge_actions
-from stratum.operators.refine import dedupe_batch
+from stratum.operators.refine import batch_merge_counts, collapse_batches, dedupe_batch
 from stratum.operators.runlog import last_success
-from stratum.plans.audit import TaskRun, utc_now
+from stratum.plans.audit import ALL_OK, SUCCESS, TaskRun, utc_now
 from stratum.sources.warehouse import Warehouse
 
 
@@ -100,16 +100,69 @@ def refine_pending(
     feed_name: str,
     task_name: str,
     clock: Callable[[], datetime] = utc_now,
+    one_pass: bool = False,
     **options,
-) -> list[TaskRun]:
-    """Refine, one by one in stamp order, every batch newer than the last successful refine.
+):
+    """Refine, in stamp order, every batch newer than the last successful refine.
 
-    Each batch is its own task with its own run-log row, so a stop between
-    batches resumes at the first unrefined one and never applies a batch twice.
+    By default each batch is its own task with its own run-log row, so a stop
+    between batches resumes at the first unrefined one and never applies a
+    batch twice. With ``one_pass`` all pending batches are applied with one
+    upsert (silver is rewritten once, not once per batch) and one run-log row
+    per batch records the counts batch-by-batch refining would have logged;
+    the batches then succeed or fail together.
     """
     try:
         stamps = pending_stamps(spark, wh, feed_name, task_name)
     except Exception:
         # An unknown feed: let the task record the failure with its prefix.
         return [refine_batch(spark, wh, feed_name, task_name, clock=clock, **options)]
+    if one_pass:
+        return refine_all_pending(spark, wh, feed_name, task_name, stamps, clock,
+                                  options.get("broadcast_max_rows", DEFAULT_BROADCAST_MAX_ROWS))
     return [refine_batch(spark, wh, feed_name, task_name, stamp=s, clock=clock, **options) for s in stamps]
+
+
+def refine_all_pending(
+    spark: SparkSession,
+    wh: Warehouse,
+    feed_name: str,
+    task_name: str,
+    stamps: list[datetime],
+    clock: Callable[[], datetime] = utc_now,
+    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+) -> DataFrame | None:
+    """Apply the batches stamped ``stamps`` with one upsert; append one log row per batch.
+
+    Returns the appended log rows (None when nothing is pending). A failure
+    logs one ERROR row with its step's prefix, raises, and leaves silver as it was.
+    """
+    if not stamps:
+        return None
+    with TaskRun(spark, wh.log, task_name, clock) as run:
+        with run.step("Error using the mappings: "):
+            feed = get_feed(feed_name, wh.feeds)
+        with run.step("Error reading bronze: "):
+            pending = wh.bronze(feed).read().where(F.col(feed.batch_column).isin(stamps))
+        with run.step("Error reading columns and schema from silver: "):
+            target = wh.silver(feed)
+            current = target.read()
+        with run.step("Error applying Transformations: "):
+            kept = Observation("pending_source_rows")
+            source_path = wh.staging(f"{feed.name}-pending-source")
+            collapse_batches(pending, feed).observe(kept, F.count(F.lit(1)).alias("n")).write.parquet(source_path)
+            counts_path = wh.staging(f"{feed.name}-pending-counts")
+            batch_merge_counts(pending, current, feed).write.parquet(counts_path)
+        with run.step("Error in Merge: "):
+            staged = spark.read.schema(feed.schema).parquet(source_path)
+            plan = "broadcast" if kept.get["n"] <= broadcast_max_rows else "shuffle"
+            target.overwrite(merge_actions(current, staged, list(feed.keys), plan).drop(ACTION))
+        run.log_success = False  # the per-batch rows below replace the single success row
+    end = clock()
+    rows = spark.read.parquet(counts_path).select(
+        F.lit(task_name).alias("task_name"), F.lit(SUCCESS).alias("status"), F.lit(ALL_OK).alias("error_msg"),
+        F.lit(run.start_date).cast("timestamp").alias("start_date"), F.lit(end).cast("timestamp").alias("end_date"),
+        F.col("source_rows").alias("source_count"), (F.col("updated") + F.col("inserted")).alias("target_count"),
+    )
+    wh.log.append(rows)
+    return rows

@@ -113,6 +113,18 @@ def refine_resume(spark: SparkSession, folder: str) -> DataFrame:
     return wh.silver(HIRED_EMPLOYEES).read()
 
 
+def refine_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Restart in one pass: every hire batch after the last successful refine applied with one upsert.
+
+    Leaves the same table as :func:`refine_resume` and logs one row per batch
+    with the same counts, but rewrites silver once instead of once per batch.
+    """
+    wh = _hire_refine_warehouse(spark, folder)
+    load_log(spark, folder, wh)
+    refine_pending(spark, wh, HIRED_EMPLOYEES.name, HIRE_REFINE, one_pass=True)
+    return wh.silver(HIRED_EMPLOYEES).read()
+
+
 def _landed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landed_lines")
 
@@ -251,3 +263,5 @@ WHERE l.text <> '' AND (
   OR l.landed_at > (SELECT max(start_date) FROM task_log t WHERE t.task_name = 'ingest_' || l.feed AND t.status = 'Success'))
 GROUP BY l.feed, l.file_name, l.landed_at
 """
+
+REFINE_CATCH_UP_SQL = REFINE_RESUME_SQL

@@ -10,7 +10,7 @@ from tests.oracle import assert_same, duck
 MODULES = (reports, refine, quality, profiles, runlog, ingest, jobs, streams)
 # Job queries write a warehouse per call; they are compared at the smallest scale only.
 SLOW = {
-    "refine_hires", "refine_resume", "ingest_pending_files", "gold_overwrite", "stream_refine_hires",
+    "refine_hires", "refine_resume", "refine_catch_up", "ingest_pending_files", "gold_overwrite", "stream_refine_hires",
     "stream_hires_by_quarter",
 }
 

@@ -141,3 +141,30 @@ def test_ingest_repeated_finds_nothing_pending(spark, wh):
     assert ingest_landed(spark, wh, lines, "departments").count() == 0
     with pytest.raises(TaskFailed, match="^Error in schema: "):
         ingest_landed(spark, wh, lines, "department")
+
+
+def test_one_pass_catch_up_equals_batch_by_batch(spark):
+    """Both ways of refining the pending batches leave the same table and log the same counts."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from stratum.plans.refine import refine_pending
+    from stratum.queries import jobs
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    results = []
+    for one_pass in (False, True):
+        wh = jobs.warehouse(spark, folder)
+        jobs.load_bronze(spark, folder, wh, HIRED_EMPLOYEES)
+        jobs.load_silver_hires(spark, folder, wh)
+        jobs.load_log(spark, folder, wh)
+        before = wh.log.read().count()
+        refine_pending(spark, wh, "hired_employees", "refine_hired_employees", one_pass=one_pass)
+        log = wh.log.read().where(F.col("start_date") > F.lit(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)))
+        counts = sorted((r.source_count, r.target_count) for r in log.collect())
+        silver = sorted(tuple(r) for r in wh.silver(HIRED_EMPLOYEES).read().fillna(-1).fillna("").collect())
+        results.append((counts, silver, wh.log.read().count() - before))
+    assert results[0][2] == results[1][2] > 0
+    assert results[0][0] == results[1][0]
+    assert results[0][1] == results[1][1]
