@@ -9,8 +9,8 @@ The source must hold each non-NULL key at most once.
 
 Two physical plans give the same rows:
 
-* ``shuffle``: one full outer join of target and source on the keys; rows
-  with a NULL key part go around the join.
+* ``shuffle``: one full outer join of target and source on the keys; target
+  rows with a NULL key part go around the join.
 * ``broadcast``: for a source of checked, bounded size. The target is joined
   map-side to the broadcast source and never shuffled; the inserted rows are
   the source keys not found by a map-side semi join over the target's key
@@ -78,12 +78,13 @@ def merge_actions(
         return replaced.unionByName(inserted)
     if strategy != "shuffle":
         raise ValueError(f"unknown merge strategy {strategy!r}")
-    # Rows with a NULL key part never match; routing them around the join
-    # keeps them from all hashing to one reducer (NULL keys can be a large
-    # share of a table).
+    # Target rows with a NULL key part never match; routing them around the
+    # join keeps them from all hashing to one reducer (NULL keys can be a large
+    # share of a table). A deduplicated source holds few such rows (one per
+    # batch at most), so it joins whole and is evaluated once.
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     t = target.where(complete).withColumn("_in_target", F.lit(True)).alias("t")
-    s = source.where(complete).withColumn("_in_source", F.lit(True)).alias("s")
+    s = source.withColumn("_in_source", F.lit(True)).alias("s")
     j = t.join(s, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys], "full_outer")
     in_s = F.col("s._in_source").isNotNull()
     in_t = F.col("t._in_target").isNotNull()
@@ -92,8 +93,7 @@ def merge_actions(
         F.when(in_s & in_t, F.lit(UPDATE)).when(in_s, F.lit(INSERT)).otherwise(F.lit(KEEP)).alias(ACTION),
     )
     kept = target.where(~complete).select(*cols, F.lit(KEEP).alias(ACTION))
-    added = source.where(~complete).select(*cols, F.lit(INSERT).alias(ACTION))
-    return joined.unionByName(kept).unionByName(added)
+    return joined.unionByName(kept)
 
 
 def upsert(

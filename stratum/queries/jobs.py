@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stratum.feeds import DEPARTMENTS, FEEDS, HIRED_EMPLOYEES, JOBS, Feed
 from stratum.functions.sql import hire_survivors_sql, int_sql
+from stratum.operators.conform import cast_rejects as conform_rejects
 from stratum.operators.quality import duplicate_key_metrics, verdict
 from stratum.operators.refine import collapse_batches
 from stratum.operators.runlog import last_success
@@ -22,6 +23,7 @@ from stratum.plans.ingest import ingest_landed
 from stratum.plans.publish import publish
 from stratum.plans.refine import refine_batch, refine_pending
 from stratum.queries.hr import current_hires, raw
+from stratum.queries import refine as refine_queries
 from stratum.queries.refine import _NEWEST_SURVIVORS, _RAW_ORDER, _upsert_sql
 from stratum.queries.reports import HIRES_BY_QUARTER_SQL, hires_by_quarter
 from stratum.sources.tables import fresh_location, read_table
@@ -125,6 +127,42 @@ def refine_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     return wh.silver(HIRED_EMPLOYEES).read()
 
 
+def _replayed(spark: SparkSession, folder: str, feed: Feed, one_pass: bool) -> DataFrame:
+    """Every raw batch of ``feed`` refined, in stamp order, into an empty silver table by the refine job."""
+    wh = warehouse(spark, folder)
+    load_bronze(spark, folder, wh, feed)
+    refine_pending(spark, wh, feed.name, f"refine_{feed.name}", one_pass=one_pass)
+    return wh.silver(feed).read()
+
+
+def replay_all_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed hires table rebuilt from nothing by refining every raw batch in stamp order.
+
+    Runs the one-pass catch-up refine: the run log gets one row per batch, so a
+    stopped replay restarts after the last applied batch and never applies one twice.
+    """
+    return _replayed(spark, folder, HIRED_EMPLOYEES, one_pass=True)
+
+
+def refine_departments(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed departments table after the refine job ran once per raw delivery, from an empty table."""
+    return _replayed(spark, folder, DEPARTMENTS, one_pass=False)
+
+
+def refine_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed jobs table after the refine job ran once per raw delivery, from an empty table."""
+    return _replayed(spark, folder, JOBS, one_pass=False)
+
+
+def cast_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw hire rows whose ids do not cast, written to the quarantine table beside silver and read back."""
+    wh = warehouse(spark, folder)
+    wh.rejects(HIRED_EMPLOYEES).append(
+        conform_rejects(raw(spark, folder, HIRED_EMPLOYEES), list(HIRED_EMPLOYEES.int_columns))
+    )
+    return wh.rejects(HIRED_EMPLOYEES).read().select(*HIRED_EMPLOYEES.raw_columns, "process_date", "bad_columns")
+
+
 def _landed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landed_lines")
 
@@ -265,3 +303,8 @@ GROUP BY l.feed, l.file_name, l.landed_at
 """
 
 REFINE_CATCH_UP_SQL = REFINE_RESUME_SQL
+
+REPLAY_ALL_BATCHES_SQL = refine_queries.REPLAY_ALL_BATCHES_SQL
+REFINE_DEPARTMENTS_SQL = refine_queries.REFINE_DEPARTMENTS_SQL
+REFINE_JOBS_SQL = refine_queries.REFINE_JOBS_SQL
+CAST_REJECTS_SQL = refine_queries.CAST_REJECTS_SQL

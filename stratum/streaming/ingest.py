@@ -3,7 +3,7 @@
 Lines listed twice are dropped with streaming deduplication on
 (file_name, landed_at, line_no), whose state is bounded by a watermark on
 landed_at. Every micro-batch appends each feed's rows to its bronze table
-(one partition per delivery stamp) and one run-log row per feed present.
+(one partition per delivery stamp) and one run-log row for the micro-batch.
 Micro-batches already recorded in the progress table are skipped, so a
 restart from the checkpoint appends nothing twice.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from stratum.feeds import FEEDS
-from stratum.plans.audit import ALL_OK, SUCCESS
+from stratum.plans.audit import ALL_OK, SUCCESS, utc_now
 from stratum.sources import landed
 from stratum.sources.tables import SnapshotTable
 from stratum.sources.warehouse import LOG_SCHEMA, Warehouse
@@ -25,8 +25,16 @@ LINES_SCHEMA = "feed string, file_name string, line_no int, text string, landed_
 
 
 class StreamingIngest:
-    def __init__(self, spark: SparkSession, wh: Warehouse, name: str = "landed", dedupe_delay: str = "7 days"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        wh: Warehouse,
+        name: str = "landed",
+        dedupe_delay: str = "7 days",
+        task_name: str = "ingest_landed_files",
+    ):
         self.spark = spark
+        self.task_name = task_name
         self.wh = wh
         self.root = f"{wh.root}/streams/{name}"
         self.done = SnapshotTable(spark, f"{self.root}/done", DONE_SCHEMA)
@@ -35,6 +43,7 @@ class StreamingIngest:
     def process(self, micro_batch: DataFrame, batch_id: int) -> None:
         if self.done.read().where(F.col("micro_batch") == batch_id).limit(1).count():
             return
+        started = utc_now()
         path = self.wh.staging("landed-micro-batch")
         parsed = landed.parse_lines(micro_batch)
         parsed.write.parquet(path)
@@ -47,13 +56,11 @@ class StreamingIngest:
                     F.col("landed_at").alias(feed.batch_column),
                 )
             )
-        counts = rows.groupBy("feed").agg(
-            F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("s"), F.max("landed_at").alias("e")
-        )
+        counts = rows.agg(F.count(F.lit(1)).alias("n"))
         self.wh.log.append(
             counts.select(
-                F.concat(F.lit("ingest_"), F.col("feed")).alias("task_name"), F.lit(SUCCESS).alias("status"),
-                F.lit(ALL_OK).alias("error_msg"), F.col("s").alias("start_date"), F.col("e").alias("end_date"),
+                F.lit(self.task_name).alias("task_name"), F.lit(SUCCESS).alias("status"),
+                F.lit(ALL_OK).alias("error_msg"), F.lit(started).alias("start_date"), F.lit(utc_now()).alias("end_date"),
                 F.col("n").cast("bigint").alias("source_count"), F.col("n").cast("bigint").alias("target_count"),
             ).select([F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields])
         )
