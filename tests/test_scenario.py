@@ -168,3 +168,10 @@ def test_one_pass_catch_up_equals_batch_by_batch(spark):
     assert results[0][2] == results[1][2] > 0
     assert results[0][0] == results[1][0]
     assert results[0][1] == results[1][1]
+
+
+def test_refine_of_an_empty_history_logs_zero_counts(spark):
+    w = Warehouse(spark, fresh_location(spark, "empty"), new=True)
+    run = refine_batch(spark, w, "hired_employees", "refine_hired_employees")
+    assert (run.status, run.source_count, run.target_count) == ("Success", 0, 0)
+    assert w.silver(HIRED_EMPLOYEES).read().count() == 0

@@ -78,3 +78,23 @@ def test_weekly_counts_drop_rows_later_than_the_limit(spark):
     assert (dt.date(2021, 3, 1), 2) in out
     assert (dt.date(2021, 4, 19), 2) in out
     assert sum(h for _, h in out) == 4  # the week of the newest hire is still open
+
+
+def test_streaming_ingest_appends_each_line_once_across_restarts(spark):
+    from stratum.streaming.ingest import StreamingIngest
+
+    wh = Warehouse(spark, fresh_location(spark, "ingest-stream"), new=True)
+    source = f"{wh.root}/landing"
+    schema = "feed string, file_name string, line_no int, text string, landed_at timestamp"
+    # Made-up deliveries: line 2 of d.csv is listed twice, in two files of the landing folder.
+    first = [("departments", "d.csv", 1, "1,Sales", T1), ("departments", "d.csv", 2, "2,Legal", T1),
+             ("jobs", "j.csv", 1, '3,"Analyst, senior"', T1), ("jobs", "j.csv", 2, "", T1)]
+    again = [("departments", "d.csv", 2, "2,Legal", T1), ("hired_employees", "h.csv", 1, "7,Ana,2021-01-01,1,3", T2)]
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(source)
+    spark.createDataFrame(again, schema).coalesce(1).write.mode("append").parquet(source)
+    StreamingIngest(spark, wh).run(source)
+    StreamingIngest(spark, wh).run(source)  # a restart finds nothing new
+    got = sorted((r.feed, r.f1, r.f2) for r in StreamingIngest(spark, wh).appended().collect())
+    assert got == [("departments", "1", "Sales"), ("departments", "2", "Legal"),
+                   ("hired_employees", "7", "Ana"), ("jobs", "3", "Analyst, senior")]
+    assert wh.log.read().count() >= 1
