@@ -24,14 +24,33 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 ACTION = "_merge_action"
 UPDATE, INSERT, KEEP = "update", "insert", "keep"
 
-# Upper bound on source rows for the broadcast plan when the caller does not
-# give one.
+# Upper bounds on a source for the broadcast plan when the caller gives none:
+# its rows, and its size in bytes as measured by ``row_bytes``.
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+
+
+def row_bytes(df: DataFrame):
+    """Aggregate-ready size of ``df`` in bytes: text by its UTF-8 length, other values as 8 bytes."""
+    parts = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, StringType) else F.lit(8)
+        for f in df.schema.fields
+    ]
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return F.sum(total.cast("long"))
+
+
+def broadcastable(rows: int, size: int | None, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+                  max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> bool:
+    """A measured source may be broadcast when both its rows and its bytes are within bounds."""
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def _align(df: DataFrame, schema: StructType) -> DataFrame:

@@ -11,8 +11,9 @@ Steps and the run-log prefix of each:
 5. upsert and commit a new silver snapshot (``Error in Merge: ``).
 
 The staged source cuts the lineage between reading bronze and writing silver,
-and its row count decides the merge plan: a source of at most
-``broadcast_max_rows`` rows is broadcast and silver is never shuffled.
+and its measured rows and bytes decide the merge plan: a source within
+``broadcast_max_rows`` rows and the byte bound is broadcast and silver is
+never shuffled.
 A failure in any step logs ``ERROR``, raises, and leaves silver as it was.
 """
 
@@ -27,7 +28,15 @@ from pyspark.sql import functions as F
 from stratum.feeds import get_feed
 from stratum.operators.batches import latest_batch
 from stratum.operators.conform import cast_rejects
-from stratum.operators.merge import ACTION, DEFAULT_BROADCAST_MAX_ROWS, INSERT, UPDATE, merge_actions
+from stratum.operators.merge import (
+    ACTION,
+    DEFAULT_BROADCAST_MAX_ROWS,
+    INSERT,
+    UPDATE,
+    broadcastable,
+    merge_actions,
+    row_bytes,
+)
 from stratum.operators.refine import batch_merge_counts, collapse_batches, dedupe_batch
 from stratum.operators.runlog import last_success
 from stratum.plans.audit import ALL_OK, SUCCESS, TaskRun, utc_now
@@ -65,14 +74,16 @@ def refine_batch(
             read, kept = Observation("batch_rows"), Observation("source_rows")
             source = dedupe_batch(batch.observe(read, F.count(F.lit(1)).alias("n")), feed, strict=strict)
             staged_path = wh.staging(f"{feed.name}-source")
-            source.observe(kept, F.count(F.lit(1)).alias("n")).write.parquet(staged_path)
-            batch_rows, source_rows = read.get["n"], kept.get["n"]
+            source.observe(kept, F.count(F.lit(1)).alias("n"), row_bytes(source).alias("bytes")).write.parquet(
+                staged_path
+            )
+            batch_rows, source_rows, source_bytes = read.get["n"], kept.get["n"], kept.get["bytes"]
             if quarantine:
                 rejected = cast_rejects(batch, [c for c in feed.int_columns])
                 wh.rejects(feed).append(rejected)
         with run.step("Error in Merge: "):
             staged = spark.read.schema(feed.schema).parquet(staged_path)
-            plan = "broadcast" if source_rows <= broadcast_max_rows else "shuffle"
+            plan = "broadcast" if broadcastable(source_rows, source_bytes, broadcast_max_rows) else "shuffle"
             counts = Observation("merge_counts")
             action = F.col(ACTION)
             merged = merge_actions(current, staged, list(feed.keys), plan).observe(
@@ -150,12 +161,15 @@ def refine_all_pending(
         with run.step("Error applying Transformations: "):
             kept = Observation("pending_source_rows")
             source_path = wh.staging(f"{feed.name}-pending-source")
-            collapse_batches(pending, feed).observe(kept, F.count(F.lit(1)).alias("n")).write.parquet(source_path)
+            source = collapse_batches(pending, feed)
+            source.observe(kept, F.count(F.lit(1)).alias("n"), row_bytes(source).alias("bytes")).write.parquet(
+                source_path
+            )
             counts_path = wh.staging(f"{feed.name}-pending-counts")
             batch_merge_counts(pending, current, feed).write.parquet(counts_path)
         with run.step("Error in Merge: "):
             staged = spark.read.schema(feed.schema).parquet(source_path)
-            plan = "broadcast" if kept.get["n"] <= broadcast_max_rows else "shuffle"
+            plan = "broadcast" if broadcastable(kept.get["n"], kept.get["bytes"], broadcast_max_rows) else "shuffle"
             target.overwrite(merge_actions(current, staged, list(feed.keys), plan).drop(ACTION))
         run.log_success = False  # the per-batch rows below replace the single success row
     end = clock()

@@ -11,7 +11,15 @@ from stratum.functions.sql import hire_survivors_sql, int_sql, refined_dimension
 from stratum.operators.batches import latest_batch as newest_batch
 from stratum.operators.conform import conform
 from stratum.operators.dedupe import keep_greatest, last_record_per_key as newest_per_key
-from stratum.operators.merge import DEFAULT_BROADCAST_MAX_ROWS, fits, merge_actions, merge_counts, upsert
+from stratum.operators.merge import (
+    DEFAULT_BROADCAST_MAX_ROWS,
+    broadcastable,
+    fits,
+    merge_actions,
+    merge_counts,
+    row_bytes,
+    upsert,
+)
 from stratum.operators.refine import batch_survivors, collapse_batches, dedupe_batch
 from stratum.queries.hr import current_hires, raw, raw_hires
 
@@ -23,8 +31,11 @@ _NEWEST_STAMP = "process_date = (SELECT max(process_date) FROM raw_hires)"
 
 def batch_plan(batch: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> str:
     """Merge plan for a source deduplicated from ``batch``: broadcast when the raw batch,
-    an upper bound of the source, has at most ``max_rows`` rows."""
-    return "broadcast" if fits(batch, max_rows) else "shuffle"
+    an upper bound of the source, is within the row and byte bounds."""
+    if not fits(batch, max_rows):
+        return "shuffle"
+    size = batch.agg(row_bytes(batch)).first()[0]
+    return "broadcast" if broadcastable(0, size, max_rows) else "shuffle"
 
 
 def latest_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from stratum.feeds import Feed
-from stratum.operators.merge import ACTION, DEFAULT_BROADCAST_MAX_ROWS, merge_actions
+from stratum.operators.merge import ACTION, DEFAULT_BROADCAST_MAX_ROWS, broadcastable, merge_actions, row_bytes
 from stratum.operators.refine import collapse_batches
 from stratum.sources.tables import AppendTable, SnapshotTable
 from stratum.sources.warehouse import Warehouse, bronze_schema
@@ -72,9 +72,13 @@ class StreamingRefine:
         # Stage the collapsed source: it cuts lineage and its count picks the merge plan.
         source_path = self.wh.staging(f"{self.feed.name}-stream-source")
         counted = Observation("stream_source_rows")
-        collapse_batches(rows, self.feed).observe(counted, F.count(F.lit(1)).alias("n")).write.parquet(source_path)
+        collapsed = collapse_batches(rows, self.feed)
+        collapsed.observe(counted, F.count(F.lit(1)).alias("n"), row_bytes(collapsed).alias("bytes")).write.parquet(
+            source_path
+        )
         source = self.spark.read.schema(self.feed.schema).parquet(source_path)
-        plan = "broadcast" if counted.get["n"] <= self.broadcast_max_rows else "shuffle"
+        fits = broadcastable(counted.get["n"], counted.get["bytes"], self.broadcast_max_rows)
+        plan = "broadcast" if fits else "shuffle"
         actions = merge_actions(current, source, list(self.feed.keys), plan)
         path = self.wh.staging(f"{self.feed.name}-stream-merge")
         actions.write.parquet(path)
