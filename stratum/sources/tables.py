@@ -96,7 +96,7 @@ class SnapshotTable:
             return None, None
         return row.c.version, row.c.location
 
-    def _current_path(self) -> str:
+    def current_path(self) -> str:
         self.version()
         return f"{self.path}/{self._location}"
 
@@ -113,7 +113,7 @@ class SnapshotTable:
         v = self.version()
         if v is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._current_path())
+        return self.spark.read.schema(self.schema).parquet(self.current_path())
 
     def _conform(self, df: DataFrame) -> DataFrame:
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
@@ -137,7 +137,7 @@ class SnapshotTable:
         if v is None:
             self.overwrite(df)
             return
-        self._conform(df).write.mode("append").parquet(self._current_path())
+        self._conform(df).write.mode("append").parquet(self.current_path())
 
     def truncate(self) -> None:
         """Empty the table by committing an empty version (nothing to do before the first commit)."""

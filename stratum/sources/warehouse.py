@@ -133,6 +133,62 @@ class Warehouse:
         """A new, unique path for an intermediate table."""
         return f"{self.root}/staging/{label}-{uuid.uuid4().hex[:12]}"
 
+    def snapshot_tables(self) -> dict[str, SnapshotTable]:
+        """Every committed-snapshot table by its layer-qualified name."""
+        out = {f"silver.{f.name}": self.silver(f) for f in self.feeds.values()}
+        out.update({
+            f"gold.{QUARTER_REPORT}": self.quarter_report,
+            f"gold.{ABOVE_MEAN_REPORT}": self.above_mean_report,
+            "gold.log_table": self.log,
+            "gold.qc_table": self.qc,
+        })
+        return out
+
+    def create_tables(self) -> list[str]:
+        """Create, empty, every silver and gold table that has no committed version yet.
+
+        Reading an absent table already gives an empty result with its schema;
+        this makes the tables exist on storage too, for readers outside this
+        library. Returns the names created. Bronze tables appear with their
+        first batch.
+        """
+        created = []
+        for name, table in self.snapshot_tables().items():
+            if not table.exists():
+                table.overwrite(self.spark.createDataFrame([], table.schema))
+                created.append(name)
+        return created
+
+    def register(self, prefix: str) -> list[str]:
+        """Expose the tables to SQL as views ``<prefix>_<layer>.<table>`` in the session catalog.
+
+        Each view reads the table's current version; call again after a job
+        commits new versions. Absent tables are created empty first.
+        """
+        self.create_tables()
+        names = []
+        for layer in ("bronze", "silver", "gold"):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}_{layer}")
+        for name, table in self.snapshot_tables().items():
+            layer, short = name.split(".")
+            cols = ", ".join(f"`{f.name}`" for f in table.schema.fields)
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {prefix}_{layer}.{short} AS SELECT {cols} FROM parquet.`{table.current_path()}`"
+            )
+            names.append(f"{prefix}_{layer}.{short}")
+        for feed in self.feeds.values():
+            bronze = self.bronze(feed)
+            if not bronze.exists():
+                continue
+            cols = ", ".join(
+                f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in bronze.schema.fields
+            )
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {prefix}_bronze.{feed.name} AS SELECT {cols} FROM parquet.`{bronze.path}`"
+            )
+            names.append(f"{prefix}_bronze.{feed.name}")
+        return names
+
     def provision(self) -> None:
         """Set-up before a run: empty the QC table.
 

@@ -20,3 +20,23 @@ def test_snapshot_overwrite_replaces_and_failed_write_keeps_previous(spark):
     assert again.read().count() == 3
     again.truncate()
     assert again.read().count() == 0
+
+
+def test_warehouse_tables_can_be_created_and_queried_with_sql(spark):
+    import datetime as dt
+
+    from stratum.feeds import JOBS
+    from stratum.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, fresh_location(spark, "catalog"), new=True)
+    created = wh.create_tables()
+    assert "silver.hired_employees" in created and "gold.qc_table" in created
+    assert wh.create_tables() == []
+    stamp = dt.datetime(2021, 3, 4, 5, 6, 7, 123456, tzinfo=dt.timezone.utc)
+    wh.bronze(JOBS).append(spark.createDataFrame([("1", "Analyst", stamp)], "id string, jobs string, process_date timestamp"))
+    names = wh.register("hr")
+    assert "hr_bronze.jobs" in names and "hr_gold.log_table" in names
+    row = spark.sql("SELECT id, jobs, process_date FROM hr_bronze.jobs").first()
+    assert (row.id, row.jobs) == ("1", "Analyst")
+    assert row.process_date.replace(tzinfo=None) == stamp.replace(tzinfo=None)
+    assert spark.sql("SELECT count(*) FROM hr_silver.hired_employees").first()[0] == 0
