@@ -22,6 +22,7 @@ def keep_greatest(
     df: DataFrame,
     keys: Sequence[str | Column],
     order: Sequence[str],
+    count_as: str | None = None,
 ) -> DataFrame:
     """Keep, per key, the row with the greatest ``order`` tuple (NULL lowest).
 
@@ -29,15 +30,17 @@ def keep_greatest(
     their values are returned first, followed by every column of ``df``.
     Exact duplicate rows are one candidate, and ties on ``order`` are broken
     by the remaining columns, so the result never depends on row order or
-    partitioning.
+    partitioning. ``count_as`` adds a column with the number of input rows of
+    each key.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     rest = [c for c in df.columns if c not in order]
     packed = F.struct(*[F.col(c) for c in list(order) + rest])
-    grouped = df.groupBy(*key_cols).agg(F.max(packed).alias(_WIN))
-    key_names = [c for c in grouped.columns if c != _WIN]
+    extra = [F.count(F.lit(1)).alias(count_as)] if count_as else []
+    grouped = df.groupBy(*key_cols).agg(F.max(packed).alias(_WIN), *extra)
+    key_names = [c for c in grouped.columns if c != _WIN and c != count_as]
     out = [F.col(k) for k in key_names if k not in df.columns]
-    return grouped.select(*out, *[F.col(f"{_WIN}.{c}").alias(c) for c in df.columns])
+    return grouped.select(*out, *[F.col(f"{_WIN}.{c}").alias(c) for c in df.columns], *[F.col(c) for c in [count_as] if c])
 
 
 def last_record_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

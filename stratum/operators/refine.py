@@ -26,18 +26,23 @@ def _key_exprs(keys: Sequence[str]):
     return [to_int(k).alias(f"_key{i}") for i, k in enumerate(keys)]
 
 
-def dedupe_batch(batch: DataFrame, feed: Feed, keys: Sequence[str] | None = None, strict: bool = False) -> DataFrame:
+def dedupe_batch(
+    batch: DataFrame, feed: Feed, keys: Sequence[str] | None = None, strict: bool = False, count_as: str | None = None
+) -> DataFrame:
     """One typed row per cast key of one batch.
 
     Keys are cast with the whole-number rule, so '7', '07' and ' 7' are one
     key, and all NULL keys form one group. The survivor has the greatest raw
     texts in feed order (key first), compared by code point, NULL last. The
-    survivor is then cast to the feed's typed schema.
+    survivor is then cast to the feed's typed schema. ``count_as`` keeps a
+    column with the number of batch rows each survivor stands for.
     """
     keys = list(keys or feed.keys)
     raw = batch.select(*feed.raw_columns)
-    survivors = keep_greatest(raw, _key_exprs(keys), feed.raw_columns)
-    return conform(survivors, feed.schema, strict=strict)
+    survivors = keep_greatest(raw, _key_exprs(keys), feed.raw_columns, count_as=count_as)
+    if count_as is None:
+        return conform(survivors, feed.schema, strict=strict)
+    return survivors.select(*[cast_column(f.name, f.dataType, strict) for f in feed.schema.fields], count_as)
 
 
 def collapse_batches(

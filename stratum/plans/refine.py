@@ -71,13 +71,17 @@ def refine_batch(
             if missing:
                 raise ValueError(f"silver lacks columns {missing}")
         with run.step("Error applying Transformations: "):
-            read, kept = Observation("batch_rows"), Observation("source_rows")
-            source = dedupe_batch(batch.observe(read, F.count(F.lit(1)).alias("n")), feed, strict=strict)
+            # Counts are observed where the staged source is written (the job's result
+            # stage, counted once even if a map stage reruns after an executor loss);
+            # each survivor carries the number of batch rows it stands for.
+            kept = Observation("source_rows")
+            source = dedupe_batch(batch, feed, strict=strict, count_as="_rows")
             staged_path = wh.staging(f"{feed.name}-source")
-            source.observe(kept, F.count(F.lit(1)).alias("n"), row_bytes(source).alias("bytes")).write.parquet(
-                staged_path
-            )
-            batch_rows, source_rows, source_bytes = read.get["n"], kept.get["n"], kept.get["bytes"]
+            source.observe(
+                kept, F.count(F.lit(1)).alias("n"), F.sum("_rows").alias("rows"),
+                row_bytes(source.drop("_rows")).alias("bytes"),
+            ).write.parquet(staged_path)
+            batch_rows, source_rows, source_bytes = kept.get["rows"] or 0, kept.get["n"], kept.get["bytes"]
             if quarantine:
                 rejected = cast_rejects(batch, [c for c in feed.int_columns])
                 wh.rejects(feed).append(rejected)
