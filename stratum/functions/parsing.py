@@ -53,9 +53,11 @@ def to_date(c: str | Column) -> Column:
     2021-04-01. Invalid dates ('2021-02-30'), other layouts ('31/12/2021') and
     other text give NULL. One regular-expression match per value: the
     extracted date text (empty when the layout does not match) is cast with
-    Spark's own date rules, which reject impossible dates.
+    Spark's own date rules, which reject impossible dates; year 0000 is no
+    calendar year and gives NULL too.
     """
-    return F.regexp_extract(_col(c), DATE_TEXT, 1).try_cast("date")
+    text = F.regexp_extract(_col(c), DATE_TEXT, 1)
+    return F.when(~text.startswith("0000"), text.try_cast("date"))
 
 
 def utc_date(ts: str | Column) -> Column:

@@ -22,7 +22,7 @@ def date_sql(x: str) -> str:
         return f"lpad(coalesce(nullif(regexp_extract({x}, '{DATE_RE}', {i}), ''), '1'), 2, '0')"
 
     return (
-        f"(CASE WHEN regexp_matches({x}, '{DATE_RE}') THEN TRY_CAST("
+        f"(CASE WHEN regexp_matches({x}, '{DATE_RE}') AND regexp_extract({x}, '{DATE_RE}', 1) <> '0000' THEN TRY_CAST("
         f"regexp_extract({x}, '{DATE_RE}', 1) || '-' || {part(2)} || '-' || {part(3)} AS DATE) END)"
     )
 

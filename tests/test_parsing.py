@@ -24,6 +24,7 @@ def test_hire_date_rule(spark):
         "2021-12-31T23:30:00Z": d(2021, 12, 31), "2021-02-28 ": d(2021, 2, 28),
         "2021-02-30": None, "2021-13-01": None, "31/12/2021": None, "N/A": None, "": None,
         "20210-01-01": None, "+2021-01-01": None, "2021-01-01x": None, "tomorrow": None,
+        "0000-00-00 00:00:00": None, "0000-01-01": None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "x string")
     got = dict(df.select("x", to_date("x").alias("v")).collect())

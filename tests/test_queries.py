@@ -55,3 +55,25 @@ def test_query_matches_reference_sql(spark, folder, con, name, fn, sql):
     if name in SLOW and not folder.endswith("sf0.001"):
         pytest.skip("job query: compared at the smallest scale")
     assert_same(fn(spark, folder), con, sql)
+
+
+def test_quarter_report_cells_sum_to_its_joined_hires(spark):
+    from pyspark.sql import functions as F
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    report = reports.hires_by_quarter(spark, folder)
+    total = report.agg(F.sum(F.col("Q1") + F.col("Q2") + F.col("Q3") + F.col("Q4"))).first()[0]
+    joined = reports.hires_enriched(spark, folder)
+    from stratum.functions.parsing import to_date
+
+    in_year = joined.where(F.year(to_date("datetime")) == 2021).count()
+    assert total == in_year > 0
+
+
+def test_reports_come_sorted(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = [(r.department, r.jobs) for r in reports.hires_by_quarter(spark, folder).collect()]
+    key = [(d is not None, d or "", j is not None, j or "") for d, j in rows]
+    assert key == sorted(key)
+    above = [(r.hired, r.id) for r in reports.departments_above_mean(spark, folder).collect()]
+    assert above == sorted(above, key=lambda t: (-t[0], t[1])) and len(above) > 0
