@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratum.functions.parsing import audit_time
 from stratum.operators.dedupe import last_record_per_key
 
 
@@ -80,7 +81,7 @@ def verdict(
     ).select(
         F.lit(name_of_test).alias("name_of_test"),
         F.lit(tables).alias("tables"),
-        F.date_format(at, "yyyy-MM-dd HH:mm:ss").alias("time_of_test"),
+        audit_time(at).alias("time_of_test"),
         "results",
         F.when(F.col("_ok"), F.lit("True")).otherwise(F.lit("False")).alias("conclusion"),
     )

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.feeds import get_feed
-from stratum.operators.batches import latest_batch
+from stratum.operators.batches import batches_after, latest_batch
 from stratum.operators.conform import cast_rejects
 from stratum.operators.merge import (
     ACTION,
@@ -105,7 +105,7 @@ def pending_stamps(spark: SparkSession, wh: Warehouse, feed_name: str, task_name
     feed = get_feed(feed_name, wh.feeds)
     restart = last_success(wh.log.read(), task_name)
     stamps = wh.bronze(feed).read().select(feed.batch_column).distinct()
-    stamps = stamps.where(restart.isNull() | (F.col(feed.batch_column) > restart)).orderBy(feed.batch_column)
+    stamps = batches_after(stamps, restart, feed.batch_column).orderBy(feed.batch_column)
     return [r[0] for r in stamps.collect()]
 
 
