@@ -9,8 +9,12 @@ from stratum.operators.refine import collapse_batches, dedupe_batch
 SCHEMA = "id bigint, v string"
 
 
+def _order(r):
+    return (r[0] is None, r[0] or 0, r[1] is None, r[1] or "")
+
+
 def rows(df):
-    return sorted(df.collect(), key=lambda r: (r[0] is None, r[0] or 0, r[1] or ""))
+    return sorted(df.collect(), key=_order)
 
 
 @pytest.mark.parametrize("strategy", ["shuffle", "broadcast"])
@@ -86,3 +90,35 @@ def test_collapse_equals_refining_batch_by_batch(spark):
     assert rows(current.select("id", "name")) == collapsed
     assert collapsed == rows(spark.createDataFrame(
         [(1, "a2"), (2, "b"), (3, "c"), (None, "n1"), (None, "n2"), (None, "x")], "id int, name string"))
+
+
+def _merge_by_hand(target, source):
+    """Plain-Python MERGE: matches replace every column, NULL keys never match, nothing is deleted."""
+    by_key = {k: v for k, v in source if k is not None}
+    matched = {k for k, _ in target if k in by_key}
+    out = [(k, by_key[k]) if k in by_key else (k, v) for k, v in target]
+    out += [(k, v) for k, v in source if k is None or k not in matched]
+    return sorted(out, key=_order)
+
+
+def test_upsert_matches_merge_by_hand_on_generated_tables(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    key = st.one_of(st.none(), st.integers(0, 30))
+    val = st.one_of(st.none(), st.text(alphabet="abc", max_size=2))
+    targets = st.lists(st.tuples(key, val), max_size=40)
+    sources = st.lists(st.tuples(key, val), max_size=25).map(
+        lambda rows: list({(k if k is not None else ("n", i)): (k, v) for i, (k, v) in enumerate(rows)}.values())
+    )
+
+    @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(targets, sources)
+    def check(target, source):
+        t = spark.createDataFrame(target, SCHEMA)
+        s = spark.createDataFrame(source, SCHEMA)
+        want = _merge_by_hand(target, source)
+        for strategy in ("shuffle", "broadcast"):
+            assert [tuple(r) for r in rows(upsert(t, s, ["id"], strategy))] == want
+
+    check()
