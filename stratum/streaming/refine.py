@@ -8,8 +8,9 @@ upsert (the same rows as refining them one by one, see
 held until the stream stops (:meth:`StreamingRefine.flush`). A batch split
 over several micro-batches is thus still deduplicated as one batch.
 
-Applied stamps are recorded in a progress table, so a restart (from the
-stream's checkpoint) never applies a batch twice; a micro-batch replayed
+Stamps seen and stamps applied are recorded in two small tables (one row
+per batch), so finding pending batches never rescans the staged rows, and
+a restart (from the stream's checkpoint) never applies a batch twice; a micro-batch replayed
 after a failure only re-stages rows already staged, which changes no
 survivor. ``on_apply`` is called with the merge actions of every applied
 group of batches, which lets a report be maintained incrementally.
@@ -49,6 +50,9 @@ class StreamingRefine:
         self.root = f"{wh.root}/streams/{name}"
         self.staged = AppendTable(spark, f"{self.root}/staged", bronze_schema(feed), feed.batch_column)
         self.progress = SnapshotTable(spark, f"{self.root}/progress", PROGRESS_SCHEMA)
+        # Stamps each micro-batch brought: one row per stamp and micro-batch, so finding
+        # pending batches never scans the staged rows.
+        self.seen = SnapshotTable(spark, f"{self.root}/seen", PROGRESS_SCHEMA)
         self.on_apply = on_apply
         self.broadcast_max_rows = broadcast_max_rows
 
@@ -57,7 +61,7 @@ class StreamingRefine:
         return f"{self.root}/checkpoint"
 
     def _pending(self) -> DataFrame:
-        stamps = self.staged.read().select(F.col(self.stamp).alias("stamp")).distinct()
+        stamps = self.seen.read().select("stamp").distinct()
         return stamps.join(self.progress.read().select("stamp"), "stamp", "left_anti")
 
     def _apply(self, stamps: list, micro_batch: int) -> None:
@@ -90,7 +94,13 @@ class StreamingRefine:
 
     def process(self, micro_batch: DataFrame, batch_id: int) -> None:
         """foreachBatch handler: stage the rows, then apply every complete batch."""
-        self.staged.append(micro_batch)
+        path = self.wh.staging(f"{self.feed.name}-micro-batch")
+        micro_batch.write.parquet(path)
+        rows = self.spark.read.schema(micro_batch.schema).parquet(path)
+        self.staged.append(rows)
+        self.seen.append(
+            rows.select(F.col(self.stamp).alias("stamp")).distinct().select("stamp", F.lit(batch_id).cast("long").alias("micro_batch"))
+        )
         pending = sorted(r.stamp for r in self._pending().collect())
         self._apply(pending[:-1], batch_id)
 
