@@ -3,13 +3,15 @@
 Stock Spark on Parquet has no MERGE and no atomic overwrite, so the typed
 (silver) and report (gold) tables are kept as numbered snapshots: a write goes
 to a new folder of its own and becomes visible only when a row naming it is
-appended to the table's commit log. A failed write therefore leaves the last
+recorded in the table's commit log, a folder per commit named by its version
+and location. A failed write therefore leaves the last
 committed snapshot readable, and a job never overwrites the files it reads.
 Raw (bronze) tables are append-only and partitioned by their batch stamp.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -18,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+_COMMIT_PATH = re.compile(r"/version=(\d+)/location=([^/]+)/")
+
 COMMIT_SCHEMA = StructType(
     [
         StructField("version", LongType(), False),
@@ -85,25 +89,25 @@ class SnapshotTable:
         return self._version
 
     def _read_commit(self) -> tuple[int | None, str | None]:
+        # Each commit is a folder named by its version and location, so the
+        # newest one comes from listing the log, without reading any file.
         try:
-            commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits)
-            row = commits.agg(F.max(F.struct("version", "location")).alias("c")).first()
+            files = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits).inputFiles()
         except Exception as err:  # the commit log does not exist yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None, None
             raise
-        if row is None or row.c is None:
-            return None, None
-        return row.c.version, row.c.location
+        found = [(int(m.group(1)), m.group(2)) for m in map(_COMMIT_PATH.search, files) if m]
+        return max(found) if found else (None, None)
 
     def current_path(self) -> str:
         self.version()
         return f"{self.path}/{self._location}"
 
     def _commit(self, v: int, location: str) -> None:
-        self.spark.createDataFrame([(v, location, _now())], COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self._commits)
+        self.spark.createDataFrame([(_now(),)], "committed_at timestamp").coalesce(1).write.mode(
+            "errorifexists"
+        ).parquet(f"{self._commits}/version={v}/location={location}")
         self._version, self._location = v, location
 
     def exists(self) -> bool:
