@@ -175,3 +175,14 @@ def test_refine_of_an_empty_history_logs_zero_counts(spark):
     run = refine_batch(spark, w, "hired_employees", "refine_hired_employees")
     assert (run.status, run.source_count, run.target_count) == ("Success", 0, 0)
     assert w.silver(HIRED_EMPLOYEES).read().count() == 0
+
+
+def test_ingest_after_a_stop_before_logging_appends_nothing_twice(spark):
+    from stratum.sources.landed import feed_rows
+
+    w = Warehouse(spark, fresh_location(spark, "stop"), new=True)
+    lines = landed(spark, "jobs", "j.csv", JOBS, T0)
+    # A run that appended the delivery and stopped before writing its log row.
+    w.bronze(w.feeds["jobs"]).append(feed_rows(lines, w.feeds["jobs"]))
+    assert ingest_landed(spark, w, lines, "jobs").count() == 0
+    assert w.bronze(w.feeds["jobs"]).read().count() == len(JOBS)
