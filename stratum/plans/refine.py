@@ -7,7 +7,8 @@ Steps and the run-log prefix of each:
 3. read the silver table (``Error reading columns and schema from silver: ``),
 4. cast and deduplicate, staged as an intermediate table
    (``Error applying Transformations: ``); rows whose ids fail to cast are
-   also appended to the feed's rejects table,
+   also written to the feed's rejects table, replacing that batch's earlier
+   rejects, so refining a batch again leaves one copy,
 5. upsert and commit a new silver snapshot (``Error in Merge: ``).
 
 The staged source cuts the lineage between reading bronze and writing silver,
@@ -84,7 +85,7 @@ def refine_batch(
             batch_rows, source_rows, source_bytes = kept.get["rows"] or 0, kept.get["n"], kept.get["bytes"]
             if quarantine:
                 rejected = cast_rejects(batch, [c for c in feed.int_columns])
-                wh.rejects(feed).append(rejected)
+                wh.rejects(feed).replace_batches(rejected)
         with run.step("Error in Merge: "):
             staged = spark.read.schema(feed.schema).parquet(staged_path)
             plan = "broadcast" if broadcastable(source_rows, source_bytes, broadcast_max_rows) else "shuffle"

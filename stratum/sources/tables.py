@@ -181,3 +181,15 @@ class AppendTable:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         df.select(cols).write.mode("append").partitionBy(self.batch_column).parquet(self.path)
         self._exists = True
+
+    def replace_batches(self, df: DataFrame) -> None:
+        """Write ``df``, replacing only the batches (partitions) it holds; others stay untouched.
+
+        Writing the same batch again therefore leaves one copy of it (used for
+        tables derived per batch, such as cast rejects; raw history is only appended).
+        """
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        df.select(cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            self.batch_column
+        ).parquet(self.path)
+        self._exists = True

@@ -132,6 +132,7 @@ def test_strict_cast_failure_is_logged_with_its_step(spark, wh):
     assert wh.silver(wh.feeds["jobs"]).version() == before
     # The lenient refine keeps the row with a NULL id and quarantines it.
     refine_batch(spark, wh, "jobs", "refine_jobs")
+    refine_batch(spark, wh, "jobs", "refine_jobs")  # the same batch again: one copy of its rejects
     rejects = wh.rejects(wh.feeds["jobs"]).read().collect()
     assert [(r.id, r.bad_columns) for r in rejects] == [("x9", "id")]
 
