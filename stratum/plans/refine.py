@@ -49,13 +49,16 @@ def refine_batch(
     wh: Warehouse,
     feed_name: str,
     task_name: str,
-    stamp: datetime | None = None,
+    stamp: datetime | int | None = None,
     clock: Callable[[], datetime] = utc_now,
     strict: bool = False,
     quarantine: bool = True,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> TaskRun:
-    """Refine one batch (the newest, or the one stamped ``stamp``) into silver."""
+    """Refine one batch (the newest, or the one stamped ``stamp``) into silver.
+
+    ``stamp`` is a timestamp or its microseconds since the epoch.
+    """
     with TaskRun(spark, wh.log, task_name, clock) as run:
         with run.step("Error using the mappings: "):
             feed = get_feed(feed_name, wh.feeds)
@@ -63,6 +66,8 @@ def refine_batch(
             bronze = wh.bronze(feed).read()
             if stamp is None:
                 batch = latest_batch(bronze, feed.batch_column)
+            elif isinstance(stamp, int):
+                batch = bronze.where(F.unix_micros(feed.batch_column) == F.lit(stamp))
             else:
                 batch = bronze.where(F.col(feed.batch_column) == F.lit(stamp))
         with run.step("Error reading columns and schema from silver: "):
@@ -101,13 +106,17 @@ def refine_batch(
     return run
 
 
-def pending_stamps(spark: SparkSession, wh: Warehouse, feed_name: str, task_name: str) -> list[datetime]:
-    """Bronze batch stamps newer than the last successful run of ``task_name``, oldest first."""
+def pending_stamps(spark: SparkSession, wh: Warehouse, feed_name: str, task_name: str) -> list[int]:
+    """Bronze batch stamps newer than the last successful run of ``task_name``, oldest first.
+
+    Stamps travel as exact microseconds since the epoch (``unix_micros``): a
+    timestamp brought to Python and back could shift in an ambiguous local hour.
+    """
     feed = get_feed(feed_name, wh.feeds)
     restart = last_success(wh.log.read(), task_name)
     stamps = wh.bronze(feed).read().select(feed.batch_column).distinct()
-    stamps = batches_after(stamps, restart, feed.batch_column).orderBy(feed.batch_column)
-    return [r[0] for r in stamps.collect()]
+    stamps = batches_after(stamps, restart, feed.batch_column)
+    return sorted(r[0] for r in stamps.select(F.unix_micros(feed.batch_column)).collect())
 
 
 def refine_pending(
@@ -144,11 +153,11 @@ def refine_all_pending(
     wh: Warehouse,
     feed_name: str,
     task_name: str,
-    stamps: list[datetime],
+    stamps: list[int],
     clock: Callable[[], datetime] = utc_now,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> DataFrame | None:
-    """Apply the batches stamped ``stamps`` with one upsert; append one log row per batch.
+    """Apply the batches stamped ``stamps`` (microseconds) with one upsert; append one log row per batch.
 
     Returns the appended log rows (None when nothing is pending). A failure
     logs one ERROR row with its step's prefix, raises, and leaves silver as it was.
@@ -159,7 +168,7 @@ def refine_all_pending(
         with run.step("Error using the mappings: "):
             feed = get_feed(feed_name, wh.feeds)
         with run.step("Error reading bronze: "):
-            pending = wh.bronze(feed).read().where(F.col(feed.batch_column).isin(stamps))
+            pending = wh.bronze(feed).read().where(F.unix_micros(feed.batch_column).isin(stamps))
         with run.step("Error reading columns and schema from silver: "):
             target = wh.silver(feed)
             current = target.read()

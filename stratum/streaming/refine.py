@@ -22,7 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stratum.feeds import Feed
 from stratum.operators.merge import ACTION, DEFAULT_BROADCAST_MAX_ROWS, broadcastable, merge_actions, row_bytes
@@ -30,7 +30,8 @@ from stratum.operators.refine import collapse_batches
 from stratum.sources.tables import AppendTable, SnapshotTable
 from stratum.sources.warehouse import Warehouse, bronze_schema
 
-PROGRESS_SCHEMA = StructType([StructField("stamp", TimestampType()), StructField("micro_batch", LongType())])
+# Batch stamps are kept as microseconds since the epoch, exact on their way through Python.
+PROGRESS_SCHEMA = StructType([StructField("stamp", LongType()), StructField("micro_batch", LongType())])
 
 
 class StreamingRefine:
@@ -70,7 +71,7 @@ class StreamingRefine:
         applied = self.progress.read().agg(F.max("stamp")).first()[0]
         if applied is not None and min(stamps) < applied:
             raise ValueError(f"batch {min(stamps)} arrived after newer batch {applied} was applied")
-        rows = self.staged.read().where(F.col(self.stamp).isin(stamps))
+        rows = self.staged.read().where(F.unix_micros(self.stamp).isin(stamps))
         target = self.wh.silver(self.feed)
         current = target.read()
         # Stage the collapsed source: it cuts lineage and its count picks the merge plan.
@@ -99,7 +100,9 @@ class StreamingRefine:
         rows = self.spark.read.schema(micro_batch.schema).parquet(path)
         self.staged.append(rows)
         self.seen.append(
-            rows.select(F.col(self.stamp).alias("stamp")).distinct().select("stamp", F.lit(batch_id).cast("long").alias("micro_batch"))
+            rows.select(F.unix_micros(self.stamp).alias("stamp")).distinct().select(
+                "stamp", F.lit(batch_id).cast("long").alias("micro_batch")
+            )
         )
         pending = sorted(r.stamp for r in self._pending().collect())
         self._apply(pending[:-1], batch_id)
