@@ -50,3 +50,21 @@ def test_field_count_ignores_commas_in_quotes(spark):
     df = spark.createDataFrame([("a,b",), ('"a,b",c',), ("",), ('a,"b,c',), ('"x ""y"", z",1',)], "text string")
     got = [r[0] for r in df.select(field_count()).collect()]
     assert got == [2, 2, 1, 2, 2]
+
+
+def test_conform_projects_casts_and_strict_mode_raises(spark):
+    import pytest
+
+    from stratum.feeds import HIRED_EMPLOYEES
+    from stratum.operators.conform import conform
+
+    cols = "extra string, job_id string, department_id string, datetime string, name string, id string"
+    ok = spark.createDataFrame([("x", "3", None, "2021-01-01", " Ana ", "07")], cols)
+    row = conform(ok, HIRED_EMPLOYEES.schema, strict=True).first()
+    assert tuple(row) == (7, " Ana ", "2021-01-01", None, 3)
+    bad = spark.createDataFrame([("x", "3.0", "1", None, None, "7")], cols)
+    assert conform(bad, HIRED_EMPLOYEES.schema).first().job_id is None
+    with pytest.raises(Exception, match="job_id"):
+        conform(bad, HIRED_EMPLOYEES.schema, strict=True).collect()
+    with pytest.raises(ValueError, match="missing"):
+        conform(ok.drop("name"), HIRED_EMPLOYEES.schema)
