@@ -68,9 +68,14 @@ def merge_actions(
     keys: Sequence[str],
     strategy: str = "shuffle",
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    keep_previous: bool = False,
 ) -> DataFrame:
     """The merged table, each row tagged in ``_merge_action`` with update, insert or keep.
 
+    With ``keep_previous`` every column ``c`` also comes as ``_prev_c``: the
+    replaced target values on update rows, NULL otherwise. It lets a caller
+    retract what an upsert replaced without reading the target again.
+
     ``strategy`` is ``"shuffle"``, ``"broadcast"`` (for a source whose size the
     caller has checked) or ``"auto"``, which counts the source first (up to
     ``broadcast_max_rows`` + 1 rows) and therefore evaluates it twice; use it
@@ -88,11 +93,12 @@ def merge_actions(
         replaced = t.select(
             *[F.when(hit, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols],
             F.when(hit, F.lit(UPDATE)).otherwise(F.lit(KEEP)).alias(ACTION),
+            *_previous(cols, hit, "t", keep_previous),
         )
         source_keys = F.broadcast(source.select(*keys).where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])))
         matched = target.select(*keys).join(source_keys, list(keys), "left_semi").distinct()
         inserted = source.join(F.broadcast(matched), list(keys), "left_anti").select(
-            *cols, F.lit(INSERT).alias(ACTION)
+            *cols, F.lit(INSERT).alias(ACTION), *_previous(cols, F.lit(False), None, keep_previous)
         )
         return replaced.unionByName(inserted)
     if strategy != "shuffle":
@@ -110,11 +116,23 @@ def merge_actions(
     joined = j.select(
         *[F.when(in_s, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols],
         F.when(in_s & in_t, F.lit(UPDATE)).when(in_s, F.lit(INSERT)).otherwise(F.lit(KEEP)).alias(ACTION),
+        *_previous(cols, in_s & in_t, "t", keep_previous),
+    )
+    kept = target.where(~complete).select(
+        *cols, F.lit(KEEP).alias(ACTION), *_previous(cols, F.lit(False), None, keep_previous)
     )
-    kept = target.where(~complete).select(*cols, F.lit(KEEP).alias(ACTION))
     return joined.unionByName(kept)
 
 
+def _previous(cols, updated, alias, keep: bool) -> list:
+    """``_prev_c`` columns: the target's values where ``updated``, else NULL (none unless ``keep``)."""
+    if not keep:
+        return []
+    if alias is None:
+        return [F.lit(None).alias(f"_prev_{c}") for c in cols]
+    return [F.when(updated, F.col(f"{alias}.{c}")).alias(f"_prev_{c}") for c in cols]
+
+
 def upsert(
     target: DataFrame,
     source: DataFrame,

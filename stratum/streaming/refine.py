@@ -13,7 +13,8 @@ per batch), so finding pending batches never rescans the staged rows, and
 a restart (from the stream's checkpoint) never applies a batch twice; a micro-batch replayed
 after a failure only re-stages rows already staged, which changes no
 survivor. ``on_apply`` is called with the merge actions of every applied
-group of batches, which lets a report be maintained incrementally.
+group of batches, including the values each update replaced, which lets a
+report be maintained incrementally without rereading silver.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ class StreamingRefine:
         wh: Warehouse,
         feed: Feed,
         name: str,
-        on_apply: Callable[[DataFrame, DataFrame], None] | None = None,
+        on_apply: Callable[[DataFrame], None] | None = None,
         broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     ):
         self.spark = spark
@@ -84,13 +85,13 @@ class StreamingRefine:
         source = self.spark.read.schema(self.feed.schema).parquet(source_path)
         fits = broadcastable(counted.get["n"], counted.get["bytes"], self.broadcast_max_rows)
         plan = "broadcast" if fits else "shuffle"
-        actions = merge_actions(current, source, list(self.feed.keys), plan)
+        actions = merge_actions(current, source, list(self.feed.keys), plan, keep_previous=self.on_apply is not None)
         path = self.wh.staging(f"{self.feed.name}-stream-merge")
         actions.write.parquet(path)
         merged = self.spark.read.parquet(path)
         if self.on_apply is not None:
-            self.on_apply(current, merged)
-        target.overwrite(merged.drop(ACTION))
+            self.on_apply(merged)
+        target.overwrite(merged.select(*current.columns))
         self.progress.append(self.spark.createDataFrame([(s, micro_batch) for s in stamps], PROGRESS_SCHEMA))
 
     def process(self, micro_batch: DataFrame, batch_id: int) -> None:

@@ -2,10 +2,10 @@
 
 The report is built from id-level cells (department id, job id, year,
 quarter → hires). For every group of batches the refine applies, the cells
-of the rows it replaces are subtracted and the cells of the rows it writes
-are added, so a hire updated by a later batch counts only with its final
-values. Only the small cell table and the report are rewritten; silver is
-never rescanned for the report.
+of the rows it replaces are subtracted (their previous values come with
+the merge) and the cells of the rows it writes are added, so a hire updated
+by a later batch counts only with its final values. Only the small cell
+table and the report are rewritten; silver is never rescanned for the report.
 """
 
 from __future__ import annotations
@@ -42,11 +42,15 @@ class QuarterReportMaintainer:
     def publish(self) -> None:
         self.report.overwrite(report_from_cells(self.cells.read(), self.jobs, self.departments, self.year))
 
-    def on_apply(self, before: DataFrame, merged: DataFrame) -> None:
-        """Fold one applied upsert into the cells: minus replaced rows, plus written rows."""
-        written = merged.where(F.col(ACTION).isin(UPDATE, INSERT)).drop(ACTION)
-        keys = written.where(F.col("id").isNotNull()).select("id").distinct()
-        replaced = before.join(keys, "id", "left_semi")
+    def on_apply(self, merged: DataFrame) -> None:
+        """Fold one applied upsert into the cells: minus the replaced values, plus written rows.
+
+        ``merged`` holds the merge actions with the previous values of updated
+        rows (``_prev_<column>``), so silver is not read again.
+        """
+        cols = [c for c in merged.columns if c != ACTION and not c.startswith("_prev_")]
+        written = merged.where(F.col(ACTION).isin(UPDATE, INSERT)).select(*cols)
+        replaced = merged.where(F.col(ACTION) == UPDATE).select(*[F.col(f"_prev_{c}").alias(c) for c in cols])
         self.cells.overwrite(
             add_cells(self.cells.read(), quarter_cells(written), quarter_cells(replaced, weight=-1))
         )
