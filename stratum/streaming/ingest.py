@@ -4,15 +4,19 @@ Lines listed twice are dropped with streaming deduplication on
 (file_name, landed_at, line_no), whose state is bounded by a watermark on
 landed_at. Every micro-batch appends each feed's rows to its bronze table
 (one partition per delivery stamp) and one run-log row for the micro-batch.
-Micro-batches already recorded in the progress table are skipped, so a
-restart from the checkpoint appends nothing twice.
+Micro-batches already recorded as done are skipped. Before appending, a
+micro-batch records its intent: the rows it brings per feed and batch
+stamp. A micro-batch replayed after a crash compares, per stamp, the rows
+bronze holds with the rows done micro-batches brought: if bronze already
+holds this micro-batch's rows too, that stamp is not appended again. So a
+restart from the checkpoint appends nothing twice, wherever the crash fell.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stratum.feeds import FEEDS
 from stratum.plans.audit import ALL_OK, SUCCESS, utc_now
@@ -21,6 +25,14 @@ from stratum.sources.tables import SnapshotTable
 from stratum.sources.warehouse import LOG_SCHEMA, Warehouse
 
 DONE_SCHEMA = StructType([StructField("micro_batch", LongType())])
+INTENT_SCHEMA = StructType(
+    [
+        StructField("micro_batch", LongType()),
+        StructField("feed", StringType()),
+        StructField("stamp", LongType()),  # microseconds since the epoch
+        StructField("rows", LongType()),
+    ]
+)
 LINES_SCHEMA = "feed string, file_name string, line_no int, text string, landed_at timestamp"
 
 
@@ -38,6 +50,7 @@ class StreamingIngest:
         self.wh = wh
         self.root = f"{wh.root}/streams/{name}"
         self.done = SnapshotTable(spark, f"{self.root}/done", DONE_SCHEMA)
+        self.intent = SnapshotTable(spark, f"{self.root}/intent", INTENT_SCHEMA)
         self.dedupe_delay = dedupe_delay
 
     def process(self, micro_batch: DataFrame, batch_id: int) -> None:
@@ -48,8 +61,12 @@ class StreamingIngest:
         parsed = landed.parse_lines(micro_batch)
         parsed.write.parquet(path)
         rows = self.spark.read.parquet(path)
+        skip = self._already_appended(rows, batch_id)
         for name, feed in FEEDS.items():
             mine = rows.where(F.col("feed") == name)
+            held = skip.get(name, [])
+            if held:
+                mine = mine.where(~F.unix_micros("landed_at").isin(held))
             self.wh.bronze(feed).append(
                 mine.select(
                     *[F.col(landed.FIELDS[i]).alias(c) for i, c in enumerate(feed.raw_columns)],
@@ -66,6 +83,28 @@ class StreamingIngest:
         )
         self.done.append(self.spark.createDataFrame([(batch_id,)], DONE_SCHEMA))
 
+    def _already_appended(self, rows: DataFrame, batch_id: int) -> dict[str, list[int]]:
+        """Stamps, per feed, that an earlier attempt of this micro-batch already appended.
+
+        On a first attempt the intent is recorded and nothing is skipped.
+        """
+        mine = rows.groupBy("feed", F.unix_micros("landed_at").alias("stamp")).agg(F.count(F.lit(1)).alias("rows"))
+        intents = self.intent.read()
+        if not intents.where(F.col("micro_batch") == batch_id).limit(1).count():
+            self.intent.append(mine.select(F.lit(batch_id).cast("long").alias("micro_batch"), "feed", "stamp", "rows"))
+            return {}
+        done = intents.join(self.done.read(), "micro_batch", "left_semi")
+        skip: dict[str, list[int]] = {}
+        for r in mine.collect():
+            prior = done.where((F.col("feed") == r.feed) & (F.col("stamp") == r.stamp)).agg(F.sum("rows")).first()[0] or 0
+            bronze = self.wh.bronze(FEEDS[r.feed])
+            have = bronze.read().where(F.unix_micros(bronze.batch_column) == r.stamp).count() if bronze.exists() else 0
+            if have == prior + r.rows:
+                skip.setdefault(r.feed, []).append(r.stamp)
+            elif have != prior:
+                raise RuntimeError(f"bronze {r.feed} holds {have} rows for stamp {r.stamp}, expected {prior} or {prior + r.rows}")
+        return skip
+
     def run(self, source_path: str) -> None:
         stream = (
             self.spark.readStream.schema(LINES_SCHEMA).parquet(source_path)

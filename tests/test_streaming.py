@@ -98,3 +98,34 @@ def test_streaming_ingest_appends_each_line_once_across_restarts(spark):
     assert got == [("departments", "1", "Sales"), ("departments", "2", "Legal"),
                    ("hired_employees", "7", "Ana"), ("jobs", "3", "Analyst, senior")]
     assert wh.log.read().count() >= 1
+
+
+def test_streaming_ingest_replay_after_a_crash_appends_nothing_twice(spark):
+    from stratum.streaming.ingest import StreamingIngest
+
+    wh = Warehouse(spark, fresh_location(spark, "ingest-crash"), new=True)
+    schema = "feed string, file_name string, line_no int, text string, landed_at timestamp"
+    # Made-up deliveries of two feeds in one micro-batch.
+    batch = spark.createDataFrame(
+        [("jobs", "j.csv", 1, "1,Analyst", T1), ("jobs", "j.csv", 2, "2,Clerk", T1),
+         ("departments", "d.csv", 1, "1,Sales", T2)], schema)
+    ingest = StreamingIngest(spark, wh)
+    real_append = ingest.done.append
+
+    def crash(df):
+        raise RuntimeError("stopped before recording the micro-batch")
+
+    ingest.done.append = crash
+    try:
+        ingest.process(batch, 0)
+    except RuntimeError:
+        pass
+    ingest.done.append = real_append
+    # The replay of the same micro-batch finds its rows in bronze and appends nothing.
+    ingest.process(batch, 0)
+    got = sorted((r.feed, r.f1) for r in ingest.appended().collect())
+    assert got == [("departments", "1"), ("jobs", "1"), ("jobs", "2")]
+    # A later micro-batch bringing more rows of the same delivery is still appended.
+    more = spark.createDataFrame([("jobs", "j.csv", 3, "3,Porter", T1)], schema)
+    ingest.process(more, 1)
+    assert ingest.appended().where("feed = 'jobs'").count() == 3
