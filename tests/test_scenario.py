@@ -187,3 +187,22 @@ def test_ingest_after_a_stop_before_logging_appends_nothing_twice(spark):
     w.bronze(w.feeds["jobs"]).append(feed_rows(lines, w.feeds["jobs"]))
     assert ingest_landed(spark, w, lines, "jobs").count() == 0
     assert w.bronze(w.feeds["jobs"]).read().count() == len(JOBS)
+
+
+def test_a_repeated_restart_finds_nothing_pending(spark):
+    import os
+
+    from stratum.plans.refine import pending_stamps, refine_pending
+    from stratum.queries import jobs
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    wh = jobs.warehouse(spark, folder)
+    jobs.load_bronze(spark, folder, wh, HIRED_EMPLOYEES)
+    jobs.load_silver_hires(spark, folder, wh)
+    jobs.load_log(spark, folder, wh)
+    assert pending_stamps(spark, wh, "hired_employees", "refine_hired_employees")
+    refine_pending(spark, wh, "hired_employees", "refine_hired_employees", one_pass=True)
+    logged = wh.log.read().count()
+    assert pending_stamps(spark, wh, "hired_employees", "refine_hired_employees") == []
+    assert refine_pending(spark, wh, "hired_employees", "refine_hired_employees", one_pass=True) is None
+    assert wh.log.read().count() == logged
