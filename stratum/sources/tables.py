@@ -40,11 +40,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared scratch folder: ``spark.checkpoint.dir``.
 
     Jobs that must write intermediate tables or cut lineage use it. When the
-    session names none (a local session in tests), a fresh folder is made and
-    set as the checkpoint folder.
+    session names none, a local session (tests, a laptop) gets a fresh folder
+    set as its checkpoint folder; on a cluster a machine-local folder would be
+    invisible to the executors, so the setting is required there.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         d = tempfile.mkdtemp(prefix="stratum-")
         spark.sparkContext.setCheckpointDir(d)
         d = spark.sparkContext.getCheckpointDir() or d
