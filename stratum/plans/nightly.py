@@ -20,6 +20,7 @@ def nightly(spark: SparkSession, wh: Warehouse, landed_lines: DataFrame) -> None
     for feed in ORDER:
         ingest_landed(spark, wh, landed_lines, feed)
     for feed in ORDER:
-        refine_pending(spark, wh, feed, f"refine_{feed}")
+        # Batch by batch normally; in one pass when an outage left many batches pending.
+        refine_pending(spark, wh, feed, f"refine_{feed}", one_pass=None)
     publish(spark, wh, "publish_gold")
     run_quality_suite(spark, wh)

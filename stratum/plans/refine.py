@@ -125,7 +125,8 @@ def refine_pending(
     feed_name: str,
     task_name: str,
     clock: Callable[[], datetime] = utc_now,
-    one_pass: bool = False,
+    one_pass: bool | None = False,
+    one_pass_above: int = 3,
     **options,
 ):
     """Refine, in stamp order, every batch newer than the last successful refine.
@@ -135,13 +136,17 @@ def refine_pending(
     batch twice. With ``one_pass`` all pending batches are applied with one
     upsert (silver is rewritten once, not once per batch) and one run-log row
     per batch records the counts batch-by-batch refining would have logged;
-    the batches then succeed or fail together.
+    the batches then succeed or fail together. ``one_pass=None`` chooses:
+    one pass when more than ``one_pass_above`` batches are pending (a catch-up
+    after an outage), batch by batch otherwise.
     """
     try:
         stamps = pending_stamps(spark, wh, feed_name, task_name)
     except Exception:
         # An unknown feed: let the task record the failure with its prefix.
         return [refine_batch(spark, wh, feed_name, task_name, clock=clock, **options)]
+    if one_pass is None:
+        one_pass = len(stamps) > one_pass_above
     if one_pass:
         return refine_all_pending(spark, wh, feed_name, task_name, stamps, clock,
                                   options.get("broadcast_max_rows", DEFAULT_BROADCAST_MAX_ROWS))

@@ -111,7 +111,7 @@ def refine_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Restart: refine, in stamp order, every hire batch newer than the last successful refine."""
     wh = _hire_refine_warehouse(spark, folder)
     load_log(spark, folder, wh)
-    refine_pending(spark, wh, HIRED_EMPLOYEES.name, HIRE_REFINE)
+    refine_pending(spark, wh, HIRED_EMPLOYEES.name, HIRE_REFINE, one_pass=False)
     return wh.silver(HIRED_EMPLOYEES).read()
 
 
