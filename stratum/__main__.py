@@ -27,7 +27,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--warehouse", required=True)
     p.add_argument("--landed")
     p.add_argument("--feed")
-    p.add_argument("--pending", action="store_true", help="refine every batch after the last successful refine")
+    p.add_argument(
+        "--pending", action="store_true",
+        help="refine every batch after the last successful refine (in one pass when more than 3 are pending)",
+    )
     p.add_argument("--master")
     a = p.parse_args(argv)
     spark = build_session(master=a.master)
@@ -46,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
 
             task = f"refine_{a.feed}"
             if a.pending:
-                refine_pending(spark, wh, a.feed, task)
+                refine_pending(spark, wh, a.feed, task, one_pass=None)
             else:
                 refine_batch(spark, wh, a.feed, task)
         elif a.command == "publish":
