@@ -23,7 +23,7 @@ from stratum.llm.words import pieces
 #: Words whose ids a Python worker remembers; beyond that it starts anew.
 _REMEMBERED = 500_000
 #: Unicode white space, as in the split pattern.
-_WHITE = r"\t-\r \x85\xa0  -     　"
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Texts are cut where no token can reach over: before white space, and between a letter and punctuation.
 _WORDS = re.compile(rf"[{_WHITE}]*(?:[A-Za-z\xdf-\xf6\xf8-\xff]+(?=[ \n.,;:!?])|[^{_WHITE}]+)|[{_WHITE}]+")
 
