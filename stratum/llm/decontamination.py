@@ -139,7 +139,13 @@ def _document_windows(text: Column, bits, lengths: list[int], gram: int) -> Colu
 
 
 def find_benchmark(
-    docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", window: int = WINDOW, gram: int = GRAM
+    docs: DataFrame,
+    items: DataFrame,
+    text: str = "text",
+    item_id: str = "item_id",
+    window: int = WINDOW,
+    gram: int = GRAM,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Count the words of each document that lie in a window it shares with an item.
 
@@ -147,7 +153,8 @@ def find_benchmark(
     compared without regard to the case of A-Z. A window is ``window``
     neighbouring words of an item, or the whole of a shorter item.
 
-    All columns and rows of ``docs`` stay, repeated rows too. Added, in place
+    All rows of ``docs`` stay, repeated rows too, and all columns, but for the
+    text if ``keep_text`` is false. Added, in place
     of columns of these names: ``row`` (a number of its own for each row),
     ``n_words``, ``n_hit`` (words in shared windows), ``n_items`` and ``items``
     (the distinct non-NULL ids, as sorted text, of the items those windows
@@ -163,7 +170,7 @@ def find_benchmark(
     bits = docs.sparkSession.sparkContext.broadcast(_filter(known))
     scanned = written(
         docs.select(
-            *[docs[c] for c in docs.columns if c not in own],
+            *[docs[c] for c in docs.columns if c not in own and (keep_text or c != text)],
             F.monotonically_increasing_id().alias("row"),
             _document_windows(docs[text], bits, sorted(lengths), gram).alias("_scan"),
         ),

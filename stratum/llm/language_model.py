@@ -175,7 +175,8 @@ def score_texts(docs: DataFrame, learn, text: str = "text") -> DataFrame:
     """Add log10 probabilities of each whole text under models learnt from the rows where ``learn`` holds.
 
     Words are divided by ASCII white space, with A-Z lowered, and an end
-    follows each text; a NULL text has only that. All rows and columns stay.
+    follows each text; a NULL text has only that. All rows stay, and all columns
+    but the text.
     Added, in place of columns of these names: ``n_tokens``, ``n_known``
     (tokens seen in training), ``train_tokens``, ``base_score`` (by counts with
     0.5 added to each) and ``score`` (by the network). Without rows to learn
@@ -232,7 +233,9 @@ def score_texts(docs: DataFrame, learn, text: str = "text") -> DataFrame:
 
     scored = written(
         docs.select(
-            *[docs[c] for c in docs.columns if c not in own], F.monotonically_increasing_id().alias("_row"), scan(docs[text]).alias("_s")
+            *[docs[c] for c in docs.columns if c not in own and c != text],
+            F.monotonically_increasing_id().alias("_row"),
+            scan(docs[text]).alias("_s"),
         ),
         "text-scores",
     )

@@ -196,4 +196,4 @@ def redact(text: Column, spans: Column) -> Column:
 
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
     rest = lambda acc: F.concat(acc.out, F.substr(text, acc.at + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, replace, rest)).otherwise(text)
+    return _with(spans, lambda found: F.when(F.size(found) > 0, F.aggregate(found, start, replace, rest)).otherwise(text))

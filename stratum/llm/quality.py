@@ -77,7 +77,9 @@ def without_lines(text: Column, hashes: Column) -> Column:
     return F.array_join(kept, "\n")
 
 
-def measure(docs: DataFrame, text: str = "text", host: str = "source", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def measure(
+    docs: DataFrame, text: str = "text", host: str = "source", max_documents: int = MAX_DOCUMENTS, keep_text: bool = True
+) -> DataFrame:
     """Add each document's measures and the verdict on it.
 
     Added, in place of columns of these names: ``n_words``, ``word_chars``
@@ -87,7 +89,8 @@ def measure(docs: DataFrame, text: str = "text", host: str = "source", max_docum
     (words on them), ``base_failed`` and ``kept``.
 
     Copies of a whole text count as one document, so a page is not rejected for
-    having been crawled often. All rows stay. A NULL text is an empty one and
+    having been crawled often. All rows stay, and all columns, but for the text
+    if ``keep_text`` is false. A NULL text is an empty one and
     fails; rows without a host make up a host of their own.
     """
     own = "n_words word_chars n_symbols n_dup_lines n_repeat_words shared_lines n_shared_words base_failed kept".split()
@@ -106,7 +109,7 @@ def measure(docs: DataFrame, text: str = "text", host: str = "source", max_docum
 
     measured = written(
         docs.select(
-            *[docs[c] for c in docs.columns if c not in own],
+            *[docs[c] for c in docs.columns if c not in own and (keep_text or c != text)],
             F.monotonically_increasing_id().alias("_row"),
             host_name.alias("_host"),
             F.xxhash64(content).alias("_text"),

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 
 from stratum.llm.decontamination import find_benchmark
 
@@ -12,14 +13,17 @@ def words(text):
 
 def plain(doc, items, window=10):
     d, hit, found = words(doc), set(), set()
+    places = {n: defaultdict(list) for n in range(1, window + 1)}
+    for n in places:
+        for i in range(len(d) - n + 1):
+            places[n][tuple(d[i : i + n])].append(i)
     for item, text in items:
         w = words(text)
         n = min(window, len(w))
         for s in range(len(w) - n + 1) if n else ():
-            for i in range(len(d) - n + 1):
-                if d[i : i + n] == w[s : s + n]:
-                    hit |= set(range(i, i + n))
-                    found |= {str(item)} - {"None"}
+            for i in places[n].get(tuple(w[s : s + n]), ()):
+                hit |= set(range(i, i + n))
+                found |= {str(item)} - {"None"}
     return len(d), len(hit), sorted(found)
 
 
