@@ -2,7 +2,7 @@
 
     python -m stratum nightly  --warehouse PATH --landed PATH_TO_LANDED_LINES
     python -m stratum ingest   --warehouse PATH --landed PATH --feed jobs
-    python -m stratum refine   --warehouse PATH --feed hired_employees [--pending]
+    python -m stratum refine   --warehouse PATH --feed hired_employees [--pending [--one-pass]]
     python -m stratum publish  --warehouse PATH
     python -m stratum check    --warehouse PATH
 
@@ -29,8 +29,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--feed")
     p.add_argument(
         "--pending", action="store_true",
-        help="refine every batch after the last successful refine (in one pass when more than 3 are pending)",
+        help="refine every batch after the newest one applied, one after another",
     )
+    p.add_argument("--one-pass", action="store_true", help="with --pending: apply all of them with one upsert")
     p.add_argument("--master")
     a = p.parse_args(argv)
     spark = build_session(master=a.master)
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
 
             task = f"refine_{a.feed}"
             if a.pending:
-                refine_pending(spark, wh, a.feed, task, one_pass=None)
+                refine_pending(spark, wh, a.feed, task, one_pass=a.one_pass)
             else:
                 refine_batch(spark, wh, a.feed, task)
         elif a.command == "publish":

@@ -16,6 +16,11 @@ and its measured rows and bytes decide the merge plan: a source within
 ``broadcast_max_rows`` rows and the byte bound is broadcast and silver is
 never shuffled.
 A failure in any step logs ``ERROR``, raises, and leaves silver as it was.
+
+The silver commit itself records the newest batch applied so far and the
+run-log rows that belong to it. A run that stops after the commit therefore
+neither loses a later batch nor applies one twice: the next run goes on behind
+the recorded batch and adds the log rows that are missing.
 """
 
 from __future__ import annotations
@@ -26,9 +31,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.feeds import get_feed
-from stratum.operators.batches import batches_after, latest_batch
+from stratum.feeds import Feed, InvalidFeed, get_feed
+from stratum.functions.parsing import to_int
+from stratum.operators.batches import batches_after
 from stratum.operators.conform import cast_rejects
+from stratum.operators.dedupe import keep_greatest
 from stratum.operators.merge import (
     ACTION,
     DEFAULT_BROADCAST_MAX_ROWS,
@@ -41,7 +48,8 @@ from stratum.operators.merge import (
 from stratum.operators.refine import batch_merge_counts, collapse_batches, dedupe_batch
 from stratum.operators.runlog import last_success
 from stratum.plans.audit import ALL_OK, SUCCESS, TaskRun, utc_now
-from stratum.sources.warehouse import Warehouse
+from stratum.sources.tables import SnapshotTable
+from stratum.sources.warehouse import LOG_SCHEMA, Warehouse
 
 
 def refine_batch(
@@ -64,12 +72,12 @@ def refine_batch(
             feed = get_feed(feed_name, wh.feeds)
         with run.step("Error reading bronze: "):
             bronze = wh.bronze(feed).read()
+            micros = F.unix_micros(feed.batch_column)
             if stamp is None:
-                batch = latest_batch(bronze, feed.batch_column)
-            elif isinstance(stamp, int):
-                batch = bronze.where(F.unix_micros(feed.batch_column) == F.lit(stamp))
-            else:
-                batch = bronze.where(F.col(feed.batch_column) == F.lit(stamp))
+                stamp = bronze.agg(F.max(micros)).first()[0]
+            elif not isinstance(stamp, int):
+                stamp = spark.range(1).select(F.unix_micros(F.lit(stamp).cast("timestamp"))).first()[0]
+            batch = bronze.where(micros == F.lit(stamp).cast("long"))
         with run.step("Error reading columns and schema from silver: "):
             target = wh.silver(feed)
             current = target.read()
@@ -99,21 +107,49 @@ def refine_batch(
             merged = merge_actions(current, staged, list(feed.keys), plan).observe(
                 counts, F.count_if(action == UPDATE).alias("updated"), F.count_if(action == INSERT).alias("inserted")
             )
-            target.overwrite(merged.drop(ACTION))
-            m = counts.get
-            run.source_count = batch_rows
-            run.target_count = m["updated"] + m["inserted"]
+
+            def note() -> dict:
+                m = counts.get
+                run.source_count, run.target_count = batch_rows, m["updated"] + m["inserted"]
+                return _applied(target, stamp, [(task_name, run.start_date, clock(), run.source_count, run.target_count)])
+
+            target.overwrite(merged.drop(ACTION), note)
     return run
 
 
+def _applied(target: SnapshotTable, stamp: int | None, runs: list[tuple]) -> dict:
+    """Commit note: the newest batch applied so far, and the runs (name, start, end, rows read, rows written) of this commit."""
+    stamps = [x for x in ((target.note() or {}).get("applied_upto"), stamp) if x is not None]
+    runs = [[name, start.isoformat(), end.isoformat(), read, wrote] for name, start, end, read, wrote in runs]
+    return {"applied_upto": max(stamps, default=None), "runs": runs}
+
+
+def restore_log(spark: SparkSession, wh: Warehouse, feed: Feed) -> None:
+    """Append the log rows of the newest silver commit that a stopped run did not get to write."""
+    runs = [
+        (name, SUCCESS, ALL_OK, datetime.fromisoformat(start), datetime.fromisoformat(end), read, wrote)
+        for name, start, end, read, wrote in (wh.silver(feed).note() or {}).get("runs", [])
+    ]
+    if runs:
+        same = ["task_name", "status", "start_date", "source_count", "target_count"]
+        recorded = spark.createDataFrame(runs, LOG_SCHEMA)
+        missing = recorded.join(wh.log.read(), same, "left_anti").select(*LOG_SCHEMA.names).collect()
+        if missing:
+            wh.log.append(spark.createDataFrame(missing, LOG_SCHEMA))
+
+
 def pending_stamps(spark: SparkSession, wh: Warehouse, feed_name: str, task_name: str) -> list[int]:
-    """Bronze batch stamps newer than the last successful run of ``task_name``, oldest first.
+    """Bronze batch stamps newer than the newest batch applied to silver, oldest first.
+
+    Where silver doesn't say which one that is (a table filled by other means),
+    those newer than the start of the last successful run of ``task_name``.
 
     Stamps travel as exact microseconds since the epoch (``unix_micros``): a
     timestamp brought to Python and back could shift in an ambiguous local hour.
     """
     feed = get_feed(feed_name, wh.feeds)
-    restart = last_success(wh.log.read(), task_name)
+    upto = (wh.silver(feed).note() or {}).get("applied_upto")
+    restart = last_success(wh.log.read(), task_name) if upto is None else F.timestamp_micros(F.lit(upto))
     stamps = wh.bronze(feed).read().select(feed.batch_column).distinct()
     stamps = batches_after(stamps, restart, feed.batch_column)
     return sorted(r[0] for r in stamps.select(F.unix_micros(feed.batch_column)).collect())
@@ -125,31 +161,27 @@ def refine_pending(
     feed_name: str,
     task_name: str,
     clock: Callable[[], datetime] = utc_now,
-    one_pass: bool | None = False,
-    one_pass_above: int = 3,
+    one_pass: bool = False,
     **options,
 ):
-    """Refine, in stamp order, every batch newer than the last successful refine.
+    """Refine, in stamp order, every batch newer than the newest one applied.
 
     By default each batch is its own task with its own run-log row, so a stop
     between batches resumes at the first unrefined one and never applies a
     batch twice. With ``one_pass`` all pending batches are applied with one
     upsert (silver is rewritten once, not once per batch) and one run-log row
     per batch records the counts batch-by-batch refining would have logged;
-    the batches then succeed or fail together. ``one_pass=None`` chooses:
-    one pass when more than ``one_pass_above`` batches are pending (a catch-up
-    after an outage), batch by batch otherwise.
+    the batches then succeed or fail together. Rejects and ``strict`` are the
+    same in both forms.
     """
     try:
-        stamps = pending_stamps(spark, wh, feed_name, task_name)
-    except Exception:
-        # An unknown feed: let the task record the failure with its prefix.
+        feed = get_feed(feed_name, wh.feeds)
+    except InvalidFeed:  # the task records the failure with its prefix
         return [refine_batch(spark, wh, feed_name, task_name, clock=clock, **options)]
-    if one_pass is None:
-        one_pass = len(stamps) > one_pass_above
+    restore_log(spark, wh, feed)
+    stamps = pending_stamps(spark, wh, feed_name, task_name)
     if one_pass:
-        return refine_all_pending(spark, wh, feed_name, task_name, stamps, clock,
-                                  options.get("broadcast_max_rows", DEFAULT_BROADCAST_MAX_ROWS))
+        return refine_all_pending(spark, wh, feed_name, task_name, stamps, clock, **options)
     return [refine_batch(spark, wh, feed_name, task_name, stamp=s, clock=clock, **options) for s in stamps]
 
 
@@ -160,6 +192,8 @@ def refine_all_pending(
     task_name: str,
     stamps: list[int],
     clock: Callable[[], datetime] = utc_now,
+    strict: bool = False,
+    quarantine: bool = True,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> DataFrame | None:
     """Apply the batches stamped ``stamps`` (microseconds) with one upsert; append one log row per batch.
@@ -178,6 +212,15 @@ def refine_all_pending(
             target = wh.silver(feed)
             current = target.read()
         with run.step("Error applying Transformations: "):
+            if strict:
+                per_batch = keep_greatest(
+                    pending.select(*feed.raw_columns, feed.batch_column),
+                    [F.col(feed.batch_column).alias("_batch"), *[to_int(k).alias(f"_key{i}") for i, k in enumerate(feed.keys)]],
+                    feed.raw_columns,
+                )
+                bad = cast_rejects(per_batch, list(feed.int_columns)).first()
+                if bad:
+                    raise ValueError(f"not whole numbers: {bad['bad_columns']} of {bad[feed.keys[0]]!r}")
             kept = Observation("pending_source_rows")
             source_path = wh.staging(f"{feed.name}-pending-source")
             source = collapse_batches(pending, feed)
@@ -186,16 +229,20 @@ def refine_all_pending(
             )
             counts_path = wh.staging(f"{feed.name}-pending-counts")
             batch_merge_counts(pending, current, feed).write.parquet(counts_path)
+            if quarantine:
+                wh.rejects(feed).replace_batches(cast_rejects(pending, list(feed.int_columns)))
         with run.step("Error in Merge: "):
             staged = spark.read.schema(feed.schema).parquet(source_path)
             plan = "broadcast" if broadcastable(kept.get["n"], kept.get["bytes"], broadcast_max_rows) else "shuffle"
-            target.overwrite(merge_actions(current, staged, list(feed.keys), plan).drop(ACTION))
+            # A row for each batch.
+            counts = spark.read.parquet(counts_path).collect()
+            end = clock()
+            runs = [(task_name, run.start_date, end, c["source_rows"], c["updated"] + c["inserted"]) for c in counts]
+            merged = merge_actions(current, staged, list(feed.keys), plan).drop(ACTION)
+            target.overwrite(merged, lambda: _applied(target, max(stamps), runs))
         run.log_success = False  # the per-batch rows below replace the single success row
-    end = clock()
-    rows = spark.read.parquet(counts_path).select(
-        F.lit(task_name).alias("task_name"), F.lit(SUCCESS).alias("status"), F.lit(ALL_OK).alias("error_msg"),
-        F.lit(run.start_date).cast("timestamp").alias("start_date"), F.lit(end).cast("timestamp").alias("end_date"),
-        F.col("source_rows").alias("source_count"), (F.col("updated") + F.col("inserted")).alias("target_count"),
+    rows = spark.createDataFrame(
+        [(name, SUCCESS, ALL_OK, start, end, read, wrote) for name, start, end, read, wrote in runs], LOG_SCHEMA
     )
     wh.log.append(rows)
     return rows

@@ -11,9 +11,11 @@ Raw (bronze) tables are append-only and partitioned by their batch stamp.
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,7 @@ COMMIT_SCHEMA = StructType(
         StructField("version", LongType(), False),
         StructField("location", StringType(), False),
         StructField("committed_at", TimestampType(), False),
+        StructField("note", StringType()),
     ]
 )
 
@@ -66,6 +69,11 @@ def _now() -> datetime:
 _UNKNOWN = object()
 
 
+def _is_absent(err: Exception) -> bool:
+    """Whether reading failed because nothing has been written there yet."""
+    return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
+
+
 class SnapshotTable:
     """A table whose content is replaced whole, one committed version at a time.
 
@@ -80,6 +88,7 @@ class SnapshotTable:
         self.schema = schema
         self._version = None if new else _UNKNOWN
         self._location: str | None = None
+        self._note: dict | None = None if new else _UNKNOWN
 
     @property
     def _commits(self) -> str:
@@ -97,7 +106,7 @@ class SnapshotTable:
         try:
             files = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits).inputFiles()
         except Exception as err:  # the commit log does not exist yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            if _is_absent(err):
                 return None, None
             raise
         found = [(int(m.group(1)), m.group(2)) for m in map(_COMMIT_PATH.search, files) if m]
@@ -107,11 +116,21 @@ class SnapshotTable:
         self.version()
         return f"{self.path}/{self._location}"
 
-    def _commit(self, v: int, location: str) -> None:
-        self.spark.createDataFrame([(_now(),)], "committed_at timestamp").coalesce(1).write.mode(
+    def note(self) -> dict | None:
+        """What the newest commit says about its content, if anything."""
+        if self._note is _UNKNOWN:
+            v = self.version()
+            path = f"{self._commits}/version={v}/location={self._location}"
+            row = self.spark.read.schema("note string").parquet(path).first() if v is not None else None
+            self._note = json.loads(row[0]) if row and row[0] else None
+        return self._note
+
+    def _commit(self, v: int, location: str, note: dict | None) -> None:
+        row = (_now(), json.dumps(note) if note is not None else None)
+        self.spark.createDataFrame([row], "committed_at timestamp, note string").coalesce(1).write.mode(
             "errorifexists"
         ).parquet(f"{self._commits}/version={v}/location={location}")
-        self._version, self._location = v, location
+        self._version, self._location, self._note = v, location, note
 
     def exists(self) -> bool:
         return self.version() is not None
@@ -125,13 +144,18 @@ class SnapshotTable:
     def _conform(self, df: DataFrame) -> DataFrame:
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
-    def overwrite(self, df: DataFrame) -> int:
-        """Write ``df`` as the new content; it becomes visible only once complete."""
+    def overwrite(self, df: DataFrame, note: Callable[[], dict] | None = None) -> int:
+        """Write ``df`` as the new content; it becomes visible only once complete.
+
+        ``note`` is called when the content is written, and what it returns is
+        committed with it, in one step. Without it the last note stays.
+        """
+        before = self.note()
         v = (self.version() or 0) + 1
         # Each attempt writes to a folder of its own; one that fails midway is never committed.
         location = f"v{v}-{uuid.uuid4().hex[:12]}"
         self._conform(df).write.mode("errorifexists").parquet(f"{self.path}/{location}")
-        self._commit(v, location)
+        self._commit(v, location, note() if note else before)
         return v
 
     def append(self, df: DataFrame) -> None:
@@ -153,7 +177,11 @@ class SnapshotTable:
 
 
 class AppendTable:
-    """An append-only raw table partitioned by its batch stamp column."""
+    """An append-only raw table partitioned by its batch stamp column.
+
+    Folder names hold the stamps in UTC whatever the session's time zone, so
+    every session reads the instants that were written.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, batch_column: str = "process_date", new: bool = False
@@ -169,7 +197,9 @@ class AppendTable:
             try:
                 self.spark.read.schema(self.schema).parquet(self.path).limit(0).collect()
                 self._exists = True
-            except Exception:
+            except Exception as err:
+                if not _is_absent(err):
+                    raise
                 self._exists = False
         return self._exists
 
@@ -178,11 +208,11 @@ class AppendTable:
             return self.spark.createDataFrame([], self.schema)
         # An explicit schema keeps the stamp a timestamp; inferring partition
         # values would turn microsecond stamps into text.
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).option("timeZone", "UTC").parquet(self.path)
 
     def append(self, df: DataFrame) -> None:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        df.select(cols).write.mode("append").partitionBy(self.batch_column).parquet(self.path)
+        df.select(cols).write.mode("append").option("timeZone", "UTC").partitionBy(self.batch_column).parquet(self.path)
         self._exists = True
 
     def replace_batches(self, df: DataFrame) -> None:
@@ -192,7 +222,9 @@ class AppendTable:
         tables derived per batch, such as cast rejects; raw history is only appended).
         """
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        df.select(cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        df.select(cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
+            "timeZone", "UTC"
+        ).partitionBy(
             self.batch_column
         ).parquet(self.path)
         self._exists = True

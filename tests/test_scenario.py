@@ -187,6 +187,7 @@ def test_ingest_after_a_stop_before_logging_appends_nothing_twice(spark):
     w.bronze(w.feeds["jobs"]).append(feed_rows(lines, w.feeds["jobs"]))
     assert ingest_landed(spark, w, lines, "jobs").count() == 0
     assert w.bronze(w.feeds["jobs"]).read().count() == len(JOBS)
+    assert [(r.task_name, r.source_count) for r in w.log.read().collect()] == [("ingest_jobs", len(JOBS))]
 
 
 def test_a_repeated_restart_finds_nothing_pending(spark):
@@ -206,3 +207,77 @@ def test_a_repeated_restart_finds_nothing_pending(spark):
     assert pending_stamps(spark, wh, "hired_employees", "refine_hired_employees") == []
     assert refine_pending(spark, wh, "hired_employees", "refine_hired_employees", one_pass=True) is None
     assert wh.log.read().count() == logged
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+def _bronze_of_three_batches(spark):
+    w = Warehouse(spark, fresh_location(spark, "restart"), new=True)
+    rows = [(str(i), f"job {i} of {b}", dt.datetime(2021, 1, 1 + b, tzinfo=dt.timezone.utc)) for b in range(3) for i in range(b, b + 3)]
+    rows += [(None, f"no id {b}", dt.datetime(2021, 1, 1 + b, tzinfo=dt.timezone.utc)) for b in range(3)]
+    rows += [("x", "bad id", dt.datetime(2021, 1, 2, tzinfo=dt.timezone.utc))]
+    w.bronze(w.feeds["jobs"]).append(spark.createDataFrame(rows, "id string, jobs string, process_date timestamp"))
+    return w
+
+
+def _outcome(spark, w):
+    feed = w.feeds["jobs"]
+    again = Warehouse(spark, w.root)  # as a new process sees it
+    silver = sorted(map(str, again.silver(feed).read().collect()))
+    log = sorted((r.source_count, r.target_count) for r in again.log.read().where("status = 'Success'").collect())
+    return silver, log, again.rejects(feed).read().count()
+
+
+def test_a_stopped_refine_neither_loses_nor_repeats_a_batch(spark, monkeypatch):
+    from stratum.plans.refine import refine_pending
+    from stratum.sources.tables import SnapshotTable
+
+    undisturbed = _bronze_of_three_batches(spark)
+    refine_pending(spark, undisturbed, "jobs", "refine_jobs")
+    want = _outcome(spark, undisturbed)
+    assert len(want[1]) == 3 and want[2] == 1
+    append, overwrite = SnapshotTable.append, SnapshotTable.overwrite
+
+    def stopping(method, table, at):
+        calls = []
+
+        def call(self, *args, **kwargs):
+            if table in self.path:
+                calls.append(1)
+                if len(calls) == at:
+                    raise Stop
+            return method(self, *args, **kwargs)
+
+        return call
+
+    # Stopped between the silver commit and the log row, and before a silver commit.
+    for name, method, table in (("append", append, "log"), ("overwrite", overwrite, "silver")):
+        for one_pass in (False, True):
+            w = _bronze_of_three_batches(spark)
+            monkeypatch.setattr(SnapshotTable, name, stopping(method, table, 1 if one_pass else 2))
+            try:
+                refine_pending(spark, w, "jobs", "refine_jobs", one_pass=one_pass)
+            except Exception:
+                pass
+            monkeypatch.setattr(SnapshotTable, name, method)
+            w = Warehouse(spark, w.root)
+            refine_pending(spark, w, "jobs", "refine_jobs", one_pass=one_pass)
+            assert _outcome(spark, w) == want, (name, one_pass)
+
+
+def test_bronze_stamps_do_not_depend_on_the_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    w = Warehouse(spark, fresh_location(spark, "zones"), new=True)
+    feed = w.feeds["jobs"]
+    hours = [1635638400, 1635642000]  # 00:00 and 01:00 UTC, both 02:00 in Berlin
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        for i, second in enumerate(hours):
+            w.bronze(feed).append(spark.sql(f"SELECT '{i}' id, 'a' jobs, timestamp_seconds({second}) process_date"))
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        rows = w.bronze(feed).read().selectExpr("unix_seconds(process_date) s").collect()
+        assert sorted(r.s for r in rows) == hours
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
