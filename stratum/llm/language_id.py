@@ -154,7 +154,7 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", per_langu
         .to_pylist()
     )
     rows = [
-        (languages.index(r["language"]), np.frombuffer(r["buckets"], "<i4"), np.frombuffer(r["vals"], "<f4").astype(float))
+        (languages.index(r["language"]), np.frombuffer(r["buckets"], "<i4"), np.frombuffer(r["vals"], "<f4"))
         for r in sample
     ]
     rows = [rows[i] for i in np.random.default_rng(0).permutation(len(rows))]
