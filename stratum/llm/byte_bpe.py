@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stratum.llm.words import pieces
 
 #: Words whose ids a Python worker remembers; beyond that it starts anew.
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 #: Unicode white space, as in the split pattern.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Texts are cut where no token can reach over: before white space, and between a letter and punctuation.
@@ -39,15 +39,24 @@ class ByteBPE:
     """Encodes as tiktoken does with the same ranks and the split pattern of GPT-2, without special tokens.
 
     ``ranks`` is the content of a rank file: a line for each token, its bytes
-    in base64 and its rank.
+    in base64 and its rank. With ``encodes=False`` it can only decode, which
+    takes a small part of the memory.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, encodes: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         lines = (line.split() for line in ranks.splitlines() if line.strip())
         tokens = {base64.b64decode(token): int(rank) for token, rank in lines}
         to_text = dict(enumerate(byte_characters()))
         written = {token: token.decode("latin-1").translate(to_text) for token in tokens}
+        to_byte = {ord(c): b for b, c in enumerate(byte_characters())}
+        self._bytes = [b""] * (max(tokens.values(), default=-1) + 1)
+        for token, i in ((written[t], i) for t, i in tokens.items()):
+            self._bytes[i] = token.translate(to_byte).encode("latin-1")
+        self._sizes = np.array([*map(len, self._bytes), 0])
+        self._ids: dict[str, bytes] = {}
+        if not encodes:
+            return
         # A pair merges wherever its bytes make a token, whichever pair made that token in training.
         merges = [
             (written[token[:i]], written[token[i:]])
@@ -58,12 +67,6 @@ class ByteBPE:
         model = tokenizers.models.BPE(vocab={written[t]: i for t, i in tokens.items()}, merges=merges)
         self._library = tokenizers.Tokenizer(model)
         self._library.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-        to_byte = {ord(c): b for b, c in enumerate(byte_characters())}
-        self._bytes = [b""] * (max(tokens.values(), default=-1) + 1)
-        for token, i in self._library.get_vocab().items():
-            self._bytes[i] = token.translate(to_byte).encode("latin-1")
-        self._sizes = np.array([*map(len, self._bytes), 0])
-        self._ids: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, packed as little-endian unsigned 32-bit integers."""
@@ -128,7 +131,7 @@ def decode(ids: Column, ranks: str) -> Column:
 
     @F.arrow_udf("binary")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = ByteBPE(content)
+        coder = ByteBPE(content, encodes=False)
         for packed in batches:
             yield pa.array((coder.decode(i.as_py() or b"") for i in packed), pa.binary())
 
