@@ -22,6 +22,8 @@ from stratum.llm.words import pieces
 
 #: Words whose ids a Python worker remembers; beyond that it starts anew.
 _REMEMBERED = 200_000
+#: Words the library encodes at a time; what it returns for a word takes about a kilobyte.
+_AT_ONCE = 4096
 #: Unicode white space, as in the split pattern.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Texts are cut where no token can reach over: before white space, and between a letter and punctuation.
@@ -74,8 +76,10 @@ class ByteBPE:
         if len(self._ids) > _REMEMBERED:
             self._ids.clear()
         new = list(set().union(*split) - self._ids.keys())
-        for word, found in zip(new, self._library.encode_batch(new, add_special_tokens=False)):
-            self._ids[word] = np.array(found.ids, "<u4").tobytes()
+        for i in range(0, len(new), _AT_ONCE):
+            some = new[i : i + _AT_ONCE]
+            for word, found in zip(some, self._library.encode_batch(some, add_special_tokens=False)):
+                self._ids[word] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(self._ids.__getitem__, words)) for words in split]
 
     def decode(self, ids: bytes) -> bytes:
