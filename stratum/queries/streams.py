@@ -11,7 +11,7 @@ from stratum.queries.jobs import load_bronze, load_silver_hires, warehouse
 from stratum.queries.refine import _RAW_ORDER
 from stratum.queries.reports import HIRES_BY_QUARTER_SQL
 from stratum.sources.tables import read_table
-from stratum.sources.warehouse import QUARTER_REPORT_SCHEMA
+from stratum.sources.warehouse import QUARTER_REPORT_SCHEMA, WEEKLY_HIRES_SCHEMA
 from stratum.streaming.ingest import StreamingIngest
 from stratum.streaming.refine import StreamingRefine
 from stratum.streaming.report import CELLS_SCHEMA, QuarterReportMaintainer
@@ -23,7 +23,9 @@ def stream_refine_hires(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
     load_bronze(spark, folder, wh, HIRED_EMPLOYEES)
     load_silver_hires(spark, folder, wh)
-    StreamingRefine(spark, wh, HIRED_EMPLOYEES, "refine_hires").run(wh.bronze(HIRED_EMPLOYEES).path)
+    refine = StreamingRefine(spark, wh, HIRED_EMPLOYEES, "refine_hires")
+    refine.run(wh.bronze(HIRED_EMPLOYEES).path)
+    refine.flush()
     return wh.silver(HIRED_EMPLOYEES).read()
 
 
@@ -36,10 +38,10 @@ def stream_hires_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     keeper = QuarterReportMaintainer(
         spark, wh.gold("quarter_cells", CELLS_SCHEMA), report, jobs_by_id(spark, folder), departments_by_id(spark, folder)
     )
-    keeper.start_from(wh.silver(HIRED_EMPLOYEES).read())
-    StreamingRefine(spark, wh, HIRED_EMPLOYEES, "refine_hires", on_apply=keeper.on_apply).run(
-        wh.bronze(HIRED_EMPLOYEES).path
-    )
+    keeper.start_from(wh.silver(HIRED_EMPLOYEES))
+    refine = StreamingRefine(spark, wh, HIRED_EMPLOYEES, "refine_hires", on_apply=keeper.on_apply)
+    refine.run(wh.bronze(HIRED_EMPLOYEES).path)
+    refine.flush()
     return report.read()
 
 
@@ -53,20 +55,20 @@ def stream_ingest_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.appended()
 
 
-def stream_windowed_hire_counts(spark: SparkSession, folder: str, lateness: str = "90 days") -> DataFrame:
-    """Hires per department and hire week from a raw hire stream; rows later than ``lateness`` drop out."""
+def stream_windowed_hire_counts(spark: SparkSession, folder: str, lateness_days: int = 90) -> DataFrame:
+    """Hires per department and hire week from a raw hire stream, without those that arrived too late."""
     wh = warehouse(spark, folder)
     load_bronze(spark, folder, wh, HIRED_EMPLOYEES)
     bronze = wh.bronze(HIRED_EMPLOYEES)
-    stream = spark.readStream.schema(bronze.schema).option("maxFilesPerTrigger", 8).parquet(bronze.path)
-    sink = f"{wh.root}/gold/weekly_hires"
+    stream = spark.readStream.schema(bronze.schema).option("timeZone", "UTC").parquet(bronze.path)
+    counts = wh.gold("weekly_hires", WEEKLY_HIRES_SCHEMA)
     query = (
-        weekly_hire_counts(stream, lateness).writeStream.outputMode("append").format("parquet")
-        .option("path", sink).option("checkpointLocation", f"{wh.root}/streams/weekly/checkpoint")
-        .trigger(availableNow=True).start()
+        weekly_hire_counts(stream, lateness_days).writeStream.outputMode("complete")
+        .foreachBatch(lambda totals, _: counts.overwrite(totals))
+        .option("checkpointLocation", f"{wh.root}/streams/weekly/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return spark.read.schema("department_id int, week_start timestamp, week_end timestamp, hires bigint").parquet(sink)
+    return counts.read()
 
 
 _ID = int_sql("id")

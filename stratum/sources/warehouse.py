@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import (
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -54,6 +55,10 @@ ABOVE_MEAN_SCHEMA = StructType(
     ]
 )
 
+WEEKLY_HIRES_SCHEMA = StructType(
+    [StructField("department_id", IntegerType()), StructField("week_start", DateType()), StructField("hires", LongType())]
+)
+
 QUARTER_REPORT = "employees_hired_by_quarter"
 ABOVE_MEAN_REPORT = "departments_hired_above_mean"
 

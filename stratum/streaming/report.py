@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from stratum.operators.merge import ACTION, INSERT, UPDATE
+from stratum.operators.merge import ACTION, UPDATE
 from stratum.operators.reports import add_cells, quarter_cells, report_from_cells
 from stratum.sources.tables import SnapshotTable
 
@@ -34,24 +34,30 @@ class QuarterReportMaintainer:
         self.departments = departments
         self.year = year
 
-    def start_from(self, hires: DataFrame) -> None:
+    def start_from(self, hires: SnapshotTable) -> None:
         """Initial cells and report from the silver table before the stream starts."""
-        self.cells.overwrite(quarter_cells(hires))
-        self.publish()
+        upto = (hires.note() or {}).get("applied_upto")
+        self.cells.overwrite(quarter_cells(hires.read()), lambda: {"applied_upto": upto})
+        self.publish(upto)
 
-    def publish(self) -> None:
-        self.report.overwrite(report_from_cells(self.cells.read(), self.jobs, self.departments, self.year))
+    def publish(self, upto: int | None = None) -> None:
+        report = report_from_cells(self.cells.read(), self.jobs, self.departments, self.year)
+        self.report.overwrite(report, lambda: {"applied_upto": upto})
 
-    def on_apply(self, merged: DataFrame) -> None:
+    def on_apply(self, changes: DataFrame, upto: int) -> None:
         """Fold one applied upsert into the cells: minus the replaced values, plus written rows.
 
-        ``merged`` holds the merge actions with the previous values of updated
-        rows (``_prev_<column>``), so silver is not read again.
+        ``changes`` holds the written rows with the previous values of updated
+        ones (``_prev_<column>``), so silver is not read again. Cells and report
+        record the newest batch they hold, ``upto``; a change that they hold
+        already is not taken up again.
         """
-        cols = [c for c in merged.columns if c != ACTION and not c.startswith("_prev_")]
-        written = merged.where(F.col(ACTION).isin(UPDATE, INSERT)).select(*cols)
-        replaced = merged.where(F.col(ACTION) == UPDATE).select(*[F.col(f"_prev_{c}").alias(c) for c in cols])
-        self.cells.overwrite(
-            add_cells(self.cells.read(), quarter_cells(written), quarter_cells(replaced, weight=-1))
-        )
-        self.publish()
+        if (self.cells.note() or {}).get("applied_upto") != upto:
+            cols = [c for c in changes.columns if c != ACTION and not c.startswith("_prev_")]
+            replaced = changes.where(F.col(ACTION) == UPDATE).select(*[F.col(f"_prev_{c}").alias(c) for c in cols])
+            cells = add_cells(
+                self.cells.read(), quarter_cells(changes.select(*cols)), quarter_cells(replaced, weight=-1)
+            )
+            self.cells.overwrite(cells, lambda: {"applied_upto": upto})
+        if (self.report.note() or {}).get("applied_upto") != upto:
+            self.publish(upto)

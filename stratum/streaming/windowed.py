@@ -1,11 +1,10 @@
 """Streaming count of hires per department and hire week, with a lateness limit.
 
-Event time is the hire date read from the hire-time text. The watermark
-trails the greatest hire date seen by ``lateness``; a window is emitted once
-the watermark passes its end, and rows whose window has already been emitted
-arrive too late and are dropped. Undated rows have no event time and are
-left out. State is bounded: each (department, week) group is evicted when
-its week closes.
+A row is too late when its hire date lies more than ``lateness_days`` before
+the batch that brought it. Each row is judged by its own batch, so the counts
+depend neither on how the stream is cut into micro-batches nor on a single
+wrong date far in the future. Undated rows belong to no week and are left out.
+The state holds a count for each department and week, whatever the rows.
 """
 
 from __future__ import annotations
@@ -15,20 +14,16 @@ from pyspark.sql import functions as F
 
 from stratum.functions.parsing import to_date, to_int
 
+_DAY_MICROS = 86_400_000_000
 
-def weekly_hire_counts(stream: DataFrame, lateness: str = "90 days", week_starts: str = "4 days") -> DataFrame:
-    """Append-mode aggregate of a raw hire stream: (department_id, week_start, week_end, hires).
 
-    Weeks start on Monday (``week_starts`` shifts the epoch-aligned windows,
-    1970-01-01 being a Thursday).
-    """
-    dated = stream.select(
+def weekly_hire_counts(raw: DataFrame, lateness_days: int = 90, batch_column: str = "process_date") -> DataFrame:
+    """Counts of a raw hire stream or table: (department_id, week_start, hires). Weeks start on Monday."""
+    dated = raw.select(
         to_int("department_id").alias("department_id"),
-        to_date("datetime").cast("timestamp").alias("hire_time"),
-    ).where(F.col("hire_time").isNotNull())
-    return (
-        dated.withWatermark("hire_time", lateness)
-        .groupBy(F.window("hire_time", "7 days", "7 days", week_starts).alias("w"), "department_id")
-        .agg(F.count(F.lit(1)).alias("hires"))
-        .select("department_id", F.col("w.start").alias("week_start"), F.col("w.end").alias("week_end"), "hires")
+        to_date("datetime").alias("hired"),
+        F.floor(F.unix_micros(batch_column) / _DAY_MICROS).alias("arrived"),
     )
+    on_time = dated.where(F.col("arrived") - F.unix_date("hired") <= lateness_days)
+    week_start = F.date_sub(F.next_day("hired", "Mon"), 7).alias("week_start")
+    return on_time.groupBy("department_id", week_start).agg(F.count(F.lit(1)).alias("hires"))

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from stratum.feeds import HIRED_EMPLOYEES
 from stratum.operators.merge import upsert
 from stratum.operators.refine import collapse_batches
@@ -40,8 +42,10 @@ def test_batch_split_over_micro_batches_is_deduplicated_as_one(spark):
     jobs = spark.createDataFrame([(1, "Analyst"), (2, "Engineer")], "id int, jobs string")
     depts = spark.createDataFrame([(1, "Sales"), (2, "Legal")], "id int, department string")
     keeper = QuarterReportMaintainer(spark, cells, report, jobs, depts)
-    keeper.start_from(initial)
-    StreamingRefine(spark, wh, HIRED_EMPLOYEES, "t", on_apply=keeper.on_apply).run(source, max_files_per_trigger=1)
+    keeper.start_from(wh.silver(HIRED_EMPLOYEES))
+    refine = StreamingRefine(spark, wh, HIRED_EMPLOYEES, "t", on_apply=keeper.on_apply)
+    refine.run(source, max_files_per_trigger=1)
+    refine.flush()
 
     everything = _raw(spark, part_a + part_b + batch_2)
     expected = upsert(initial, collapse_batches(everything, HIRED_EMPLOYEES), ["id"], "shuffle")
@@ -54,30 +58,97 @@ def test_batch_split_over_micro_batches_is_deduplicated_as_one(spark):
     assert rows(report.read()) == rows(counts_by_quarter(got, jobs, depts, 2021))
 
 
-def test_weekly_counts_drop_rows_later_than_the_limit(spark):
-    wh = Warehouse(spark, fresh_location(spark, "weekly"), new=True)
+def test_batch_continued_in_the_next_run_is_refined_whole(spark):
+    wh = Warehouse(spark, fresh_location(spark, "continued"), new=True)
     source = f"{wh.root}/landing"
-    files = [
-        [("1", "a", "2021-03-01", "1", "1", T1), ("2", "b", "2021-03-02", "1", "1", T1)],
-        [("3", "c", "2021-04-20", "1", "1", T1)],
-        [("6", "f", "2021-04-21", "1", "1", T1)],
-        # 48 days behind the newest hire: too late. Spark judges lateness against the
-        # watermark of the previous micro-batch, hence the on-time file before it.
-        [("4", "d", "2021-03-03", "1", "1", T1)],
-        [("5", "e", "2021-06-30", "1", "1", T1)],
+    first = [("7", "a", None, "1", "1", T1), (None, "n1", None, "1", "1", T1)]
+    second = [("7", "b", None, "1", "1", T1), ("8", "c", None, "1", "1", T1)]
+    for part in (first, second):
+        _raw(spark, part).coalesce(1).write.mode("append").parquet(source)
+        StreamingRefine(spark, wh, HIRED_EMPLOYEES, "t").run(source)
+        assert not wh.silver(HIRED_EMPLOYEES).exists()  # the newest batch is held
+    refine = StreamingRefine(spark, wh, HIRED_EMPLOYEES, "t")
+    refine.flush()
+    refine.flush()
+    assert {(r.id, r.name) for r in wh.silver(HIRED_EMPLOYEES).read().collect()} == {(7, "b"), (8, "c"), (None, "n1")}
+    with pytest.raises(ValueError, match="after batch"):
+        refine.process(_raw(spark, [("9", "late", None, "1", "1", T1)]), 2)
+
+
+@pytest.mark.parametrize("stop", ["before silver", "after silver", "after cells"])
+def test_stopped_upsert_is_applied_and_reported_once(spark, monkeypatch, stop):
+    root = fresh_location(spark, "stopped")
+    jobs = spark.createDataFrame([(1, "Analyst")], "id int, jobs string")
+    depts = spark.createDataFrame([(1, "Sales")], "id int, department string")
+
+    def start(new=False):
+        wh = Warehouse(spark, root, new=new)
+        cells, report = wh.gold("cells", CELLS_SCHEMA), wh.gold("live", QUARTER_REPORT_SCHEMA)
+        keeper = QuarterReportMaintainer(spark, cells, report, jobs, depts)
+        return wh, keeper, StreamingRefine(spark, wh, HIRED_EMPLOYEES, "t", on_apply=keeper.on_apply)
+
+    wh, keeper, refine = start(new=True)
+    keeper.start_from(wh.silver(HIRED_EMPLOYEES))
+    batch = _raw(spark, [("7", "a", "2021-01-02", "1", "1", T1), (None, "n", "2021-02-02", "1", "1", T1)])
+    refine.process(batch, 0)
+
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        table, step = {
+            "before silver": (wh.silver(HIRED_EMPLOYEES), "overwrite"),
+            "after silver": (keeper.cells, "overwrite"),
+            "after cells": (keeper.report, "overwrite"),
+        }[stop]
+        patch.setattr(table, step, fail)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refine.flush()
+
+    wh, keeper, refine = start()
+    refine.process(batch, 0)  # the stream repeats its last micro-batch
+    refine.flush()
+    assert rows(wh.silver(HIRED_EMPLOYEES).read().select("id", "name")) == [(7, "a"), (None, "n")]
+    assert rows(keeper.report.read()) == [("Sales", "Analyst", 2, 0, 0, 0)]
+
+
+def test_weekly_counts_judge_each_row_by_its_batch(spark):
+    hires = [
+        ("1", "a", "2021-03-01", "1", "1", T1),
+        ("2", "b", "2021-03-07", "1", "1", T1),
+        ("3", "c", "2021-03-08", "1", "1", T1),
+        ("4", "d", "2021-03-01", "1", "1", T2),  # 92 days before its batch
+        ("5", "e", "9999-12-31", "1", "1", T1),  # a wrong date stays in its own week
+        ("6", "f", None, "1", "1", T1),
     ]
-    for f in files:
-        _raw(spark, f).coalesce(1).write.mode("append").parquet(source)
-    stream = spark.readStream.schema(bronze_schema(HIRED_EMPLOYEES)).option("maxFilesPerTrigger", 1).parquet(source)
-    sink = f"{wh.root}/weekly"
-    q = (weekly_hire_counts(stream, lateness="7 days").writeStream.format("parquet").outputMode("append")
-         .option("path", sink).option("checkpointLocation", f"{wh.root}/ck").trigger(availableNow=True).start())
-    q.awaitTermination()
-    out = {(r.week_start.date(), r.hires) for r in spark.read.parquet(sink).collect()}
-    # Week of Monday 2021-03-01 holds the two on-time rows; the late row is not counted.
-    assert (dt.date(2021, 3, 1), 2) in out
-    assert (dt.date(2021, 4, 19), 2) in out
-    assert sum(h for _, h in out) == 4  # the week of the newest hire is still open
+    expected = {(dt.date(2021, 3, 1), 2), (dt.date(2021, 3, 8), 1), (dt.date(9999, 12, 27), 1)}
+    for order in (hires, hires[::-1]):
+        source = fresh_location(spark, "weekly")
+        for row in order:
+            _raw(spark, [row]).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(bronze_schema(HIRED_EMPLOYEES)).option("maxFilesPerTrigger", 2).parquet(source)
+        left = []
+        query = (
+            weekly_hire_counts(stream).writeStream.outputMode("complete")
+            .foreachBatch(lambda totals, _: left.append({(r.week_start, r.hires) for r in totals.collect()}))
+            .option("checkpointLocation", fresh_location(spark, "weekly-checkpoint")).trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+        assert left[-1] == expected
+
+
+def test_streaming_ingest_takes_up_deliveries_of_any_age_once(spark):
+    from stratum.streaming.ingest import StreamingIngest
+
+    wh = Warehouse(spark, fresh_location(spark, "ingest-old"), new=True)
+    schema = "feed string, file_name string, line_no int, text string, landed_at timestamp"
+    new = [("jobs", "new.csv", 1, "1,Analyst", T2)]
+    old = [("jobs", "old.csv", 1, "2,Clerk", T1), ("jobs", "new.csv", 1, "1,Analyst", T2)]
+    ingest = StreamingIngest(spark, wh)
+    for i, lines in enumerate((new, old, old)):
+        ingest.process(spark.createDataFrame(lines, schema), i)
+    assert sorted(r.f1 for r in ingest.appended().collect()) == ["1", "2"]
+    assert wh.log.read().count() == 3
 
 
 def test_streaming_ingest_appends_each_line_once_across_restarts(spark):
@@ -129,3 +200,4 @@ def test_streaming_ingest_replay_after_a_crash_appends_nothing_twice(spark):
     more = spark.createDataFrame([("jobs", "j.csv", 3, "3,Porter", T1)], schema)
     ingest.process(more, 1)
     assert ingest.appended().where("feed = 'jobs'").count() == 3
+    assert wh.log.read().count() == 2
