@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.feeds import Feed
@@ -80,6 +80,22 @@ def batch_survivors(raw: DataFrame, feed: Feed, keys: Sequence[str] | None = Non
     return s.select(*_typed_exprs(feed), stamp)
 
 
+def version_history(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Every version of each complete key that refining the batches in stamp order leaves in the typed table.
+
+    ``valid_from`` is the batch that brought the version, ``valid_to`` the one
+    that replaced it (NULL: still current). Batches that repeat the values or
+    lack the key end nothing. The windows hold at most one row per batch.
+    """
+    stamp = feed.batch_column
+    by_key = Window.partitionBy(*feed.keys)
+    values = F.struct(*[c for c in feed.schema.names if c not in feed.keys])
+    before = F.lag(values).over(by_key.orderBy(stamp))
+    versions = batch_survivors(raw, feed).withColumn("_same", values.eqNullSafe(before)).where(~F.col("_same"))
+    valid_to = F.lead(stamp).over(by_key.orderBy(stamp))
+    return versions.select(*feed.schema.names, F.col(stamp).alias("valid_from"), valid_to.alias("valid_to"))
+
+
 def _typed_exprs(feed: Feed):
     return [cast_column(f.name, f.dataType) for f in feed.schema.fields]
 
@@ -95,8 +111,6 @@ def batch_merge_counts(raw: DataFrame, target: DataFrame, feed: Feed, keys: Sequ
     Only key columns of the target are read; the window over each key's
     batches holds at most one row per batch.
     """
-    from pyspark.sql import Window
-
     keys = list(keys or feed.keys)
     stamp = feed.batch_column
     complete = reduce(lambda a, b: a & b, [to_int(k).isNotNull() for k in keys])

@@ -20,7 +20,7 @@ from stratum.operators.merge import (
     row_bytes,
     upsert,
 )
-from stratum.operators.refine import batch_survivors, collapse_batches, dedupe_batch
+from stratum.operators.refine import batch_survivors, collapse_batches, dedupe_batch, version_history
 from stratum.queries.hr import current_hires, raw, raw_hires
 
 RAW = HIRED_EMPLOYEES.raw_columns
@@ -231,6 +231,11 @@ FROM b LEFT JOIN d USING (process_date)
 """
 
 
+def hire_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each hire, which upserts overwrite, and the time span in which it was current."""
+    return version_history(raw_hires(spark, folder), HIRED_EMPLOYEES)
+
+
 def key_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw id text: rows, batches, distinct versions, first and last batch seen."""
     r = raw_hires(spark, folder).where(F.col("id").isNotNull())

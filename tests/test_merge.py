@@ -1,10 +1,13 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from stratum.feeds import HIRED_EMPLOYEES
 from stratum.operators.dedupe import keep_greatest
 from stratum.operators.merge import merge_actions, merge_counts, upsert
-from stratum.operators.refine import collapse_batches, dedupe_batch
+from stratum.operators.refine import collapse_batches, dedupe_batch, version_history
+from stratum.sources.warehouse import bronze_schema
 
 SCHEMA = "id bigint, v string"
 
@@ -122,3 +125,16 @@ def test_upsert_matches_merge_by_hand_on_generated_tables(spark):
             assert [tuple(r) for r in rows(upsert(t, s, ["id"], strategy))] == want
 
     check()
+
+
+def test_version_history_keeps_changes_and_returns(spark):
+    t = [dt.datetime(2021, m, 1) for m in range(1, 6)]
+    sent = [
+        ("7", "a", t[0]), ("07", "a", t[1]), ("7", "b", t[2]), ("7", "a", t[4]),
+        ("8", None, t[0]), ("8", None, t[3]), ("x", "no id", t[0]),
+    ]
+    raw = spark.createDataFrame([(i, name, None, "1", None, at) for i, name, at in sent], bronze_schema(HIRED_EMPLOYEES))
+    found = version_history(raw, HIRED_EMPLOYEES).select("id", "name", "valid_from", "valid_to").collect()
+    assert sorted(map(tuple, found), key=lambda r: (r[0], r[2])) == [
+        (7, "a", t[0], t[2]), (7, "b", t[2], t[4]), (7, "a", t[4], None), (8, None, t[0], None)
+    ]
