@@ -112,14 +112,11 @@ def encode(text: Column, ranks: str, offsets: bool = False) -> Column:
     @F.arrow_udf("struct<n_tokens long, ids binary" + ", starts array<int>" * offsets + ">")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = ByteBPE(content)
-        for texts in batches:
-            ids, starts = [], []
-            for _, piece in pieces(texts):
-                piece = [t or "" for t in piece.to_pylist()]
-                ids += (found := coder.encode(piece))
-                if offsets:
-                    starts += map(coder.offsets, found, piece)
-            columns = [[len(i) // 4 for i in ids], ids] + [starts] * offsets
+        # Each piece is handed on by itself, so a worker never holds the ids of a whole batch.
+        for _, piece in (p for texts in batches for p in pieces(texts)):
+            piece = [t or "" for t in piece.to_pylist()]
+            ids = coder.encode(piece)
+            columns = [[len(i) // 4 for i in ids], ids] + [[*map(coder.offsets, ids, piece)]] * offsets
             yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
 
     return scan(text)
@@ -136,7 +133,7 @@ def decode(ids: Column, ranks: str) -> Column:
     @F.arrow_udf("binary")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = ByteBPE(content, encodes=False)
-        for packed in batches:
+        for _, packed in (p for ids in batches for p in pieces(ids)):
             yield pa.array((coder.decode(i.as_py() or b"") for i in packed), pa.binary())
 
     return scan(ids)
