@@ -70,13 +70,20 @@ def collapse_batches(
     return conform(newest.select(*cols).unionByName(per_batch.select(*cols)), feed.schema)
 
 
-def batch_survivors(raw: DataFrame, feed: Feed, keys: Sequence[str] | None = None) -> DataFrame:
-    """Typed survivor of every (complete cast key, batch) pair, with its batch stamp."""
+def batch_survivors(
+    raw: DataFrame, feed: Feed, keys: Sequence[str] | None = None, null_keys: bool = False
+) -> DataFrame:
+    """Typed survivor of every (complete cast key, batch) pair, with its batch stamp.
+
+    ``null_keys=True`` adds the survivors of rows with a NULL key part, which
+    every batch inserts anew.
+    """
     keys = list(keys or feed.keys)
     stamp = feed.batch_column
     keyed = raw.select(*feed.raw_columns, stamp)
     complete = reduce(lambda a, b: a & b, [to_int(k).isNotNull() for k in keys])
-    s = keep_greatest(keyed.where(complete), _key_exprs(keys) + [F.col(stamp)], feed.raw_columns)
+    kept = keyed if null_keys else keyed.where(complete)
+    s = keep_greatest(kept, _key_exprs(keys) + [F.col(stamp)], feed.raw_columns)
     return s.select(*_typed_exprs(feed), stamp)
 
 

@@ -10,7 +10,7 @@ under the session's broadcast threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.parsing import to_date
@@ -163,3 +163,34 @@ def above_mean_from_cells(
         .where(F.col("hired") > threshold)
         .orderBy(F.desc("hired"), "id")
     )
+
+
+def quarter_restatements(survivors: DataFrame, year: int = 2021, stamp: str = "process_date") -> DataFrame:
+    """Every hires figure per department id and quarter of ``year`` that a batch changes, before and after.
+
+    ``survivors`` are the typed rows that each batch brings, one per id, and
+    those with a NULL id, which replace nothing. A row that moves to another
+    department or quarter adds one there and takes one away where it was, so
+    only these changes are summed; the typed table is never rebuilt. The
+    windows hold at most one row per batch.
+    """
+    counted = F.col("job_id").isNotNull() & (F.col("_year") == year)
+    rows = _dated(survivors, "datetime").select(
+        "id", stamp, F.when(counted, F.struct("department_id", F.col("_quarter").alias("quarter"))).alias("now")
+    )
+    replaced = F.lag("now").over(Window.partitionBy("id").orderBy(stamp))
+    moved = (
+        rows.where("id IS NOT NULL").withColumn("was", replaced)
+        .unionByName(rows.where("id IS NULL AND now IS NOT NULL"), allowMissingColumns=True)
+        .where(~F.col("now").eqNullSafe(F.col("was")))
+    )
+    steps = F.array(F.struct(F.col("now").alias("cell"), F.lit(1).alias("n")), F.struct(F.col("was").alias("cell"), F.lit(-1).alias("n")))
+    changes = (
+        moved.select(stamp, F.inline(steps)).where("cell IS NOT NULL")
+        .groupBy(stamp, "cell.department_id", "cell.quarter").agg(F.sum("n").alias("change"))
+        .where("change != 0")
+    )
+    after = F.sum("change").over(Window.partitionBy("department_id", "quarter").orderBy(stamp))
+    return changes.withColumn("hired_after", after).select(
+        stamp, "department_id", "quarter", (F.col("hired_after") - F.col("change")).alias("hired_before"), "hired_after"
+    )

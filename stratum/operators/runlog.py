@@ -62,3 +62,43 @@ def last_success(log: DataFrame, task_name: str):
         .agg(F.max("start_date"))
         .scalar()
     )
+
+
+def reconcile_loads(batches: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rows that successful runs logged against the rows that their batches hold.
+
+    ``batches``: feed, batch_time, stored_rows; ``runs``: feed, start_date,
+    end_date, target_count. A run belongs to every batch of its feed whose
+    second lies within the run. One row per batch, with the verdict
+    ``unlogged``, ``match`` or ``differs``, and one per feed and start of runs
+    that logged rows but belong to no batch (``lost``). A NULL count is 0; a
+    run without an end belongs to none.
+
+    Runs and batches meet on the days that a run spans, so the join stays an
+    equi-join however long the log grows. Equal log rows travel as one.
+    """
+    day = lambda c: F.floor(F.unix_seconds(c) / 86400)
+    run = ["feed", "start_date", "end_date", "target_count"]
+    runs = runs.withColumn("target_count", F.coalesce("target_count", F.lit(0)).cast("long"))
+    runs = runs.groupBy(*run).agg(F.count(F.lit(1)).alias("runs"))
+    days = F.explode(F.sequence(day("start_date"), day("end_date")))
+    spans = runs.where("start_date <= end_date").withColumn("_day", days)
+    second = F.date_trunc("second", "batch_time")
+    met = spans.join(batches.withColumn("_day", day("batch_time")), ["feed", "_day"]).where(
+        second.between(F.col("start_date"), F.col("end_date"))
+    )
+    totals = [F.sum("runs").alias("runs"), F.sum(F.col("runs") * F.col("target_count")).alias("logged_rows")]
+    known = batches.join(met.groupBy("feed", "batch_time").agg(*totals), ["feed", "batch_time"], "left")
+    verdict = (
+        F.when(F.col("runs").isNull(), "unlogged")
+        .when(F.col("logged_rows") == F.col("stored_rows"), "match")
+        .otherwise("differs")
+    )
+    of_batches = known.withColumn("verdict", verdict).fillna(0, ["runs", "logged_rows"])
+    alone = [r.eqNullSafe(m) for r, m in ((F.col(f"r.{c}"), F.col(f"m.{c}")) for c in run)]
+    lost = runs.where("target_count != 0").alias("r").join(met.select(*run).distinct().alias("m"), alone, "left_anti")
+    of_lost = lost.groupBy("feed", F.col("start_date").alias("batch_time")).agg(*totals).select(
+        "*", F.lit(0).cast("long").alias("stored_rows"), F.lit("lost").alias("verdict")
+    )
+    columns = ["feed", "batch_time", "runs", "logged_rows", "stored_rows", "verdict"]
+    return of_batches.select(*columns).unionByName(of_lost.select(*columns))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.feeds import HIRED_EMPLOYEES
 from stratum.functions.parsing import to_date
-from stratum.functions.sql import date_sql, refined_dimension_sql
+from stratum.functions.sql import date_sql, hire_survivors_sql, int_sql, refined_dimension_sql
 from stratum.operators import reports as ops
+from stratum.operators.refine import batch_survivors
 from stratum.queries.hr import (
     current_hires,
     departments_by_id,
@@ -253,3 +255,34 @@ SELECT datetime, hd AS hire_date, CAST(year(hd) AS INTEGER) AS hire_year,
        CAST(quarter(hd) AS INTEGER) AS hire_quarter
 FROM (SELECT DISTINCT h.datetime, {_HIRE_DATE} AS hd FROM raw_hires h WHERE h.datetime IS NOT NULL)
 """
+
+
+def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each raw hire batch restates the 2021 hires per department id and quarter."""
+    survivors = batch_survivors(raw_hires(spark, folder), HIRED_EMPLOYEES, null_keys=True)
+    return ops.quarter_restatements(survivors, REPORT_YEAR)
+
+
+_PER_BATCH = hire_survivors_sql(
+    "raw_hires", f"{int_sql('id')}, process_date", ["id", "name", "datetime", "department_id", "job_id"]
+)
+# Counts the rows that are current after each batch anew, for every batch.
+REPORT_RESTATEMENTS_SQL = f"""
+WITH v AS (
+  SELECT h.*, {_HIRE_DATE} AS hd,
+         CASE WHEN id IS NOT NULL THEN lead(process_date) OVER (PARTITION BY id ORDER BY process_date) END AS until
+  FROM {_PER_BATCH} h),
+b AS (SELECT DISTINCT process_date AS moment FROM raw_hires),
+f AS (
+  SELECT moment, department_id, quarter(hd) AS q, count(*) AS n
+  FROM b JOIN v ON v.process_date <= moment AND (until IS NULL OR until > moment)
+  WHERE job_id IS NOT NULL AND year(hd) = 2021 GROUP BY ALL),
+g AS (
+  SELECT b.moment, c.department_id, c.q, coalesce(f.n, 0) AS n
+  FROM b CROSS JOIN (SELECT DISTINCT department_id, q FROM f) c
+  LEFT JOIN f ON f.moment = b.moment AND f.q = c.q AND f.department_id IS NOT DISTINCT FROM c.department_id)
+SELECT * FROM (
+  SELECT moment AS process_date, department_id, CAST(q AS INTEGER) AS quarter,
+         lag(n, 1, 0) OVER (PARTITION BY department_id, q ORDER BY moment) AS hired_before, n AS hired_after FROM g)
+WHERE hired_before <> hired_after
+"""

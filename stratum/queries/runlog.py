@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.feeds import FEEDS
+from stratum.feeds import FEEDS, RAW_TABLES
 from stratum.operators import runlog as ops
 from stratum.queries.hr import raw
 from stratum.sources.tables import read_table
@@ -87,3 +89,33 @@ FEED_FRESHNESS_SQL = " UNION ALL ".join(
      TIMESTAMPTZ '0001-01-01 00:00:00+00')) AS pending_batches"""
     for f, t in (("hired_employees", "raw_hires"), ("departments", "raw_departments"), ("jobs", "raw_jobs"))
 )
+
+
+def ingest_log_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Unlogged, incomplete and lost loads: the rows that ingest runs logged against those their batches hold."""
+    batches = reduce(DataFrame.unionByName, [
+        raw(spark, folder, feed).groupBy(F.col(feed.batch_column).alias("batch_time"))
+        .agg(F.count(F.lit(1)).alias("stored_rows")).withColumn("feed", F.lit(name))
+        for name, feed in FEEDS.items()
+    ])
+    log = read_table(spark, folder, "ingest_log")
+    good = log.where((F.col("status") == ops.SUCCESS) & F.col("task_name").isin([f"ingest_{name}" for name in FEEDS]))
+    return ops.reconcile_loads(batches, good.withColumn("feed", F.substring("task_name", len("ingest_") + 1, 100)))
+
+
+_BATCHES = " UNION ALL ".join(
+    f"SELECT '{f}' AS feed, process_date AS t, count(*) AS stored FROM {t} GROUP BY process_date" for f, t in RAW_TABLES.items()
+)
+INGEST_LOG_RECONCILE_SQL = f"""
+WITH b AS ({_BATCHES}),
+r AS (SELECT row_number() OVER () AS run, substr(task_name, 8) AS feed, start_date, end_date, target_count AS n
+      FROM ingest_log WHERE status = 'Success' AND task_name IN ('ingest_jobs', 'ingest_departments', 'ingest_hired_employees')),
+m AS (SELECT b.*, r.run, r.n FROM b LEFT JOIN r
+      ON r.feed = b.feed AND date_trunc('second', b.t) BETWEEN r.start_date AND r.end_date)
+SELECT feed, t AS batch_time, count(run) AS runs, CAST(coalesce(sum(n), 0) AS BIGINT) AS logged_rows, stored AS stored_rows,
+       CASE WHEN count(run) = 0 THEN 'unlogged' WHEN sum(n) = stored THEN 'match' ELSE 'differs' END AS verdict
+FROM m GROUP BY feed, t, stored
+UNION ALL
+SELECT feed, start_date, count(*), CAST(sum(n) AS BIGINT), 0, 'lost' FROM r
+WHERE n <> 0 AND run NOT IN (SELECT run FROM m WHERE run IS NOT NULL) GROUP BY feed, start_date
+"""

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "raw_hires raw_departments raw_jobs landed_lines current_hires task_log "
+    "raw_hires raw_departments raw_jobs landed_lines current_hires task_log ingest_log "
     "orders customer nation lineitem events"
 ).split()
 
