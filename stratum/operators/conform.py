@@ -41,13 +41,13 @@ def conform(df: DataFrame, schema: StructType, strict: bool = False) -> DataFram
     return df.select([cast_column(f.name, f.dataType, strict) for f in schema.fields])
 
 
-def cast_rejects(df: DataFrame, int_columns, bad_column: str = "bad_columns") -> DataFrame:
+def cast_rejects(df: DataFrame, int_columns, bad_column: str = "bad_columns", required=()) -> DataFrame:
     """Rows where a non-NULL value of ``int_columns`` is not a whole 32-bit number.
 
     All columns are kept unchanged; ``bad_columns`` names the failing columns
-    in the given order, joined by ','. NULL values never fail.
+    in the given order, joined by ','. NULL values fail in ``required`` columns only.
     """
-    bad = [(c, F.col(c).isNotNull() & to_int(c).isNull()) for c in int_columns]
+    bad = [(c, to_int(c).isNull() if c in required else F.col(c).isNotNull() & to_int(c).isNull()) for c in int_columns]
     any_bad = bad[0][1]
     for _, b in bad[1:]:
         any_bad = any_bad | b

@@ -107,14 +107,17 @@ def _typed_exprs(feed: Feed):
     return [cast_column(f.name, f.dataType) for f in feed.schema.fields]
 
 
-def batch_merge_counts(raw: DataFrame, target: DataFrame, feed: Feed, keys: Sequence[str] | None = None) -> DataFrame:
+def batch_merge_counts(
+    raw: DataFrame, target: DataFrame, feed: Feed, keys: Sequence[str] | None = None, null_keys: bool = True
+) -> DataFrame:
     """Per batch of ``raw``: the counts refining the batches one by one, in stamp order, would log.
 
     ``source_rows``: rows of the batch before deduplication. ``updated``: rows
     of the table at that moment whose key equals a survivor's key; a key
     matches every target row holding it, or the one row an earlier batch
     inserted. ``inserted``: survivors whose key neither the target nor an
-    earlier batch holds, plus one NULL-key survivor per batch that has one.
+    earlier batch holds, plus one NULL-key survivor per batch that has one
+    (none with ``null_keys=False``).
     Only key columns of the target are read; the window over each key's
     batches holds at most one row per batch.
     """
@@ -122,7 +125,7 @@ def batch_merge_counts(raw: DataFrame, target: DataFrame, feed: Feed, keys: Sequ
     stamp = feed.batch_column
     complete = reduce(lambda a, b: a & b, [to_int(k).isNotNull() for k in keys])
     per_batch = raw.groupBy(stamp).agg(
-        F.count(F.lit(1)).alias("source_rows"), F.max((~complete).cast("int")).alias("_has_null_key")
+        F.count(F.lit(1)).alias("source_rows"), F.max((~complete & F.lit(null_keys)).cast("int")).alias("_has_null_key")
     )
     survivors = batch_survivors(raw, feed, keys).select(*keys, stamp)
     in_target = (

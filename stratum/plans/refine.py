@@ -62,10 +62,14 @@ def refine_batch(
     strict: bool = False,
     quarantine: bool = True,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    null_keys: str = "insert",
 ) -> TaskRun:
     """Refine one batch (the newest, or the one stamped ``stamp``) into silver.
 
-    ``stamp`` is a timestamp or its microseconds since the epoch.
+    ``stamp`` is a timestamp or its microseconds since the epoch. A row without
+    a usable key matches nothing, so ``null_keys="insert"`` adds one for each
+    batch that holds such rows, again when the batch is refined again;
+    ``"drop"`` keeps them out of silver and puts them with the rejects.
     """
     with TaskRun(spark, wh.log, task_name, clock) as run:
         with run.step("Error using the mappings: "):
@@ -91,14 +95,15 @@ def refine_batch(
             kept = Observation("source_rows")
             source = dedupe_batch(batch, feed, strict=strict, count_as="_rows")
             staged_path = wh.staging(f"{feed.name}-source")
-            source.observe(
+            source = source.observe(
                 kept, F.count(F.lit(1)).alias("n"), F.sum("_rows").alias("rows"),
                 row_bytes(source.drop("_rows")).alias("bytes"),
-            ).write.parquet(staged_path)
+            )
+            with_key = source.dropna(subset=list(feed.keys)) if _drops(null_keys) else source
+            with_key.write.parquet(staged_path)
             batch_rows, source_rows, source_bytes = kept.get["rows"] or 0, kept.get["n"], kept.get["bytes"]
             if quarantine:
-                rejected = cast_rejects(batch, [c for c in feed.int_columns])
-                wh.rejects(feed).replace_batches(rejected)
+                wh.rejects(feed).replace_batches(_rejects(batch, feed, null_keys))
         with run.step("Error in Merge: "):
             staged = spark.read.schema(feed.schema).parquet(staged_path)
             plan = "broadcast" if broadcastable(source_rows, source_bytes, broadcast_max_rows) else "shuffle"
@@ -117,6 +122,16 @@ def refine_batch(
     return run
 
 
+def _drops(null_keys: str) -> bool:
+    if null_keys not in ("insert", "drop"):
+        raise ValueError(f"unknown null_keys {null_keys!r}")
+    return null_keys == "drop"
+
+
+def _rejects(raw: DataFrame, feed: Feed, null_keys: str) -> DataFrame:
+    return cast_rejects(raw, list(feed.int_columns), required=feed.keys if _drops(null_keys) else ())
+
+
 def _applied(target: SnapshotTable, stamp: int | None, runs: list[tuple]) -> dict:
     """Commit note: the newest batch applied so far, and the runs (name, start, end, rows read, rows written) of this commit."""
     stamps = [x for x in ((target.note() or {}).get("applied_upto"), stamp) if x is not None]
@@ -195,6 +210,7 @@ def refine_all_pending(
     strict: bool = False,
     quarantine: bool = True,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    null_keys: str = "insert",
 ) -> DataFrame | None:
     """Apply the batches stamped ``stamps`` (microseconds) with one upsert; append one log row per batch.
 
@@ -223,14 +239,14 @@ def refine_all_pending(
                     raise ValueError(f"not whole numbers: {bad['bad_columns']} of {bad[feed.keys[0]]!r}")
             kept = Observation("pending_source_rows")
             source_path = wh.staging(f"{feed.name}-pending-source")
-            source = collapse_batches(pending, feed)
+            source = collapse_batches(pending, feed, null_keys=not _drops(null_keys))
             source.observe(kept, F.count(F.lit(1)).alias("n"), row_bytes(source).alias("bytes")).write.parquet(
                 source_path
             )
             counts_path = wh.staging(f"{feed.name}-pending-counts")
-            batch_merge_counts(pending, current, feed).write.parquet(counts_path)
+            batch_merge_counts(pending, current, feed, null_keys=not _drops(null_keys)).write.parquet(counts_path)
             if quarantine:
-                wh.rejects(feed).replace_batches(cast_rejects(pending, list(feed.int_columns)))
+                wh.rejects(feed).replace_batches(_rejects(pending, feed, null_keys))
         with run.step("Error in Merge: "):
             staged = spark.read.schema(feed.schema).parquet(source_path)
             plan = "broadcast" if broadcastable(kept.get["n"], kept.get["bytes"], broadcast_max_rows) else "shuffle"
