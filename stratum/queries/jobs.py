@@ -8,6 +8,9 @@ and reads back the table the job wrote.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -231,17 +234,40 @@ def publish_gold(spark: SparkSession, folder: str) -> DataFrame:
     return wh.log.read()
 
 
-def qc_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The duplicate-id check of current hires stored as one QC verdict row."""
-    wh = warehouse(spark, folder)
+def _store_duplicate_check(spark: SparkSession, folder: str, wh: Warehouse) -> None:
     pairs = [(HIRED_EMPLOYEES.name, HIRED_EMPLOYEES, None, current_hires(spark, folder))]
     metrics = duplicate_key_metrics(pairs).select(
         F.lit("hir_count").alias("metric"), F.col("duplicated_keys").alias("value"), "passed"
     )
     wh.qc.append(verdict(metrics, check.DUPLICATES, check.ALL_SILVER))
+
+
+def qc_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The duplicate-id check of current hires stored as one QC verdict row."""
+    wh = warehouse(spark, folder)
+    _store_duplicate_check(spark, folder, wh)
     return wh.qc.read()
 
 
+def set_up_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Set-up of a warehouse in use: all ten tables exist by name and keep their rows; quality results are emptied.
+
+    Returns each table's layer, name, columns and rows, read by name.
+    """
+    wh = _hire_refine_warehouse(spark, folder)
+    load_log(spark, folder, wh)
+    _store_duplicate_check(spark, folder, wh)
+    wh.provision()
+    found = []
+    for name in wh.register(f"hr_{uuid.uuid4().hex[:12]}"):
+        table, (database, short) = spark.table(name), name.split(".")
+        found.append(table.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(database.rsplit("_", 1)[1]).alias("layer"), F.lit(short).alias("table_name"),
+            F.array(*map(F.lit, table.columns)).alias("columns"), "rows",
+        ))
+    return reduce(DataFrame.unionByName, found)
+
+
 def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Quality job over bronze and silver: three verdict rows appended to the QC table."""
     wh = _publish_warehouse(spark, folder)

@@ -210,6 +210,10 @@ class AppendTable:
         # values would turn microsecond stamps into text.
         return self.spark.read.schema(self.schema).option("timeZone", "UTC").parquet(self.path)
 
+    def holds_batches(self) -> bool:
+        """Whether any file lies in the table, found by listing."""
+        return self.exists() and bool(self.read().inputFiles())
+
     def append(self, df: DataFrame) -> None:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         df.select(cols).write.mode("append").option("timeZone", "UTC").partitionBy(self.batch_column).parquet(self.path)

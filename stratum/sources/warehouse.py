@@ -168,7 +168,8 @@ class Warehouse:
         """Expose the tables to SQL as views ``<prefix>_<layer>.<table>`` in the session catalog.
 
         Each view reads the table's current version; call again after a job
-        commits new versions. Absent tables are created empty first.
+        commits new versions. Absent tables are created empty first; a bronze
+        table without a batch gets an empty view, as its folder comes with the first.
         """
         self.create_tables()
         names = []
@@ -182,15 +183,15 @@ class Warehouse:
             )
             names.append(f"{prefix}_{layer}.{short}")
         for feed in self.feeds.values():
-            bronze = self.bronze(feed)
-            if not bronze.exists():
-                continue
-            cols = ", ".join(
-                f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in bronze.schema.fields
-            )
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {prefix}_bronze.{feed.name} AS SELECT {cols} FROM parquet.`{bronze.path}`"
-            )
+            bronze, stamp = self.bronze(feed), f"`{feed.batch_column}`"
+            # Folder names hold the stamps in UTC; read as text, they mean the same in every session.
+            utc = f"CAST(CAST({stamp} AS STRING) || 'Z' AS TIMESTAMP) AS {stamp}"
+            text = ", ".join(f"`{c}`" for c in feed.raw_columns)
+            rows = f"SELECT {text}, {utc} FROM parquet.`{bronze.path}`"
+            if not bronze.holds_batches():
+                nothing = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in bronze.schema.fields)
+                rows = f"SELECT {', '.join(nothing)} WHERE false"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}_bronze.{feed.name} AS {rows}")
             names.append(f"{prefix}_bronze.{feed.name}")
         return names
 

@@ -1,6 +1,9 @@
 from pyspark.sql import functions as F
 
-from stratum.sources.tables import SnapshotTable, fresh_location
+from stratum.feeds import JOBS
+from stratum.queries.jobs import set_up_tables
+from stratum.sources.tables import SnapshotTable, fresh_location, read_table
+from stratum.sources.warehouse import Warehouse
 
 
 def test_snapshot_overwrite_replaces_and_failed_write_keeps_previous(spark):
@@ -25,9 +28,6 @@ def test_snapshot_overwrite_replaces_and_failed_write_keeps_previous(spark):
 def test_warehouse_tables_can_be_created_and_queried_with_sql(spark):
     import datetime as dt
 
-    from stratum.feeds import JOBS
-    from stratum.sources.warehouse import Warehouse
-
     wh = Warehouse(spark, fresh_location(spark, "catalog"), new=True)
     created = wh.create_tables()
     assert "silver.hired_employees" in created and "gold.qc_table" in created
@@ -40,3 +40,32 @@ def test_warehouse_tables_can_be_created_and_queried_with_sql(spark):
     assert (row.id, row.jobs) == ("1", "Analyst")
     assert row.process_date.replace(tzinfo=None) == stamp.replace(tzinfo=None)
     assert spark.sql("SELECT count(*) FROM hr_silver.hired_employees").first()[0] == 0
+
+
+def test_tables_read_by_name_mean_the_same_in_every_time_zone(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "named"))
+    names = wh.register("named")
+    assert len(names) == 10 and all(spark.table(n).count() == 0 for n in names)
+    wh.bronze(JOBS).append(spark.sql("SELECT '1' AS id, 'Analyst' AS jobs, timestamp_micros(1635724800000001) AS process_date"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("Asia/Tokyo", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            wh.register("named")
+            assert spark.sql("SELECT id, jobs, unix_micros(process_date) FROM named_bronze.jobs").collect() == [
+                ("1", "Analyst", 1635724800000001)
+            ]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_set_up_keeps_rows_and_empties_the_quality_results(spark, sf0001):
+    found = {(r.layer, r.table_name): r for r in set_up_tables(spark, sf0001).collect()}
+    assert len(found) == 10
+    assert found["bronze", "jobs"].columns == ["id", "jobs", "process_date"]
+    rows = {k: r.rows for k, r in found.items() if r.rows}
+    assert rows == {
+        ("bronze", "hired_employees"): read_table(spark, sf0001, "raw_hires").count(),
+        ("silver", "hired_employees"): read_table(spark, sf0001, "current_hires").count(),
+        ("gold", "log_table"): read_table(spark, sf0001, "task_log").count(),
+    }
