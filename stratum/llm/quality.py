@@ -1,8 +1,9 @@
 """Quality rules: text measures, and lines that many documents of a host share.
 
 Navigation, notices and other boilerplate repeat over a host's documents. Their
-lines are found by counting distinct documents for each line and host; a
-document of which too little is left without them is rejected.
+lines are found by the share of the host's distinct documents that hold them, so
+small and large hosts are judged alike; a document of which too little is left
+without them is rejected.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 from stratum.llm.storage import written
 
-#: A line in more distinct documents of one host than this is boilerplate.
-MAX_DOCUMENTS = 100
+#: A line in a greater share of one host's distinct documents than this is boilerplate,
+MAX_SHARE = 0.1
+#: unless no more than this many hold it: in so few, lines can agree by chance.
+MAX_DOCUMENTS = 5
 #: Fewer words than this make no document, with or without boilerplate.
 MIN_WORDS = 50
 #: A document needs this share of its words outside boilerplate.
@@ -78,14 +81,19 @@ def without_lines(text: Column, hashes: Column) -> Column:
 
 
 def measure(
-    docs: DataFrame, text: str = "text", host: str = "source", max_documents: int = MAX_DOCUMENTS, keep_text: bool = True
+    docs: DataFrame,
+    text: str = "text",
+    host: str = "source",
+    max_documents: int = MAX_DOCUMENTS,
+    keep_text: bool = True,
+    max_share: float = MAX_SHARE,
 ) -> DataFrame:
     """Add each document's measures and the verdict on it.
 
     Added, in place of columns of these names: ``n_words``, ``word_chars``
     (characters in words), ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines``
     (lines with a word that equal an earlier one), ``n_repeat_words``,
-    ``shared_lines`` (hashes of the lines above the limit), ``n_shared_words``
+    ``shared_lines`` (hashes of the lines above both limits), ``n_shared_words``
     (words on them), ``base_failed`` and ``kept``.
 
     Copies of a whole text count as one document, so a page is not rejected for
@@ -121,12 +129,15 @@ def measure(
         "text-measures",
     )
     each = measured.select("_row", "_host", "_text", F.inline("_lines"))
+    sizes = measured.select("_host", "_text").distinct().groupBy("_host").agg(F.count("*").alias("size"))
     common = (
         each.select("_host", "line", "_text")
         .distinct()
         .groupBy("_host", "line")
         .count()
         .where(F.col("count") > max_documents)
+        .join(sizes, "_host")
+        .where(F.col("count") > max_share * F.col("size"))
         .select("_host", "line")
     )
     shared = (

@@ -57,3 +57,14 @@ def test_documents_of_shared_lines_are_rejected(spark):
     assert got[3].clean == own(3, 200) and got[3].n_shared_words == 61
     assert got[20].clean == rows[12][1]
     assert measure(docs.limit(0)).collect() == []
+
+
+def test_boilerplate_is_a_share_of_the_host(spark):
+    own = lambda i, n: " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}x{chr(97 + j)}" for j in range(n))
+    row = lambda host, i, line: (f"{host}{i}", f"{own(i, 20)}\n{own(0, 20)} {line}\n{own(i + 1, 20)}", host)
+    rows = [row("small", i, "menu") for i in range(12)]
+    rows += [row("large", i, "menu" if i < 12 else own(i, 2)) for i in range(300)]  # as many documents, but a small share
+    rows += [row("tiny", i, "menu") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    got = {(r.source, r.n_shared_words) for r in measure(docs).collect()}
+    assert got == {("small", 21), ("large", 0), ("tiny", 0)}
