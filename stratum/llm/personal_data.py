@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 #: A span needs this score to be reported.
 MIN_SCORE = 0.5
-#: Characters before a span in which a context word counts, as far as the last match of the same kind.
+#: Characters on each side of a span in which a context word counts.
 CONTEXT = 40
+#: What stands between two matches of one list: at most one word, such as "and".
+_LISTED = r"^[^\p{L}\p{N}]*+(?:[\p{L}\p{N}]++[^\p{L}\p{N}]*+)?$"
 _CONTEXT_GAIN = 0.3
 
 
@@ -125,37 +127,82 @@ KINDS = [
 
 
 def _matches(text: Column, kind: Kind) -> Column:
-    """All matches of the kind's pattern in order, with the character each starts at and the text before it.
+    """All matches of the kind's pattern in order, with the character each starts at and whether context is near.
 
     Splitting by the pattern gives the text before each match; the lengths of
-    these and of the matches add up to the positions.
+    these and of the matches add up to the positions. Matches that follow one
+    another as in a list share their context, so a word before or after the list
+    counts for all of it.
     """
+    named = lambda around: F.when(F.lower(around).rlike(rf"\b(?:{kind.context})"), "y").otherwise("n")
+    width = F.lit(CONTEXT)
 
+    # What the steps find is gathered as text: an array would be copied value by value at each step.
     def place(acc: Column, part: Column) -> Column:
         start = acc.at + F.length(part.gap)
-        # The starts are gathered as text: an array would be copied value by value at each step.
-        return F.struct((start + F.length(part.match)).alias("at"), F.concat(acc.starts, start.cast("string"), F.lit(" ")).alias("starts"))
+        return F.struct(
+            (start + F.length(part.match)).alias("at"),
+            F.concat(acc.starts, start.cast("string"), F.lit(" ")).alias("starts"),
+            F.right(F.concat(acc.last, part.gap, part.match), width).alias("last"),
+            F.concat(acc.named, named(F.right(F.concat(acc.last, part.gap), width))).alias("named"),
+        )
 
-    def placed(parts: Column) -> Column:
-        starts = F.aggregate(
-            parts, F.struct(F.lit(0).alias("at"), F.lit("").alias("starts")), place, lambda acc: F.split(F.rtrim(acc.starts), " ")
+    def look_ahead(acc: Column, part: Column) -> Column:
+        return F.struct(
+            F.left(F.concat(part.gap, F.coalesce(part.match, F.lit("")), acc.next), width).alias("next"),
+            F.concat(named(acc.next), acc.named).alias("named"),
         )
-        return _with(
-            starts,
-            lambda at: F.transform(
-                parts,
-                lambda p, i: F.struct(
-                    F.get(at, i).cast("int").alias("start"), p.match.alias("match"), F.right(p.gap, F.lit(CONTEXT)).alias("before")
-                ),
+
+    def shared(parts: Column, before: Column, after: Column) -> Column:
+        """For each match "y" or "n": whether its list has context."""
+        marks = F.transform(
+            parts,
+            lambda p, i: F.concat(
+                F.when(p.gap.rlike(_LISTED), "").otherwise(" "),
+                F.when((F.get(before, i) == "y") | (F.get(after, i) == "y"), "y").otherwise("n"),
             ),
         )
+        lists = F.split(F.array_join(marks, ""), " ")
+        return F.split(F.array_join(F.transform(lists, lambda x: F.when(x.contains("y"), F.translate(x, "n", "y")).otherwise(x)), ""), "")
+
+    def placed(found: Column) -> Column:
+        parts = F.filter(found, lambda p: p.match.isNotNull())  # the last gap has no match after it
+        empty = F.lit("")
+        forward = F.aggregate(
+            parts, F.struct(F.lit(0).alias("at"), empty.alias("starts"), empty.alias("last"), empty.alias("named")), place
+        )
+        back = F.aggregate(F.reverse(found), F.struct(empty.alias("next"), empty.alias("named")), look_ahead)
+
+        def joined(x: Column) -> Column:
+            return F.transform(
+                x.parts,
+                lambda p, i: F.struct(
+                    F.get(x.starts, i).cast("int").alias("start"), p.match.alias("match"), (F.get(x.near, i) == "y").alias("near")
+                ),
+            )
+
+        def with_lists(x: Column) -> Column:
+            near = shared(x.parts, x.before, x.after)
+            return _with(F.struct(x.parts.alias("parts"), x.starts.alias("starts"), near.alias("near")), joined)
+
+        def split_up(x: Column) -> Column:
+            return _with(
+                F.struct(
+                    x.parts.alias("parts"),
+                    F.split(F.rtrim(x.forward.starts), " ").alias("starts"),
+                    F.split(x.forward.named, "").alias("before"),
+                    F.split(x.after, "").alias("after"),
+                ),
+                with_lists,
+            )
+
+        return _with(F.struct(parts.alias("parts"), forward.alias("forward"), back.named.alias("after")), split_up)
 
     found = F.arrays_zip(
         F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match")
     )
-    parts = F.filter(found, lambda p: p.match.isNotNull())  # the last gap has no match after it
-    none = F.array().cast("array<struct<start int, match string, before string>>")
-    return F.when(text.rlike(kind.hint), _with(parts, placed)).otherwise(none)
+    none = F.array().cast("array<struct<start int, match string, near boolean>>")
+    return F.when(text.rlike(kind.hint), _with(found, placed)).otherwise(none)
 
 
 def personal_data(text: Column, kinds: list[Kind] = KINDS, min_score: float = MIN_SCORE) -> Column:
@@ -170,13 +217,12 @@ def personal_data(text: Column, kinds: list[Kind] = KINDS, min_score: float = MI
 
     def of_kind(rank: int, kind: Kind) -> Column:
         def span(m: Column) -> Column:
-            near = F.lower(m.before).rlike(rf"\b(?:{kind.context})")
             return F.struct(
                 m.start.alias("start"),
                 F.lit(rank).alias("rank"),
                 (m.start + F.length(m.match)).alias("end"),
                 F.lit(kind.name).alias("kind"),
-                F.round(F.lit(kind.score) + F.when(near, _CONTEXT_GAIN).otherwise(0.0), 2).alias("score"),
+                F.round(F.lit(kind.score) + F.when(m.near, _CONTEXT_GAIN).otherwise(0.0), 2).alias("score"),
             )
 
         valid = F.filter(_matches(content, kind), lambda m: kind.valid(m.match))

@@ -57,6 +57,23 @@ def test_checks_and_context_of_further_kinds(spark):
     assert rows[0].clean == "IBAN [IBAN]." and rows[3].clean == texts[3] and rows[4].clean == "Mail [EMAIL] or call [PHONE]!"
 
 
+def test_lists_share_their_context(spark):
+    numbers = [f"{n}-05-1120" for n in range(101, 121)]
+    many = ", ".join(numbers[:-1]) + " and " + numbers[-1]
+    far = " and nothing but other things in many more words here "
+    want = {
+        "SSN: 078-05-1120, 219-09-9999": "SSN: [SSN], [SSN]",
+        "078-05-1120 is my social security number": "[SSN] is my social security number",
+        f"SSNs: {many}": "SSNs: " + "[SSN], " * 18 + "[SSN] and [SSN]",
+        f"{many} (SSN)": "[SSN], " * 18 + "[SSN] and [SSN] (SSN)",
+        "SSN of Ann 078-05-1120, of her son 219-09-9999": "SSN of Ann [SSN], of her son [SSN]",
+        f"SSN 078-05-1120{far}219-09-9999": f"SSN [SSN]{far}219-09-9999",
+        many: many,
+    }
+    frame = spark.createDataFrame([(t,) for t in want], "t string")
+    assert {r.t: r.clean for r in frame.select("t", redact(F.col("t"), personal_data(F.col("t"))).alias("clean")).collect()} == want
+
+
 def test_very_long_texts(spark):
     texts = ["a" * 500_000, "1" * 500_000, "a@" + "b." * 100_000, "+1" + "(" * 500_000, "10.1.1.1 " * 10_000]
     frame = spark.createDataFrame([(t,) for t in texts], "t string").select(personal_data(F.col("t")).alias("s"))
