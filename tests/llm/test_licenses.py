@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from stratum.llm.licenses import NOTICES, licenses
+from stratum.llm.licenses import NOTICES, WORDINGS, licenses
 
 
 def shingles(text):
@@ -17,6 +17,7 @@ def test_notices_are_found_whole_and_changed(spark):
     rng = random.Random(12)
     filler = lambda n: " ".join(rng.choice(["the", "of", "license", "under", "software", "w%d" % rng.randrange(999)]) for _ in range(n))
     texts, want = [], []
+    sets = [(n, shingles(t), 0.8) for n, t in NOTICES] + [(n, shingles(t), 1) for n, t in WORDINGS]
     for _ in range(40):
         for name, notice in NOTICES:
             words = notice.upper().split() if rng.random() < 0.3 else notice.split()
@@ -25,10 +26,31 @@ def test_notices_are_found_whole_and_changed(spark):
             text = f"{filler(rng.randint(0, 300))} {'  '.join(words)}\n{filler(rng.randint(0, 300))}"
             texts.append(text)
             held = shingles(text)
-            want.append({n for n, t in NOTICES if len(shingles(t) & held) >= 0.8 * len(shingles(t))})
+            # All stand in one place, so the greatest share counts, and of equal ones the longest.
+            found = [(len(s & held) / len(s), len(s), n) for n, s, least in sets if len(s & held) >= least * len(s)]
+            want.append({max(found)[2]} if found else set())
     texts += [None, "", "MIT", "x " * 300_000 + NOTICES[1][1]]
     want += [set(), set(), set(), {"MIT"}]
     frame = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", licenses(F.col("t")).alias("l"))
     got = {r.i: {x.license for x in r.l} for r in frame.collect()}
     assert sum(map(len, want)) > 300
     assert got == dict(enumerate(want))
+
+
+def test_usual_wordings(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation"
+    want = {
+        "Licensed under the MIT License": {"MIT"},
+        "Licensed under the Apache License 2.0": {"Apache-2.0"},
+        "# SPDX-License-Identifier: Apache-2.0": {"Apache-2.0"},
+        "// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */": {"GPL-2.0", "MIT"},
+        "licensed under a Creative Commons Attribution 4.0 International License": {"CC-BY-4.0"},
+        "This file is released under the GPLv3 license.": {"GPL-3.0"},
+        gnu.format("Lesser"): {"LGPL"},
+        gnu.format("Affero") + ", either version 3 of the License, or (at your option) any later version.": {"AGPL-3.0"},
+        gnu.format("Lesser") + " . " + "and " * 50 + gnu.format(""): {"LGPL", "GPL"},
+        "under the terms of the GNU General Public License 1": set(),
+        "the license of the driver under the terms of the treaty": set(),
+    }
+    frame = spark.createDataFrame([(t,) for t in want], "t string").select("t", licenses(F.col("t")).alias("l"))
+    assert {r.t: {x.license for x in r.l} for r in frame.collect()} == want
