@@ -20,14 +20,18 @@ from stratum.llm import (
     personal_data,
     piece_counts,
     quality,
+    quality_classifier,
     sharding,
     simhash,
 )
+from stratum.llm.storage import written
 from stratum.sources.tables import read_table
 
 #: Tokens that fit a training sequence.
 TOKEN_LIMIT = 4096
 SHARDS = 40
+#: A document that is less likely than this to be a good one counts as a bad one.
+LEAST_QUALITY = 0.3
 #: Kinds of personal data that count as such wherever they stand; the others need context.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -141,3 +145,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_shared_words"
     )
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is a good one, by rules learnt from the labels of four of five folds."""
+    stats = quality_classifier.statistics(F.col("text")).alias("stats")
+    docs = written(documents(spark, folder).select("doc_id", in_fold(0).alias("held_out"), stats), "statistics")
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality_classifier.train(docs.where("not held_out").join(labels, "doc_id"))
+    scored = docs.select("doc_id", "held_out", quality_classifier.quality_score(F.col("stats"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))

@@ -31,7 +31,8 @@ def folder(spark, data_root, tmp_path_factory):
     odd = odd.unionByName(docs.limit(1).withColumns({"lang": F.lit(None).cast("string"), "source": F.lit(None).cast("string")}))
     odd = odd.unionByName(docs.limit(2).withColumn("text", F.lit(" 12 .\n")))
     docs.unionByName(odd).write.parquet(f"{path}/documents.parquet")
-    spark.read.parquet(os.path.join(data_root, "sf0.001", "benchmark.parquet")).write.parquet(f"{path}/benchmark.parquet")
+    for name in ("benchmark", "labels"):
+        spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet")).write.parquet(f"{path}/{name}.parquet")
     return path
 
 
@@ -90,6 +91,13 @@ def test_document_quality(spark, folder, docs):
     assert not any(r.kept and r.base_failed for r in rows)
 
 
+def test_document_quality_scores(spark, folder, docs):
+    rows = queries.document_quality_scores(spark, folder).collect()
+    assert Counter((r.doc_id, r.held_out) for r in rows) == Counter((i, zlib.crc32(str(i).encode()) % 5 == 0) for i, _ in docs)
+    assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in rows)
+    assert {r.predicted for r in rows} == {0, 1}
+
+
 def test_document_shards(spark, folder, docs):
     rows = queries.document_shards(spark, folder).collect()
     want = Counter((i, len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t in docs)
