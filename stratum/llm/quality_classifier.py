@@ -23,6 +23,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratum.llm.storage import written
 from stratum.llm.words import SPACED, Words, find_words, pieces, text_bytes, word_hashes
 
 #: What is measured of a text. Shares are of its bytes, words or lines; all are 0 for a text without them.
@@ -131,7 +132,7 @@ def train(labelled: DataFrame, trees: int = 20, depth: int = 4, penalty: float =
     there are no rules, and every text gets the share of good ones, with one
     more of each kind counted.
     """
-    rows = labelled.where(F.col("label").isin(0, 1)).select("stats", F.col("label").cast("double"))
+    rows = written(labelled.where(F.col("label").isin(0, 1)).select("stats", F.col("label").cast("double")), "labelled")
     n, good = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < good < n:
         return QualityModel([], math.log((good + 1) / (n - good + 1)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stratum.llm import (
     byte_bpe,
     decontamination,
+    divergence,
     language_id,
     language_model,
     licenses,
@@ -155,3 +156,8 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_classifier.train(docs.where("not held_out").join(labels, "doc_id"))
     scored = docs.select("doc_id", "held_out", quality_classifier.quality_score(F.col("stats"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary lies from its language's other sources, and the terms it prefers."""
+    return divergence.source_divergence(documents(spark, folder))

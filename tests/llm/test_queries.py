@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from stratum.llm import queries
 from tests.llm.test_decontamination import plain as plain_hits
+from tests.llm.test_divergence import plain as plain_divergences
 from tests.llm.test_personal_data import plain as plain_spans
 from tests.llm.test_quality import plain as plain_quality
 
@@ -98,6 +99,11 @@ def test_document_quality_scores(spark, folder, docs):
     assert {r.predicted for r in rows} == {0, 1}
 
 
+def test_source_divergences(spark, folder):
+    docs = [(r.text, r.lang, r.source) for r in queries.documents(spark, folder).collect()]
+    assert sorted(map(tuple, queries.source_divergences(spark, folder).collect())) == plain_divergences(docs)
+
+
 def test_document_shards(spark, folder, docs):
     rows = queries.document_shards(spark, folder).collect()
     want = Counter((i, len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t in docs)
