@@ -30,8 +30,8 @@ from stratum.llm.storage import written
 MIN_DOCUMENTS = 10
 #: Terms reported for each group.
 TOP_TERMS = 10
-#: Shares are counted in parts of this, rounded down, and one more.
-WHOLE = 1_000_000_000
+# Shares are counted in parts of a billion, the product of these, rounded down, and one more.
+_DIGITS = (31_250, 32_000)
 GROUPS_PER_BLOCK = 64
 TERMS_PER_BLOCK = 4096
 
@@ -40,12 +40,16 @@ _TERM = re.compile(rb"[a-z\x80-\xff]+")
 # A long text is read in parts that end where a term ends.
 _PART = re.compile(rb"(?s).{1,1048576}[a-z\x80-\xff]*")
 #: Different terms a task counts before it hands them on.
-_TERMS_HELD = 300_000
+_TERMS_HELD = 500_000
 _GROUP = ["lang", "source"]
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """For each language, source and term: ``n`` occurrences, in ``docs`` documents."""
+    """For each language, source and term: ``n`` occurrences, in ``docs`` documents.
+
+    Tasks count the terms they read, so few rows would merge before the shuffle.
+    It deals by language and term, which also brings a term's sources together.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple[str, str], tuple[Counter, Counter]] = {}
@@ -74,18 +78,30 @@ def term_counts(docs: DataFrame) -> DataFrame:
         yield from counted()
 
     counts = docs.select(*_GROUP, "text").mapInArrow(count, "lang string, source string, term string, n long, docs long")
-    return counts.groupBy(*_GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return counts.repartition("lang", "term").groupBy(*_GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+
+
+def _div(a: Column, b: Column) -> Column:
+    return F.call_function("div", a, b)
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
-    """The share of a term that occurs ``n`` times, as if each term occurred twice more."""
-    whole = lambda c: c.cast("decimal(20,0)")
-    return 1 + F.call_function("div", whole(n + 2) * WHOLE, whole(total + 2 * terms))
+    """The share of a term that occurs ``n`` times, as if each term occurred twice more.
+
+    Long division, a few digits at a time, stays within 64 bits for totals up to
+    10^14, and is much faster than decimals.
+    """
+    left, whole = n + 2, total + 2 * terms
+    share = _div(left, whole)
+    for digits in _DIGITS:
+        left = left % whole * digits
+        share = share * digits + _div(left, whole)
+    return 1 + share
 
 
 def _discrimination(p, q):
     """(p - q)² / (p + q), rounded down."""
-    return F.call_function("div", (p - q) * (p - q), p + q)
+    return _div((p - q) * (p - q), p + q)
 
 
 def _compare(cell: pa.Table) -> pa.Table:
@@ -140,10 +156,13 @@ def source_divergence(
     table gives no rows.
     """
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in (*_GROUP, "text")])
-    counts = written(term_counts(docs), "terms")
-    vocabulary = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"))
-    vocabulary = written(vocabulary.where(F.col("docs") >= min_documents).drop("docs"), "vocabulary")
-    kept = written(counts.drop("docs").join(vocabulary, ["lang", "term"]), "kept-terms")
+    sources = Window.partitionBy("lang", "term").orderBy("source")
+    over_all = lambda c: F.sum(c).over(sources.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    kept = term_counts(docs).select(
+        *_GROUP, "term", "n", over_all("docs").alias("lang_docs"), over_all("n").alias("lang_n"), (F.row_number().over(sources) == 1).alias("first")
+    )
+    kept = written(kept.where(F.col("lang_docs") >= min_documents).drop("lang_docs"), "terms")
+    vocabulary = kept.where("first")  # one row for each term of a language
 
     langs = vocabulary.groupBy("lang").agg(F.count("*").alias("v"), F.sum("lang_n").alias("lang_total"))
     totals = kept.groupBy(*_GROUP).agg(F.sum("n").alias("total"))
