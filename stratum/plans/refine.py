@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 
 from stratum.feeds import Feed, InvalidFeed, get_feed
 from stratum.functions.parsing import to_int
-from stratum.operators.batches import batches_after
 from stratum.operators.conform import cast_rejects
 from stratum.operators.dedupe import keep_greatest
 from stratum.operators.merge import (
@@ -74,18 +73,18 @@ def refine_batch(
     with TaskRun(spark, wh.log, task_name, clock) as run:
         with run.step("Error using the mappings: "):
             feed = get_feed(feed_name, wh.feeds)
+            restore_log(spark, wh, feed)
         with run.step("Error reading bronze: "):
             bronze = wh.bronze(feed).read()
             micros = F.unix_micros(feed.batch_column)
             if stamp is None:
-                stamp = bronze.agg(F.max(micros)).first()[0]
+                stamp = max(wh.bronze(feed).batches(), default=None)
             elif not isinstance(stamp, int):
                 stamp = spark.range(1).select(F.unix_micros(F.lit(stamp).cast("timestamp"))).first()[0]
             batch = bronze.where(micros == F.lit(stamp).cast("long"))
         with run.step("Error reading columns and schema from silver: "):
             target = wh.silver(feed)
-            current = target.read()
-            missing = [c for c in feed.schema.names if c not in current.columns]
+            missing = [c for c in feed.schema.names if c not in target.schema.names]
             if missing:
                 raise ValueError(f"silver lacks columns {missing}")
         with run.step("Error applying Transformations: "):
@@ -109,7 +108,8 @@ def refine_batch(
             plan = "broadcast" if broadcastable(source_rows, source_bytes, broadcast_max_rows) else "shuffle"
             counts = Observation("merge_counts")
             action = F.col(ACTION)
-            merged = merge_actions(current, staged, list(feed.keys), plan).observe(
+            merged, touched = _merged(target, staged, feed, plan)
+            merged = merged.observe(
                 counts, F.count_if(action == UPDATE).alias("updated"), F.count_if(action == INSERT).alias("inserted")
             )
 
@@ -118,10 +118,21 @@ def refine_batch(
                 run.source_count, run.target_count = batch_rows, m["updated"] + m["inserted"]
                 return _applied(target, stamp, [(task_name, run.start_date, clock(), run.source_count, run.target_count)])
 
-            target.overwrite(merged.drop(ACTION), note)
+            target.overwrite(merged, note, touched, arranged=True)
     return run
 
 
+def _merged(target: SnapshotTable, source: DataFrame, feed: Feed, plan: str) -> tuple[DataFrame, list[int] | None]:
+    """The buckets of ``target`` that ``source`` touches, with ``source`` merged into them, and their numbers.
+
+    The broadcast plan leaves target rows where they lie, so they need no
+    shuffle to be written by bucket again.
+    """
+    touched = target.buckets_of(source)
+    merged = merge_actions(target.read(touched), source, list(feed.keys), plan)
+    return merged if plan == "broadcast" else target.arranged(merged), touched
+
+
 def _drops(null_keys: str) -> bool:
     if null_keys not in ("insert", "drop"):
         raise ValueError(f"unknown null_keys {null_keys!r}")
@@ -140,7 +151,13 @@ def _applied(target: SnapshotTable, stamp: int | None, runs: list[tuple]) -> dic
 
 
 def restore_log(spark: SparkSession, wh: Warehouse, feed: Feed) -> None:
-    """Append the log rows of the newest silver commit that a stopped run did not get to write."""
+    """Append the log rows of the newest silver commit that a stopped run did not get to write.
+
+    Commits made through ``wh`` itself were either logged or raised, so this
+    looks at a feed once.
+    """
+    if feed.name in wh.log_restored:
+        return
     runs = [
         (name, SUCCESS, ALL_OK, datetime.fromisoformat(start), datetime.fromisoformat(end), read, wrote)
         for name, start, end, read, wrote in (wh.silver(feed).note() or {}).get("runs", [])
@@ -151,6 +168,7 @@ def restore_log(spark: SparkSession, wh: Warehouse, feed: Feed) -> None:
         missing = recorded.join(wh.log.read(), same, "left_anti").select(*LOG_SCHEMA.names).collect()
         if missing:
             wh.log.append(spark.createDataFrame(missing, LOG_SCHEMA))
+    wh.log_restored.add(feed.name)
 
 
 def pending_stamps(spark: SparkSession, wh: Warehouse, feed_name: str, task_name: str) -> list[int]:
@@ -164,10 +182,9 @@ def pending_stamps(spark: SparkSession, wh: Warehouse, feed_name: str, task_name
     """
     feed = get_feed(feed_name, wh.feeds)
     upto = (wh.silver(feed).note() or {}).get("applied_upto")
-    restart = last_success(wh.log.read(), task_name) if upto is None else F.timestamp_micros(F.lit(upto))
-    stamps = wh.bronze(feed).read().select(feed.batch_column).distinct()
-    stamps = batches_after(stamps, restart, feed.batch_column)
-    return sorted(r[0] for r in stamps.select(F.unix_micros(feed.batch_column)).collect())
+    if upto is None:
+        upto = spark.range(1).select(F.unix_micros(last_success(wh.log.read(), task_name))).first()[0]
+    return [stamp for stamp in wh.bronze(feed).batches() if upto is None or stamp > upto]
 
 
 def refine_pending(
@@ -254,8 +271,8 @@ def refine_all_pending(
             counts = spark.read.parquet(counts_path).collect()
             end = clock()
             runs = [(task_name, run.start_date, end, c["source_rows"], c["updated"] + c["inserted"]) for c in counts]
-            merged = merge_actions(current, staged, list(feed.keys), plan).drop(ACTION)
-            target.overwrite(merged, lambda: _applied(target, max(stamps), runs))
+            merged, touched = _merged(target, staged, feed, plan)
+            target.overwrite(merged, lambda: _applied(target, max(stamps), runs), touched, arranged=True)
         run.log_success = False  # the per-batch rows below replace the single success row
     rows = spark.createDataFrame(
         [(name, SUCCESS, ALL_OK, start, end, read, wrote) for name, start, end, read, wrote in runs], LOG_SCHEMA

@@ -1,7 +1,7 @@
 """Layout of a layered warehouse in one folder: bronze, silver and gold tables.
 
-``<root>/bronze/<feed>``  raw history, append-only, one partition per batch
-``<root>/silver/<feed>``  typed current state, committed snapshots
+``<root>/bronze/<feed>``  raw history, append-only, one partition per batch and load
+``<root>/silver/<feed>``  typed current state, committed snapshots in buckets by key
 ``<root>/silver/<feed>_rejects``  raw rows whose keys or ids failed to cast
 ``<root>/gold/<report>``  reports, committed snapshots
 ``<root>/gold/log_table`` and ``<root>/gold/qc_table``  run log and QC verdicts
@@ -76,6 +76,8 @@ class Warehouse:
 
     ``silver_schemas`` overrides the typed schema of a feed's silver table
     (for example a 64-bit id when the table already exists that way).
+    Silver tables have ``silver_buckets`` buckets; a refine rewrites those that
+    its batch touches, so choose it such that a bucket holds about a gigabyte.
     """
 
     def __init__(
@@ -85,6 +87,7 @@ class Warehouse:
         feeds: dict[str, Feed] | None = None,
         silver_schemas: dict[str, StructType] | None = None,
         new: bool = False,
+        silver_buckets: int = 16,
     ):
         """``new=True`` declares that nothing exists below ``root`` yet (a fresh folder)."""
         self.spark = spark
@@ -92,7 +95,9 @@ class Warehouse:
         self.feeds = FEEDS if feeds is None else feeds
         self.silver_schemas = dict(silver_schemas or {})
         self.new = new
+        self.silver_buckets = silver_buckets
         self._tables: dict[str, object] = {}
+        self.log_restored: set[str] = set()  # feeds whose refines are known to be logged
 
     def _table(self, path: str, make):
         if path not in self._tables:
@@ -102,12 +107,15 @@ class Warehouse:
     def bronze(self, feed: Feed) -> AppendTable:
         return self._table(
             f"{self.root}/bronze/{feed.name}",
-            lambda p: AppendTable(self.spark, p, bronze_schema(feed), feed.batch_column, new=self.new),
+            lambda p: AppendTable(self.spark, p, bronze_schema(feed), feed.batch_column, new=self.new, by_load=True),
         )
 
     def silver(self, feed: Feed) -> SnapshotTable:
         schema = self.silver_schemas.get(feed.name, feed.schema)
-        return self._table(f"{self.root}/silver/{feed.name}", lambda p: SnapshotTable(self.spark, p, schema, new=self.new))
+        return self._table(
+            f"{self.root}/silver/{feed.name}",
+            lambda p: SnapshotTable(self.spark, p, schema, new=self.new, keys=feed.keys, buckets=self.silver_buckets),
+        )
 
     def rejects(self, feed: Feed) -> AppendTable:
         return self._table(
@@ -178,21 +186,14 @@ class Warehouse:
         for name, table in self.snapshot_tables().items():
             layer, short = name.split(".")
             cols = ", ".join(f"`{f.name}`" for f in table.schema.fields)
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {prefix}_{layer}.{short} AS SELECT {cols} FROM parquet.`{table.current_path()}`"
-            )
-            names.append(f"{prefix}_{layer}.{short}")
+            names.append(_view(self.spark, f"{prefix}_{layer}.{short}", table.schema, cols, table.paths()))
         for feed in self.feeds.values():
             bronze, stamp = self.bronze(feed), f"`{feed.batch_column}`"
             # Folder names hold the stamps in UTC; read as text, they mean the same in every session.
             utc = f"CAST(CAST({stamp} AS STRING) || 'Z' AS TIMESTAMP) AS {stamp}"
             text = ", ".join(f"`{c}`" for c in feed.raw_columns)
-            rows = f"SELECT {text}, {utc} FROM parquet.`{bronze.path}`"
-            if not bronze.holds_batches():
-                nothing = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in bronze.schema.fields)
-                rows = f"SELECT {', '.join(nothing)} WHERE false"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}_bronze.{feed.name} AS {rows}")
-            names.append(f"{prefix}_bronze.{feed.name}")
+            held = [bronze.path] if bronze.exists() else []
+            names.append(_view(self.spark, f"{prefix}_bronze.{feed.name}", bronze.schema, f"{text}, {utc}", held))
         return names
 
     def provision(self) -> None:
@@ -202,3 +203,13 @@ class Warehouse:
         reads as empty with its declared schema, and its first write creates it.
         """
         self.qc.truncate()
+
+
+def _view(spark: SparkSession, name: str, schema: StructType, columns: str, paths: list[str]) -> str:
+    """A view of the files in ``paths``, or an empty one where there are none."""
+    rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{p}`" for p in paths)
+    if not paths:
+        nothing = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+        rows = f"SELECT {', '.join(nothing)} WHERE false"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+    return name

@@ -1,11 +1,16 @@
 """Loading a folder of CSV files. All names and rows are made up for the test."""
 
+import os
+
 import pytest
 
 from stratum.__main__ import main
 from stratum.feeds import DEPARTMENTS, FEEDS, HIRED_EMPLOYEES
+from stratum.plans.audit import TaskFailed
+from stratum.plans.ingest import ingest_folder
 from stratum.plans.nightly import load_folder
 from stratum.plans.refine import refine_pending
+from stratum.sources.tables import AppendTable
 from stratum.sources.warehouse import Warehouse
 
 FILES = {
@@ -70,3 +75,36 @@ def test_commands_that_ingest_need_a_source(tmp_path):
     for command in ("nightly", "load", "ingest"):
         with pytest.raises(SystemExit):
             main([command, "--warehouse", str(tmp_path)])
+
+
+def bronze(wh):
+    return sorted((r.id or "", str(r.process_date)) for r in wh.bronze(HIRED_EMPLOYEES).read().collect())
+
+
+def test_each_file_is_loaded_once_however_late_and_after_a_stop(spark, tmp_path, landing, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    assert ingest_folder(spark, wh, landing, "hired_employees").source_count == 6
+    assert ingest_folder(spark, wh, landing, "hired_employees").source_count == 0
+    before = bronze(wh)
+    # One late file joins a known time and another is older than all; both have an old file time.
+    for at in ("2021-11-01 00%3A00%3A00", "2021-10-30 00%3A00%3A00"):
+        folder = tmp_path / "landing" / "hired_employees" / f"landed_at={at}"
+        folder.mkdir(exist_ok=True)
+        (folder / "late.csv").write_text("88,Late,2021-01-01,1,1\n")
+        os.utime(folder / "late.csv", (1, 1))
+
+    append = AppendTable.append
+
+    def stopping(self, *args):
+        append(self, *args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(AppendTable, "append", stopping)
+    with pytest.raises(TaskFailed):  # the rows are written, but the run doesn't get to remember the files
+        ingest_folder(spark, wh, landing, "hired_employees")
+    monkeypatch.setattr(AppendTable, "append", append)
+    wh = Warehouse(spark, wh.root)
+    assert ingest_folder(spark, wh, landing, "hired_employees").source_count == 2
+    assert ingest_folder(spark, wh, landing, "hired_employees").source_count == 0
+    assert sorted(set(bronze(wh)) - set(before)) == [("88", "2021-10-30 00:00:00"), ("88", "2021-11-01 00:00:00")]
+    assert len(bronze(wh)) == 8

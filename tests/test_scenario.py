@@ -13,7 +13,7 @@ import pytest
 from stratum.feeds import HIRED_EMPLOYEES
 from stratum.plans.audit import TaskFailed
 from stratum.plans.check import run_quality_suite
-from stratum.plans.ingest import ingest_landed
+from stratum.plans.ingest import ingest_file, ingest_landed
 from stratum.plans.publish import publish
 from stratum.plans.refine import refine_batch
 from stratum.sources.tables import fresh_location
@@ -46,6 +46,14 @@ BATCH_2 = [
 T0, T1, T2 = (dt.datetime(2021, 11, d, tzinfo=dt.timezone.utc) for d in (1, 2, 3))
 
 
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop(*_, **__):
+    raise Stop
+
+
 def landed(spark, feed, name, lines, at):
     return spark.createDataFrame(
         [(feed, name, i + 1, t, at) for i, t in enumerate(lines)],
@@ -178,16 +186,26 @@ def test_refine_of_an_empty_history_logs_zero_counts(spark):
     assert w.silver(HIRED_EMPLOYEES).read().count() == 0
 
 
-def test_ingest_after_a_stop_before_logging_appends_nothing_twice(spark):
-    from stratum.sources.landed import feed_rows
-
+def test_ingest_after_a_stop_appends_nothing_twice(spark, monkeypatch):
     w = Warehouse(spark, fresh_location(spark, "stop"), new=True)
-    lines = landed(spark, "jobs", "j.csv", JOBS, T0)
-    # A run that appended the delivery and stopped before writing its log row.
-    w.bronze(w.feeds["jobs"]).append(feed_rows(lines, w.feeds["jobs"]))
-    assert ingest_landed(spark, w, lines, "jobs").count() == 0
-    assert w.bronze(w.feeds["jobs"]).read().count() == len(JOBS)
-    assert [(r.task_name, r.source_count) for r in w.log.read().collect()] == [("ingest_jobs", len(JOBS))]
+    jobs, lines = w.feeds["jobs"], landed(spark, "jobs", "j.csv", JOBS, T0)
+    monkeypatch.setattr(w.log, "append", stop)
+    with pytest.raises(Stop):  # the delivery is appended, and its log row isn't written
+        ingest_landed(spark, w, lines, "jobs")
+    w = Warehouse(spark, w.root)
+    # A second file of the same time had not been appended when the run stopped.
+    lines = lines.unionByName(landed(spark, "jobs", "more.csv", ["3,Clerk"], T0))
+    assert [r.file_name for r in ingest_landed(spark, w, lines, "jobs").collect()] == ["more.csv"]
+    assert sorted(r.jobs for r in w.bronze(jobs).read().collect()) == ["Analyst", "Clerk", "Engineer"]
+    assert sorted((r.task_name, r.source_count) for r in w.log.read().collect()) == [("ingest_jobs", 1), ("ingest_jobs", len(JOBS))]
+
+
+def test_a_file_by_path_does_not_hide_waiting_deliveries(spark, tmp_path):
+    w = Warehouse(spark, fresh_location(spark, "waiting"), new=True)
+    (tmp_path / "jobs.csv").write_text("7,Clerk\n")
+    ingest_file(spark, w, str(tmp_path / "jobs.csv"), "jobs")
+    assert ingest_landed(spark, w, landed(spark, "jobs", "j.csv", JOBS, T0), "jobs").count() == 1
+    assert w.bronze(w.feeds["jobs"]).read().count() == 3
 
 
 def test_a_repeated_restart_finds_nothing_pending(spark):
@@ -209,10 +227,6 @@ def test_a_repeated_restart_finds_nothing_pending(spark):
     assert wh.log.read().count() == logged
 
 
-class Stop(Exception):
-    """Stands for a job that is killed."""
-
-
 def _bronze_of_three_batches(spark):
     w = Warehouse(spark, fresh_location(spark, "restart"), new=True)
     rows = [(str(i), f"job {i} of {b}", dt.datetime(2021, 1, 1 + b, tzinfo=dt.timezone.utc)) for b in range(3) for i in range(b, b + 3)]

@@ -1,8 +1,12 @@
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
 from pyspark.sql import functions as F
 
 from stratum.feeds import JOBS
+from stratum.plans.refine import refine_batch
 from stratum.queries.jobs import set_up_tables
-from stratum.sources.tables import SnapshotTable, fresh_location, read_table
+from stratum.sources.tables import CommitConflict, SnapshotTable, fresh_location, read_table
 from stratum.sources.warehouse import Warehouse
 
 
@@ -69,3 +73,53 @@ def test_set_up_keeps_rows_and_empties_the_quality_results(spark, sf0001):
         ("silver", "hired_employees"): read_table(spark, sf0001, "current_hires").count(),
         ("gold", "log_table"): read_table(spark, sf0001, "task_log").count(),
     }
+
+
+def test_of_two_writers_of_one_version_the_second_fails(spark):
+    path = fresh_location(spark, "writers")
+    first, second = (SnapshotTable(spark, path, spark.range(1).schema) for _ in range(2))
+    assert first.version() is second.version() is None
+    first.overwrite(spark.range(3))
+    with pytest.raises(CommitConflict):
+        second.overwrite(spark.range(5))
+    assert second.read().count() == SnapshotTable(spark, path, first.schema).read().count() == 3
+    second.overwrite(spark.range(7))  # now it builds on the version that won
+    assert SnapshotTable(spark, path, first.schema).read().count() == 7
+
+
+def test_jobs_that_log_at_the_same_time_lose_nothing(spark):
+    path = fresh_location(spark, "log")
+
+    def job(n):
+        log = SnapshotTable(spark, path, spark.range(1).schema)
+        for i in range(5):
+            log.append(spark.range(10 * n + i, 10 * n + i + 1))
+
+    with ThreadPoolExecutor(3) as jobs:
+        list(jobs.map(job, range(3)))
+    found = sorted(r.id for r in SnapshotTable(spark, path, spark.range(1).schema).read().collect())
+    assert found == [10 * n + i for n in range(3) for i in range(5)]
+
+
+def test_a_refine_rewrites_only_the_buckets_it_touches(spark):
+    wh = Warehouse(spark, fresh_location(spark, "buckets"), new=True)
+    rows = "SELECT string(id) AS id, 'job ' || id AS jobs, timestamp_seconds({}) AS process_date FROM range({}, {})"
+    wh.bronze(JOBS).append(spark.sql(rows.format(1_600_000_000, 0, 1000)))
+    refine_batch(spark, wh, "jobs", "refine_jobs")
+    before = set(wh.silver(JOBS).read().inputFiles())
+    for plan_rows, (start, stop) in enumerate([(998, 1002), (5, 6)]):  # by a join of all, and by a broadcast
+        wh.bronze(JOBS).append(spark.sql(rows.format(1_600_000_001 + plan_rows, start, stop)).withColumn("jobs", F.lit("new")))
+        refine_batch(spark, wh, "jobs", "refine_jobs", broadcast_max_rows=plan_rows)
+        after = set(wh.silver(JOBS).read().inputFiles())
+        assert len(before) > len(before & after) >= len(before) - 2 * (stop - start)
+        before = after
+    found = {r.id: r.jobs for r in Warehouse(spark, wh.root).silver(JOBS).read().collect()}
+    assert found == {i: "new" if i in (5, 998, 999, 1000, 1001) else f"job {i}" for i in range(1002)}
+
+
+def test_batches_are_found_without_reading_rows(spark):
+    table = Warehouse(spark, fresh_location(spark, "stamps")).bronze(JOBS)
+    assert table.batches() == []
+    stamps = [1635724800000001, -1, 1635724800000000]
+    table.append(spark.createDataFrame([(s,) for s in stamps], "s long").selectExpr("'1' id", "'a' jobs", "timestamp_micros(s) process_date"))
+    assert table.batches() == sorted(stamps)
