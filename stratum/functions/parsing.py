@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 # ASCII decimal digits, nothing else.
 INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
-# A calendar date at the start of the text: yyyy, yyyy-m or yyyy-m-d, alone or
-# followed by 'T' or a space and anything (a time, a zone); surrounding white
-# space is ignored. Group 1 is the date itself.
-DATE_TEXT = r"(?s)^\s*([0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2})?)?)(?:[T ].*|\s*)$"
+# A calendar date at the start of the text: yyyy, yyyy-m or yyyy-m-d. Only the
+# last may be followed by 'T' or a space and anything (a time, a zone); surrounding
+# white space is ignored. Group 1 is the date itself.
+DATE_TEXT = r"(?s)^\s*([0-9]{4}(?:-[0-9]{1,2}){0,2})(?:(?<=-[0-9]{1,2}-[0-9]{1,2})[T ].*|\s*)$"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -48,8 +48,8 @@ def to_int_strict(c: str | Column, name: str) -> Column:
 def to_date(c: str | Column) -> Column:
     """The calendar date written at the start of a hire-time text.
 
-    Accepts yyyy, yyyy-m or yyyy-m-d, alone or followed by 'T' or a space and
-    anything; any zone suffix is ignored, so '2021-04-01T01:00:00+02:00' is
+    Accepts yyyy, yyyy-m or yyyy-m-d, the last also followed by 'T' or a space
+    and anything; any zone suffix is ignored, so '2021-04-01T01:00:00+02:00' is
     2021-04-01. Invalid dates ('2021-02-30'), other layouts ('31/12/2021') and
     other text give NULL. One regular-expression match per value: the
     extracted date text (empty when the layout does not match) is cast with

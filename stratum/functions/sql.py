@@ -7,7 +7,7 @@ Spark code, what the query returns; the SQL targets DuckDB.
 from __future__ import annotations
 
 INT_RE = r"^\s*([+-]?[0-9]+)\s*$"
-DATE_RE = r"(?s)^\s*([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?(?:[T ].*|\s*)$"
+DATE_RE = r"(?s)^\s*([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[T ].*)?)?)?\s*$"
 
 
 def int_sql(x: str) -> str:

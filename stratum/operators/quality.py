@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.parsing import audit_time
+from stratum.functions.parsing import audit_time, to_int
 from stratum.operators.dedupe import last_record_per_key
 
 
@@ -40,6 +40,21 @@ def approx_distinct_with_null(col: str, rsd: float = 0.01) -> Column:
     return F.approx_count_distinct(col, rsd) + F.coalesce(F.max(F.col(col).isNull().cast("int")), F.lit(0))
 
 
+def key_sketch(key: str) -> Column:
+    """A theta sketch of the different whole-number ids, about 1% exact; sketches can be merged and subtracted."""
+    return F.theta_sketch_agg(to_int(F.col(key).cast("string")).cast("bigint"), 15)
+
+
+def missing_keys(sketches: DataFrame, typed: DataFrame, key: str = "id") -> DataFrame:
+    """One row: about how many ids of the sketched batches the typed table lacks, and the other way round.
+
+    ``sketches`` holds a :func:`key_sketch` for each batch in ``sketch``.
+    """
+    sides = sketches.agg(F.theta_union_agg("sketch", 15).alias("raw")).crossJoin(typed.agg(key_sketch(key).alias("typed")))
+    lacks = lambda a, b: F.theta_sketch_estimate(F.theta_difference(a, b)).cast("double")
+    return sides.select(lacks("raw", "typed").alias("missing_typed"), lacks("typed", "raw").alias("missing_raw"))
+
+
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column_name, rows, nulls) for every column, from a single aggregate pass.
 

@@ -194,3 +194,25 @@ def quarter_restatements(survivors: DataFrame, year: int = 2021, stamp: str = "p
     return changes.withColumn("hired_after", after).select(
         stamp, "department_id", "quarter", (F.col("hired_after") - F.col("change")).alias("hired_before"), "hired_after"
     )
+
+
+OUTCOMES = ("no job id", "unknown job", "no department id", "unknown department", "undated", "other year", "counted")
+
+
+def coverage(hires: DataFrame, jobs: DataFrame, departments: DataFrame, year: int) -> DataFrame:
+    """Hires for each outcome in the quarter report of ``year``: counted, or the first reason why not.
+
+    Hires are counted by their ids and whether their date fits before they meet
+    the dimensions, so the joins see few rows. Every outcome has a row.
+    """
+    hired = to_date("datetime")
+    dated = F.when(hired.isNull(), "undated").when(F.year(hired) != year, "other year").otherwise("counted")
+    found = hires.groupBy("job_id", "department_id", dated.alias("_dated")).agg(F.count(F.lit(1)).alias("_n"))
+    for key, names in (("job_id", jobs), ("department_id", departments)):
+        found = found.join(names.select(F.col("id").alias(key), F.lit(True).alias(f"_known_{key}")), key, "left")
+    outcome = F.when(F.col("job_id").isNull(), "no job id").when(F.col("_known_job_id").isNull(), "unknown job")
+    outcome = outcome.when(F.col("department_id").isNull(), "no department id")
+    outcome = outcome.when(F.col("_known_department_id").isNull(), "unknown department").otherwise(F.col("_dated"))
+    return found.groupBy().agg(
+        *[F.coalesce(F.sum(F.when(outcome == o, F.col("_n"))), F.lit(0)).alias(o) for o in OUTCOMES]
+    ).unpivot([], list(OUTCOMES), "outcome", "hires")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stratum.feeds import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
 from stratum.operators.quality import duplicate_key_metrics, null_parity_metrics, reconcile_metrics, verdict
+from stratum.plans.summaries import newest_records
 from stratum.sources.warehouse import Warehouse
 
 DUPLICATES = "Duplicates of records in Silver"
@@ -31,8 +32,12 @@ COLUMN_PREFIX = {"jobs": "jobs", "departments": "department", "hired_employees":
 
 
 def warehouse_pairs(wh: Warehouse):
-    """(name, feed, bronze, silver) of the three HR feeds in a warehouse."""
-    return [(f.name, f, wh.bronze(f).read(), wh.silver(f).read()) for f in (JOBS, DEPARTMENTS, HIRED_EMPLOYEES)]
+    """(name, feed, bronze, silver) of the three HR feeds in a warehouse.
+
+    In place of its whole history bronze gives the newest record of each raw id,
+    which has the same ids and is all that the checks compare.
+    """
+    return [(f.name, f, newest_records(wh, f), wh.silver(f).read()) for f in (JOBS, DEPARTMENTS, HIRED_EMPLOYEES)]
 
 
 def _short(table: Column) -> Column:

@@ -25,7 +25,8 @@ the recorded batch and adds the log rows that are missing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -174,15 +175,15 @@ def restore_log(spark: SparkSession, wh: Warehouse, feed: Feed) -> None:
 def pending_stamps(spark: SparkSession, wh: Warehouse, feed_name: str, task_name: str) -> list[int]:
     """Bronze batch stamps newer than the newest batch applied to silver, oldest first.
 
-    Where silver doesn't say which one that is (a table filled by other means),
-    those newer than the start of the last successful run of ``task_name``.
+    All of them where silver was never written. Where it doesn't say which batch
+    that is (a table filled by other means), those newer than the start of the last successful run of ``task_name``.
 
     Stamps travel as exact microseconds since the epoch (``unix_micros``): a
     timestamp brought to Python and back could shift in an ambiguous local hour.
     """
     feed = get_feed(feed_name, wh.feeds)
     upto = (wh.silver(feed).note() or {}).get("applied_upto")
-    if upto is None:
+    if upto is None and wh.silver(feed).exists():
         upto = spark.range(1).select(F.unix_micros(last_success(wh.log.read(), task_name))).first()[0]
     return [stamp for stamp in wh.bronze(feed).batches() if upto is None or stamp > upto]
 
@@ -217,6 +218,17 @@ def refine_pending(
     return [refine_batch(spark, wh, feed_name, task_name, stamp=s, clock=clock, **options) for s in stamps]
 
 
+def refine_side_by_side(spark: SparkSession, wh: Warehouse, feed_names: Sequence[str], **options) -> None:
+    """:func:`refine_pending` for several feeds at the same time, each a job of its own.
+
+    All of them finish, and log, before the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(feed_names)) as jobs:
+        runs = [jobs.submit(refine_pending, spark, wh, name, f"refine_{name}", **options) for name in feed_names]
+    for run in runs:
+        run.result()
+
+
 def refine_all_pending(
     spark: SparkSession,
     wh: Warehouse,

@@ -40,3 +40,10 @@ SELECT file_name, landed_at, feed, count(*) AS lines,
 FROM (SELECT DISTINCT ON (file_name, landed_at, line_no) * FROM landed_lines)
 GROUP BY file_name, landed_at, feed
 """
+
+MALFORMED_LINES_SQL = f"""
+SELECT feed, file_name, landed_at, line_no, text, CAST({_N} AS INTEGER) AS fields,
+       CASE WHEN {_N} < {_W} THEN 'short' ELSE 'long' END AS problem
+FROM (SELECT DISTINCT ON (file_name, landed_at, line_no) * FROM landed_lines)
+WHERE text <> '' AND {_N} <> {_W}
+"""

@@ -21,11 +21,14 @@ from stratum.operators.quality import duplicate_key_metrics, verdict
 from stratum.operators.refine import collapse_batches
 from stratum.operators.runlog import last_success
 from stratum.plans import check
-from stratum.plans.audit import TaskFailed
+from stratum.plans.audit import TaskFailed, utc_now
 from stratum.plans.ingest import ingest_landed
 from stratum.plans.publish import publish
-from stratum.plans.refine import refine_batch, refine_pending
+from stratum.plans.refine import refine_batch, refine_pending, refine_side_by_side
+from stratum.plans.summaries import missing_key_estimates
+from stratum.plans.withdraw import withdraw
 from stratum.queries.hr import current_hires, raw
+from stratum.queries import ingest as ingest_queries
 from stratum.queries import refine as refine_queries
 from stratum.queries.refine import _NEWEST_SURVIVORS, _RAW_ORDER, _upsert_sql
 from stratum.queries.reports import HIRES_BY_QUARTER_SQL, hires_by_quarter
@@ -157,6 +160,33 @@ def refine_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return _replayed(spark, folder, JOBS, one_pass=False)
 
 
+def refine_feeds_side_by_side(spark: SparkSession, folder: str) -> DataFrame:
+    """The run-log rows of three jobs that rebuild the typed tables at the same time, each all batches of its feed."""
+    wh = warehouse(spark, folder)
+    load_bronze(spark, folder, wh, *FEEDS.values())
+    load_log(spark, folder, wh)
+    began = utc_now()
+    refine_side_by_side(spark, wh, list(FEEDS), one_pass=True)
+    return wh.log.read().where(F.col("start_date") >= F.lit(began))
+
+
+def withdraw_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed hires that vanish or get other values back when the second-newest raw batch is withdrawn."""
+    wh = warehouse(spark, folder)
+    load_bronze(spark, folder, wh, HIRED_EMPLOYEES)
+    refine_pending(spark, wh, HIRED_EMPLOYEES.name, HIRE_REFINE, one_pass=True)
+    stamps = wh.bronze(HIRED_EMPLOYEES).batches()
+    changes = withdraw(spark, wh, HIRED_EMPLOYEES.name, stamps[-2] if len(stamps) > 1 else None)
+    return changes.select(F.col("id").cast("int"), "action", *HIRED_EMPLOYEES.value_columns)
+
+
+def approx_missing_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed: about how many raw ids the typed table lacks, and typed ids the raw history, from a sketch of each batch."""
+    wh = _publish_warehouse(spark, folder)
+    load_bronze(spark, folder, wh, JOBS, DEPARTMENTS, HIRED_EMPLOYEES)
+    return missing_key_estimates(wh, [JOBS, DEPARTMENTS, HIRED_EMPLOYEES])
+
+
 def cast_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Raw hire rows whose ids do not cast, written to the quarantine table beside silver and read back."""
     wh = warehouse(spark, folder)
@@ -203,6 +233,14 @@ def ingest_jobs_file(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest_feed(spark, folder, JOBS)
 
 
+def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed lines that the ingest of all feeds padded or cut, kept whole for review."""
+    wh = warehouse(spark, folder)
+    for name in FEEDS:
+        ingest_landed(spark, wh, _landed(spark, folder), name)
+    return wh.malformed.read()
+
+
 def bronze_append(spark: SparkSession, folder: str) -> DataFrame:
     """Landed hire files parsed, stamped and appended to the existing raw hire history."""
     wh = warehouse(spark, folder)
@@ -334,3 +372,17 @@ REPLAY_ALL_BATCHES_SQL = refine_queries.REPLAY_ALL_BATCHES_SQL
 REFINE_DEPARTMENTS_SQL = refine_queries.REFINE_DEPARTMENTS_SQL
 REFINE_JOBS_SQL = refine_queries.REFINE_JOBS_SQL
 CAST_REJECTS_SQL = refine_queries.CAST_REJECTS_SQL
+MALFORMED_LINES_SQL = ingest_queries.MALFORMED_LINES_SQL
+
+_STAMPS = "(SELECT DISTINCT process_date FROM raw_hires)"
+_FAULTY = f"(SELECT process_date FROM {_STAMPS} ORDER BY process_date DESC LIMIT 1 OFFSET 1)"
+_NEWEST = f"{_ID} IS NOT NULL"
+WITHDRAW_BATCH_SQL = f"""
+WITH before AS {hire_survivors_sql("raw_hires", _ID, ["process_date"] + _RAW_ORDER, _NEWEST)},
+after AS {hire_survivors_sql("raw_hires", _ID, ["process_date"] + _RAW_ORDER, f"{_NEWEST} AND process_date <> {_FAULTY}")}
+SELECT b.id, CASE WHEN a.id IS NULL THEN 'removed' ELSE 'restored' END AS action,
+       a.name, a.datetime, a.department_id, a.job_id
+FROM before b LEFT JOIN after a ON a.id = b.id
+WHERE (SELECT count(*) FROM {_STAMPS}) > 1
+  AND (a.id IS NULL OR (a.name, a.datetime, a.department_id, a.job_id) IS DISTINCT FROM (b.name, b.datetime, b.department_id, b.job_id))
+"""

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.feeds import HIRED_EMPLOYEES
+from stratum.feeds import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
 from stratum.functions.parsing import to_date
 from stratum.functions.sql import date_sql, hire_survivors_sql, int_sql, refined_dimension_sql
 from stratum.operators import reports as ops
+from stratum.operators.lookups import with_name_on
 from stratum.operators.refine import batch_survivors
 from stratum.queries.hr import (
     current_hires,
     departments_by_id,
     jobs_by_id,
     known,
+    raw,
     raw_hires,
     refined_departments,
     refined_jobs,
@@ -286,3 +288,49 @@ SELECT * FROM (
          lag(n, 1, 0) OVER (PARTITION BY department_id, q ORDER BY moment) AS hired_before, n AS hired_after FROM g)
 WHERE hired_before <> hired_after
 """
+
+
+def names_at_hire(spark: SparkSession, folder: str) -> DataFrame:
+    """Every typed hire with the department name and job title that were valid on its hire date."""
+    hires = current_hires(spark, folder).select("id", "datetime", "department_id", "job_id")
+    for feed, key, value, name in (
+        (DEPARTMENTS, "department_id", "department", "department_then"),
+        (JOBS, "job_id", "jobs", "job_then"),
+    ):
+        hires = with_name_on(hires, raw(spark, folder, feed), feed, key, value, to_date("datetime"), name)
+    return hires
+
+
+def _name_then_sql(table: str, key: str, value: str) -> str:
+    return f"""(SELECT {value} FROM {table} r
+  WHERE {int_sql("r.id")} = h.{key} AND CAST(r.process_date AT TIME ZONE 'UTC' AS DATE) <= {_HIRE_DATE}
+  ORDER BY r.process_date DESC, r.id DESC, {value} DESC NULLS LAST LIMIT 1)"""
+
+
+NAMES_AT_HIRE_SQL = f"""
+SELECT h.id, h.datetime, h.department_id, h.job_id,
+  {_name_then_sql("raw_departments", "department_id", "department")} AS department_then,
+  {_name_then_sql("raw_jobs", "job_id", "jobs")} AS job_then
+FROM current_hires h
+"""
+
+
+def report_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many typed hires the 2021 quarter report counts, and for what reason it leaves out the others."""
+    return ops.coverage(current_hires(spark, folder), jobs_by_id(spark, folder), departments_by_id(spark, folder), REPORT_YEAR)
+
+
+REPORT_COVERAGE_SQL = f"""
+SELECT outcome, count(found) AS hires
+FROM (VALUES ('no job id'), ('unknown job'), ('no department id'), ('unknown department'), ('undated'), ('other year'), ('counted')) o(outcome)
+LEFT JOIN (
+  SELECT CASE WHEN h.job_id IS NULL THEN 'no job id'
+    WHEN h.job_id NOT IN (SELECT id FROM {_JOBS}) THEN 'unknown job'
+    WHEN h.department_id IS NULL THEN 'no department id'
+    WHEN h.department_id NOT IN (SELECT id FROM {_DEPTS}) THEN 'unknown department'
+    WHEN {_HIRE_DATE} IS NULL THEN 'undated'
+    WHEN year({_HIRE_DATE}) <> {REPORT_YEAR} THEN 'other year'
+    ELSE 'counted' END AS found
+  FROM current_hires h) ON found = outcome
+GROUP BY outcome
+"""

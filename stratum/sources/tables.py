@@ -277,25 +277,49 @@ class AppendTable:
         self.batch_column = batch_column
         self.by_load = by_load
         self._exists = False if new else None
+        self._withdrawn: set[tuple[int, str]] | None = set() if new else None
 
     def exists(self) -> bool:
         if not self._exists:
             self._exists = bool(_folders(self.spark, f"{self.path}/{self.batch_column}=*"))
         return self._exists
 
-    def read(self) -> DataFrame:
+    def read(self, loads: Collection[tuple[int, str]] | None = None, with_load: bool = False) -> DataFrame:
+        """All rows, or those of the given loads; ``with_load`` adds the name of each row's load."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
         # An explicit schema keeps the stamp a timestamp; inferring partition
         # values would turn microsecond stamps into text.
         schema = StructType([*self.schema.fields, StructField(LOAD, StringType())]) if self.by_load else self.schema
-        return self.spark.read.schema(schema).option("timeZone", "UTC").parquet(self.path).select(*self.schema.names)
+        rows = self.spark.read.schema(schema).option("timeZone", "UTC").parquet(self.path)
+        # Both conditions are on partitions, so files that they leave out aren't read.
+        name = F.concat_ws(":", F.unix_micros(self.batch_column), LOAD) if self.by_load else None
+        listed = lambda found: [f"{stamp}:{load}" for stamp, load in found]
+        if loads is not None:
+            rows = rows.where(name.isin(listed(loads)))
+        if self.by_load and (gone := self.withdrawn()):
+            rows = rows.where(~name.isin(listed(gone)))
+        return rows.select(*self.schema.names, *[LOAD] * with_load)
+
+    def withdrawn(self) -> set[tuple[int, str]]:
+        """Loads that no longer count."""
+        if self._withdrawn is None:
+            found = _folders(self.spark, f"{self.path}/_withdrawn")
+            self._withdrawn = {tuple(r) for r in self.spark.read.parquet(*found).collect()} if found else set()
+        return self._withdrawn
+
+    def withdraw(self, stamp: int) -> None:
+        """Leave out a batch from now on. Its files stay where they are; rows loaded later for its stamp count again."""
+        gone = [load for load in self.loads() if load[0] == stamp]
+        self.spark.createDataFrame(gone, "stamp long, load string").write.mode("append").parquet(f"{self.path}/_withdrawn")
+        self._withdrawn = self.withdrawn() | set(gone)
 
     def loads(self) -> list[tuple[int, str]]:
         """Batch stamp (microseconds since the epoch) and name of every load, from folder names alone."""
         found = [unquote(p).rsplit("/", 2)[1:] for p in _folders(self.spark, f"{self.path}/{self.batch_column}=*/{LOAD}=*")]
         stamped = [(stamp.split("=", 1)[1], load.split("=", 1)[1]) for stamp, load in found]
-        return [(_micros(stamp), load) for stamp, load in stamped if stamp != "__HIVE_DEFAULT_PARTITION__"]
+        held = [(_micros(stamp), load) for stamp, load in stamped if stamp != "__HIVE_DEFAULT_PARTITION__"]
+        return [load for load in held if load not in self.withdrawn()]
 
     def batches(self) -> list[int]:
         """The batch stamps held, oldest first, in microseconds since the epoch; no row is read."""

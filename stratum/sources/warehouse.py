@@ -1,6 +1,7 @@
 """Layout of a layered warehouse in one folder: bronze, silver and gold tables.
 
 ``<root>/bronze/<feed>``  raw history, append-only, one partition per batch and load
+``<root>/bronze/malformed_lines``  landed lines with too few or too many fields
 ``<root>/silver/<feed>``  typed current state, committed snapshots in buckets by key
 ``<root>/silver/<feed>_rejects``  raw rows whose keys or ids failed to cast
 ``<root>/gold/<report>``  reports, committed snapshots
@@ -24,7 +25,7 @@ from pyspark.sql.types import (
 )
 
 from stratum.feeds import FEEDS, Feed
-from stratum.sources.tables import AppendTable, SnapshotTable
+from stratum.sources.tables import LOAD, AppendTable, SnapshotTable
 
 LOG_SCHEMA = StructType(
     [
@@ -55,6 +56,18 @@ ABOVE_MEAN_SCHEMA = StructType(
     ]
 )
 
+MALFORMED_SCHEMA = StructType(
+    [
+        StructField("feed", StringType()),
+        StructField("file_name", StringType()),
+        StructField("landed_at", TimestampType()),
+        StructField("line_no", IntegerType()),
+        StructField("text", StringType()),
+        StructField("fields", IntegerType()),
+        StructField("problem", StringType()),
+    ]
+)
+
 WEEKLY_HIRES_SCHEMA = StructType(
     [StructField("department_id", IntegerType()), StructField("week_start", DateType()), StructField("hires", LongType())]
 )
@@ -117,12 +130,34 @@ class Warehouse:
             lambda p: SnapshotTable(self.spark, p, schema, new=self.new, keys=feed.keys, buckets=self.silver_buckets),
         )
 
+    def newest_records(self, feed: Feed) -> SnapshotTable:
+        """The newest raw record of each key, kept for the quality checks."""
+        return self._table(
+            f"{self.root}/bronze/{feed.name}_newest",
+            lambda p: SnapshotTable(self.spark, p, bronze_schema(feed), new=self.new, keys=feed.keys, buckets=self.silver_buckets),
+        )
+
+    def key_sketches(self, feed: Feed) -> AppendTable:
+        """A sketch of the ids of each raw batch, with the loads that it covers."""
+        schema = StructType.fromDDL(f"loads array<string>, sketch binary, {feed.batch_column} timestamp")
+        return self._table(
+            f"{self.root}/bronze/{feed.name}_keys", lambda p: AppendTable(self.spark, p, schema, feed.batch_column, new=self.new)
+        )
+
     def rejects(self, feed: Feed) -> AppendTable:
         return self._table(
             f"{self.root}/silver/{feed.name}_rejects",
             lambda p: AppendTable(self.spark, p, rejects_schema(feed), feed.batch_column, new=self.new),
         )
 
+    @property
+    def malformed(self) -> AppendTable:
+        """Landed lines that ingest padded or cut, kept for review with their full text."""
+        return self._table(
+            f"{self.root}/bronze/malformed_lines",
+            lambda p: AppendTable(self.spark, p, MALFORMED_SCHEMA, "landed_at", new=self.new, by_load=True),
+        )
+
     def gold(self, name: str, schema: StructType) -> SnapshotTable:
         return self._table(f"{self.root}/gold/{name}", lambda p: SnapshotTable(self.spark, p, schema, new=self.new))
 
@@ -193,7 +228,9 @@ class Warehouse:
             utc = f"CAST(CAST({stamp} AS STRING) || 'Z' AS TIMESTAMP) AS {stamp}"
             text = ", ".join(f"`{c}`" for c in feed.raw_columns)
             held = [bronze.path] if bronze.exists() else []
-            names.append(_view(self.spark, f"{prefix}_bronze.{feed.name}", bronze.schema, f"{text}, {utc}", held))
+            gone = ", ".join(f"'{at}:{load}'" for at, load in bronze.withdrawn())
+            where = f" WHERE unix_micros({utc.rsplit(' AS ', 1)[0]}) || ':' || {LOAD} NOT IN ({gone})" if gone else ""
+            names.append(_view(self.spark, f"{prefix}_bronze.{feed.name}", bronze.schema, f"{text}, {utc}", held, where))
         return names
 
     def provision(self) -> None:
@@ -205,9 +242,9 @@ class Warehouse:
         self.qc.truncate()
 
 
-def _view(spark: SparkSession, name: str, schema: StructType, columns: str, paths: list[str]) -> str:
+def _view(spark: SparkSession, name: str, schema: StructType, columns: str, paths: list[str], where: str = "") -> str:
     """A view of the files in ``paths``, or an empty one where there are none."""
-    rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{p}`" for p in paths)
+    rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{p}`{where}" for p in paths)
     if not paths:
         nothing = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
         rows = f"SELECT {', '.join(nothing)} WHERE false"

@@ -1,6 +1,9 @@
 import datetime as dt
 
+import duckdb
+
 from stratum.functions.parsing import to_date, to_int
+from stratum.functions.sql import date_sql
 from stratum.sources.landed import field_count, parse_lines
 
 
@@ -24,11 +27,14 @@ def test_hire_date_rule(spark):
         "2021-12-31T23:30:00Z": d(2021, 12, 31), "2021-02-28 ": d(2021, 2, 28),
         "2021-02-30": None, "2021-13-01": None, "31/12/2021": None, "N/A": None, "": None,
         "20210-01-01": None, "+2021-01-01": None, "2021-01-01x": None, "tomorrow": None,
+        "2021-04": d(2021, 4, 1), "2021-04 ": d(2021, 4, 1), "2021-04 10:00": None, "2021T10": None, "2021 x": None,
         "0000-00-00 00:00:00": None, "0000-01-01": None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "x string")
     got = dict(df.select("x", to_date("x").alias("v")).collect())
     assert got == cases
+    for text, date in cases.items():
+        assert duckdb.execute(f"SELECT {date_sql('x')} FROM (SELECT ? AS x)", [text]).fetchone() == (date,), text
 
 
 def test_csv_lines_follow_default_reader_rules(spark):

@@ -11,7 +11,7 @@ MODULES = (reports, refine, quality, profiles, runlog, ingest, jobs, streams)
 # Job queries write a warehouse per call; they are compared at the smallest scale only.
 SLOW = {
     "refine_hires", "refine_resume", "refine_catch_up", "ingest_pending_files", "gold_overwrite", "stream_refine_hires",
-    "stream_hires_by_quarter", "refine_departments", "refine_jobs", "replay_all_batches",
+    "stream_hires_by_quarter", "withdraw_batch", "refine_departments", "refine_jobs", "replay_all_batches",
 }
 
 
