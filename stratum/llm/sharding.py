@@ -8,13 +8,14 @@ them whichever dimension it filters on.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from stratum.llm.storage import written
+from stratum.llm.storage import packed, unpacked, written
 
 #: Each dimension is cut into 2 ** LEVELS ranges of about equally many rows.
 LEVELS = 5
@@ -66,12 +67,38 @@ def hilbert_index(coordinates: list[Column], levels: int = LEVELS) -> Column:
     return _with(F.aggregate(F.array(*steps), cell, undo) if steps else cell, interleave)
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column's values; for text that of its first seven bytes. NULL comes first."""
-    value = F.col(name)
-    if isinstance(df.schema[name].dataType, StringType):
-        value = F.conv(F.rpad(F.substring(F.hex(value), 1, 14), 14, "0"), 16, 10)
-    return F.coalesce(value.cast("double"), F.lit(float("-inf")))
+def _numbered(rows: DataFrame, *order: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` written in a global order, and for each partition the ``weight`` of those before it and of all."""
+    ordered = written(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"part": F.spark_partition_id(), "at": F.monotonically_increasing_id() % (1 << 33)}),
+        "in-order",
+    )
+    # A row for each partition of the sort.
+    parts = ordered.groupBy("part").agg(F.sum("weight").alias("n"))
+    before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
+    return ordered, parts.select("part", before.alias("before"), F.sum("n").over(Window.partitionBy()).alias("total"))
+
+
+def _text_cuts(df: DataFrame, name: str, ranges: int) -> Counter:
+    """The values in whose rows ranges end, when rows ordered by whole values are cut into equal ``ranges``, and how many do."""
+    values = df.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("weight")).dropna()
+    ordered, parts = _numbered(values, "value")
+    upto = F.col("before") + F.sum("weight").over(Window.partitionBy("part").orderBy("value"))
+    counted = ordered.join(F.broadcast(parts), "part").select("value", "weight", "total", upto.alias("upto"))
+    ended = F.expr(f"upto * {ranges} div total - (upto - weight) * {ranges} div total").alias("ended")
+    # No more rows than ranges.
+    return Counter({r.value: r.ended for r in counted.select("value", ended).where("ended > 0").collect()})
+
+
+def _cuts(df: DataFrame, dimensions: list[str], ranges: int) -> list[Counter]:
+    """For each dimension the values that end its ranges; a frequent value may end several."""
+    is_text = [isinstance(df.schema[d].dataType, StringType) for d in dimensions]
+    shares = [i / ranges for i in range(1, ranges)]
+    numbers = [F.percentile_approx(F.col(d).cast("double"), shares, 1000) for d, text in zip(dimensions, is_text) if not text]
+    found = iter(df.agg(*numbers).first() if numbers else ())
+    return [_text_cuts(df, d, ranges) if text else Counter(next(found) or []) for d, text in zip(dimensions, is_text)]
 
 
 def assign_shards(df: DataFrame, dimensions: list[str], shards: int, levels: int = LEVELS) -> DataFrame:
@@ -79,38 +106,24 @@ def assign_shards(df: DataFrame, dimensions: list[str], shards: int, levels: int
 
     Shards are runs of the curve; their numbers of rows differ by one at most,
     and slots count from 0 without gaps. All rows stay, repeated ones too, and
-    columns with the names of the added ones are replaced. Rows of one cell,
-    though they be most of the table, are told apart by a number of their own,
-    so they are sorted by many tasks and fill as many shards as they need.
+    columns with the names of the added ones are replaced. A NULL lies in its
+    dimension's first range. Rows of one cell, though they be most of the table,
+    are told apart by a number of their own, so they are sorted by many tasks
+    and fill as many shards as they need.
     """
     columns = [c for c in df.columns if c not in ("curve", "shard", "slot")]
-    numbers = df.select(*[_as_number(df, d).alias(f"d{i}") for i, d in enumerate(dimensions)])
-    shares = [i / (1 << levels) for i in range(1, 1 << levels)]
-    cuts = numbers.agg(*[F.percentile_approx(c, shares, 1000) for c in numbers.columns]).first()
     cells = [
-        sum(((_as_number(df, d) > cut).cast("int") for cut in sorted(set(found or []))), F.lit(0))
-        for d, found in zip(dimensions, cuts)
+        sum((F.when(df[d] > cut, ended).otherwise(0) for cut, ended in cuts.items()), F.lit(0))
+        for d, cuts in zip(dimensions, _cuts(df, dimensions, 1 << levels))
     ]
-    ordered = written(
-        df.select(*[df[c] for c in columns], hilbert_index(cells, levels).alias("curve"), F.monotonically_increasing_id().alias("_row"))
-        .repartitionByRange("curve", "_row")
-        .sortWithinPartitions("curve", "_row")
-        .withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id() % (1 << 33)}),
-        "curve-order",
-    )
-    # A row for each partition of the sort.
-    parts = ordered.groupBy("_part").agg(F.count("*").alias("n"))
-    parts = parts.select(
-        "_part",
-        (F.sum("n").over(Window.orderBy("_part")) - F.col("n")).alias("_before"),
-        F.sum("n").over(Window.partitionBy()).alias("_all"),
-    )
-    rank, total = F.col("_before") + F.col("_at"), F.col("_all")
+    row = F.monotonically_increasing_id().alias("row")
+    placed = df.select(packed(df, columns).alias("doc"), hilbert_index(cells, levels).alias("curve"), row, F.lit(1).alias("weight"))
+    ordered, parts = _numbered(placed, "curve", "row")
     return (
-        ordered.join(F.broadcast(parts), "_part")
-        .withColumn("shard", F.expr(f"cast((_before + _at) * {shards} div _all as int)"))
-        .withColumn("slot", rank - F.expr(f"(shard * _all + {shards - 1}) div {shards}"))
-        .select(*columns, "curve", "shard", "slot")
+        ordered.join(F.broadcast(parts), "part")
+        .withColumn("shard", F.expr(f"cast((before + at) * {shards} div total as int)"))
+        .withColumn("slot", F.expr(f"before + at - (shard * total + {shards - 1}) div {shards}"))
+        .select(*unpacked("doc", columns), "curve", "shard", "slot")
     )
 
 

@@ -44,8 +44,9 @@ def test_scores(spark):
         return " ".join(out)
 
     docs = [(i, text(rng.randint(1, 400))) for i in range(1500)] + [(1, None), (2, ""), (3, " \n"), (3, "w1 é É"), (4, "w1 " * 50_000)]
-    frame = spark.createDataFrame([(*d, "kept", 0.5) for d in docs], "id long, text string, n string, score double").repartition(3)
+    frame = spark.createDataFrame([(*d, "kept", 0.5, "a") for d in docs], "id long, text string, n string, score double, _source string").repartition(3)
     rows = score_texts(frame, F.col("id") % 5 != 1).collect()
+    assert {(r.n, r._source) for r in rows} == {("kept", "a")}
     check_base(rows, docs, lambda i: i % 5 != 1)
     held_out = [r for r in rows if r.id % 5 == 1 and r.n_tokens > 50]
     gain = sum(r.score - r.base_score for r in held_out) / sum(r.n_tokens for r in held_out)
@@ -71,3 +72,12 @@ def test_documents(spark, data_root):
     check_base(rows, [(r.id, r.text) for r in docs.collect()], lambda i: i % 5 != 1)
     held_out = [r for r in rows if r.id % 5 == 1]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_gain_does_not_depend_on_the_file_layout(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select(F.col("doc_id").alias("id"), "text")
+    gains = []
+    for partitions in (1, 64):
+        rows = score_texts(docs.repartition(partitions), F.col("id") % 5 != 1).where("id % 5 = 1").collect()
+        gains.append(sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows))
+    assert min(gains) > 0.9 * max(gains) > 0.1

@@ -18,12 +18,13 @@ def test_the_curve_visits_each_cell_once_by_single_steps(spark, axes, levels):
 
 
 def test_shards_are_even_and_gapless_with_a_hot_cell(spark, tmp_path):
-    rows = [(i, "hot" if i % 3 else f"s{i % 40}", i % 7, "kept") for i in range(1001)]
-    rows += [(5, "hot", 1, "kept")] * 30 + [(None, None, None, None)] * 3
-    frame = spark.createDataFrame(rows, "id long, host string, size long, slot string").repartition(5)
+    rows = [(i, "hot" if i % 3 else f"s{i % 40}", i % 7, "kept", "a", "b", "c") for i in range(1001)]
+    rows += [(5, "hot", 1, "kept", "a", "b", "c")] * 30 + [(None,) * 7] * 3
+    frame = spark.createDataFrame(rows, "id long, host string, size long, slot string, row string, part string, _row string").repartition(5)
     out = assign_shards(frame, ["host", "size"], 7)
     got = out.collect()
     assert Counter((r.id, r.host, r.size) for r in got) == Counter(r[:3] for r in rows)
+    assert Counter((r.row, r.part, r._row) for r in got) == Counter(r[4:] for r in rows)
     sizes = Counter(r.shard for r in got)
     assert sorted(sizes) == list(range(7)) and max(sizes.values()) - min(sizes.values()) <= 1
     assert Counter((r.shard, r.slot) for r in got) == Counter((s, i) for s, n in sizes.items() for i in range(n))
@@ -43,3 +44,9 @@ def test_shards_span_small_ranges_of_each_dimension(spark):
     frame = spark.range(4096).select((F.col("id") % 64).alias("x"), F.floor(F.col("id") / 64).alias("y"))
     spans = assign_shards(frame, ["x", "y"], 16).groupBy("shard").agg((F.max("x") - F.min("x")).alias("x"), (F.max("y") - F.min("y")).alias("y")).collect()
     assert all(r.x <= 20 and r.y <= 20 for r in spans)
+
+
+def test_sources_that_begin_alike_are_told_apart(spark):
+    frame = spark.range(4000).select(F.concat(F.lit("https://example.org/a/"), F.col("id") % 4).alias("source"), (F.col("id") % 97).alias("size"))
+    found = assign_shards(frame, ["source", "size"], 16).groupBy("shard").agg(F.countDistinct("source").alias("n")).collect()
+    assert sum(r.n == 1 for r in found) >= 12 and max(r.n for r in found) <= 2
