@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.storage import written
+from stratum.llm.storage import packed, unpacked, written
 from stratum.llm.words import ALPHANUMERIC, Words, find_words, gram_hashes, pieces, runs_inside, word_hashes
 
 #: Words that must agree in a row; an item with fewer words must agree as a whole.
@@ -168,9 +168,10 @@ def find_benchmark(
     # At most `window` different lengths.
     lengths = [r[0] for r in known.select(F.explode("scan.windows.length")).distinct().collect()]
     bits = docs.sparkSession.sparkContext.broadcast(_filter(known))
+    columns = [c for c in docs.columns if c not in own and (keep_text or c != text)]
     scanned = written(
         docs.select(
-            *[docs[c] for c in docs.columns if c not in own and (keep_text or c != text)],
+            packed(docs, columns).alias("_doc"),
             F.monotonically_increasing_id().alias("row"),
             _document_windows(docs[text], bits, sorted(lengths), gram).alias("_scan"),
         ),
@@ -197,7 +198,8 @@ def find_benchmark(
         .select("row", covered.alias("n_hit"), F.size("items").cast("long").alias("n_items"), "items")
     )
     return scanned.join(found, "row", "left").select(
-        *[scanned[c] for c in scanned.columns if c != "_scan"],
+        *unpacked("_doc", columns),
+        scanned["row"],
         F.col("_scan.n_words").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),

@@ -22,6 +22,8 @@ ORDERS = (1, 2, 3)
 #: About so many labelled documents of each language are used for the regression.
 SAMPLE_PER_LANGUAGE = 1000
 UNKNOWN = "und"
+#: N-grams that so many of the training texts have are common ones of the languages learnt.
+COMMON_SHARE = 1 / 2000
 
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _CHARACTERS_AT_ONCE = 1 << 20
@@ -33,6 +35,7 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray  # bucket x language
     bias: np.ndarray
     temperature: float
+    common: np.ndarray  # whether a bucket's n-grams are common
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -51,9 +54,8 @@ def ngram_counts(text: str) -> np.ndarray:
     return counts
 
 
-def _vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _vector(counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets a text has, and their TF-IDF values, scaled to length 1."""
-    counts = ngram_counts(text)
     buckets = np.flatnonzero(counts)
     values = np.log1p(counts[buckets]) * idf[buckets]
     return buckets, values / max(np.sqrt(values @ values), 1e-12)
@@ -124,7 +126,7 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", per_langu
     """Learn from the rows of ``docs`` that have a text and a language.
 
     Document frequencies are taken over all of them. The regression sees a
-    sample, drawn by a hash of the text: about ``per_language`` documents of
+    sample, drawn by a hash of the text and its place: about ``per_language`` documents of
     each language, never more than twice as many in all as that makes. A tenth
     of the sample fits the temperature only. Without labelled rows the model
     knows no language.
@@ -134,12 +136,13 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", per_langu
     languages = sorted(sizes)
     total, frequency = document_frequencies(labelled, "text")
     idf = np.log((1 + total) / (1 + frequency)) + 1
+    common = frequency >= max(1, COMMON_SHARE * total)
     if not languages:
-        return LanguageModel([], idf, np.zeros((BUCKETS, 0)), np.zeros(0), 1.0)
+        return LanguageModel([], idf, np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, common)
 
     @F.arrow_udf("struct<buckets binary, vals binary>")
     def vectors(texts: pa.Array) -> pa.Array:
-        found = [_vector(t.as_py(), idf) for t in texts]
+        found = [_vector(ngram_counts(t.as_py()), idf) for t in texts]
         columns = [pa.array([f[i].astype(k).tobytes() for f in found], pa.binary()) for i, k in enumerate(("<i4", "<f4"))]
         return pa.StructArray.from_arrays(columns, ["buckets", "vals"])
 
@@ -161,29 +164,34 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", per_langu
     kept = len(rows) // 10
     weights, bias = fit_ftrl(rows[kept:], len(languages))
     scores = np.array([v @ weights[b] + bias for _, b, v in rows[:kept]])
-    return LanguageModel(languages, idf, weights, bias, fit_temperature(scores, np.array([r[0] for r in rows[:kept]])))
+    return LanguageModel(languages, idf, weights, bias, fit_temperature(scores, np.array([r[0] for r in rows[:kept]])), common)
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
-    """A struct of ``language`` and ``score``, its calibrated probability, for each whole text.
+    """A struct of ``language``, ``score`` (its calibrated probability) and ``familiar`` for each whole text.
 
-    ``und`` with score 0 where the text is NULL or has no letter, or the model
+    The probabilities are shared out among the languages learnt, so one of them
+    is likely whatever the text's language. ``familiar``, the share of the text's
+    n-grams that are common in the training texts, tells texts in other
+    languages: it is near 1 for a language learnt, and low for another script.
+
+    ``und`` with zeros where the text is NULL or has no letter, or the model
     knows no language. Of equally likely languages the first by name is taken.
     """
 
-    def one(t: str | None) -> tuple[str, float]:
+    def one(t: str | None) -> tuple[str, float, float]:
         if not t or not model.languages or not any(map(str.isalpha, t)):
-            return UNKNOWN, 0.0
-        buckets, values = _vector(t, model.idf)
+            return UNKNOWN, 0.0, 0.0
+        counts = ngram_counts(t)
+        buckets, values = _vector(counts, model.idf)
         chances = _softmax((values @ model.weights[buckets] + model.bias) / model.temperature)
         best = int(np.argmax(chances))
-        return model.languages[best], float(chances[best])
+        return model.languages[best], float(chances[best]), float(counts[model.common].sum() / counts.sum())
 
-    @F.arrow_udf("struct<language string, score double>")
+    @F.arrow_udf("struct<language string, score double, familiar double>")
     def scan(texts: pa.Array) -> pa.Array:
         found = [one(t.as_py()) for t in texts]
-        return pa.StructArray.from_arrays(
-            [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["language", "score"]
-        )
+        columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.float64()))]
+        return pa.StructArray.from_arrays(columns, ["language", "score", "familiar"])
 
     return scan(text)

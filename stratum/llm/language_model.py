@@ -35,10 +35,9 @@ DIMENSIONS = 16
 #: Noise words that the tokens of one training step share.
 NOISE = 32
 _STEP_TOKENS = 8192
-#: Networks are trained side by side, each on about so many tokens, and then averaged; the next round starts from the mean.
+#: Networks are trained side by side, each on about so many tokens, and then averaged.
 TOKENS_PER_NETWORK = 4_000_000
 MOST_NETWORKS = 10_000
-ROUNDS = 2
 _RATE = 0.05
 
 
@@ -171,7 +170,7 @@ def _frequent(counts: DataFrame, distinct: int) -> tuple[Frequent, np.ndarray]:
 
 
 def _train(docs: DataFrame, text: str, frequent, shares: np.ndarray, tokens: int) -> Network:
-    """Train on every text, in rounds: several networks side by side, then their mean, weighted by tokens.
+    """Train on every text: several networks side by side, then their mean, weighted by tokens.
 
     Texts are dealt out anew, so that the number of networks, and with it the
     result, depends on the corpus and not on how its files are cut.
@@ -180,32 +179,29 @@ def _train(docs: DataFrame, text: str, frequent, shares: np.ndarray, tokens: int
     dealt = docs.select(text).repartition(max(1, networks), F.xxhash64(F.monotonically_increasing_id()))
     start = initial_network(shares)
     ends = np.cumsum([x.size for x in start])[:-1]
-    for seed in range(ROUNDS):
-        given = docs.sparkSession.sparkContext.broadcast(start)
-
-        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            net, draw, tokens = Network(*map(np.copy, given.value)), np.random.default_rng(seed), 0
-            past = Network(*map(np.zeros_like, net))
-            for batch in batches:
-                for _, piece in pieces(batch.column(0)):
-                    labels = _labelled(piece, frequent.value)[2]
-                    u, v = contexts(labels, len(shares) - 1)
-                    for i in range(0, len(labels), _STEP_TOKENS):
-                        part = slice(i, i + _STEP_TOKENS)
-                        train_step(net, past, labels[part], u[part], v[part], shares, draw)
-                    tokens += len(labels)
-            if tokens:
-                values = np.concatenate([x.ravel() for x in net])
-                columns = [pa.array(np.arange(len(values))), pa.array(values * tokens), pa.array(np.full(len(values), float(tokens)))]
-                yield pa.RecordBatch.from_arrays(columns, ["at", "value", "tokens"])
-
-        # As many rows as the network has parameters.
-        found = dealt.mapInArrow(fit, "at long, value double, tokens double")
-        rows = found.groupBy("at").agg(F.sum("value") / F.sum("tokens")).toArrow()
-        values = np.concatenate([x.ravel() for x in start])
-        values[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
-        start = Network(*(part.reshape(x.shape) for part, x in zip(np.split(values, ends), start)))
-    return start
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net, draw, tokens = initial_network(shares), np.random.default_rng(1), 0
+        past = Network(*map(np.zeros_like, net))
+        for batch in batches:
+            for _, piece in pieces(batch.column(0)):
+                labels = _labelled(piece, frequent.value)[2]
+                u, v = contexts(labels, len(shares) - 1)
+                for i in range(0, len(labels), _STEP_TOKENS):
+                    part = slice(i, i + _STEP_TOKENS)
+                    train_step(net, past, labels[part], u[part], v[part], shares, draw)
+                tokens += len(labels)
+        if tokens:
+            values = np.concatenate([x.ravel() for x in net])
+            columns = [pa.array(np.arange(len(values))), pa.array(values * tokens), pa.array(np.full(len(values), float(tokens)))]
+            yield pa.RecordBatch.from_arrays(columns, ["at", "value", "tokens"])
+
+    # As many rows as the network has parameters.
+    found = dealt.mapInArrow(fit, "at long, value double, tokens double")
+    rows = found.groupBy("at").agg(F.sum("value") / F.sum("tokens")).toArrow()
+    values = np.concatenate([x.ravel() for x in start])
+    values[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
+    return Network(*(part.reshape(x.shape) for part, x in zip(np.split(values, ends), start)))
 
 
 def score_texts(docs: DataFrame, learn, text: str = "text") -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.storage import written
+from stratum.llm.storage import packed, unpacked, written
 
 #: A line in a greater share of one host's distinct documents than this is boilerplate,
 MAX_SHARE = 0.1
@@ -115,9 +115,10 @@ def measure(
             repeated_words(w).cast("long").alias("n_repeat_words"),
         )
 
+    columns = [c for c in docs.columns if c not in own and (keep_text or c != text)]
     measured = written(
         docs.select(
-            *[docs[c] for c in docs.columns if c not in own and (keep_text or c != text)],
+            packed(docs, columns).alias("_doc"),
             F.monotonically_increasing_id().alias("_row"),
             host_name.alias("_host"),
             F.xxhash64(content).alias("_text"),
@@ -149,7 +150,7 @@ def measure(
     return (
         measured.join(shared, "_row", "left")
         .select(
-            *[measured[c] for c in measured.columns if not c.startswith("_") and c not in ("n_symbols", "n_dup_lines")],
+            *unpacked("_doc", columns),
             "_m.n_words",
             "_m.word_chars",
             "n_symbols",

@@ -125,7 +125,7 @@ def near_duplicates(docs: DataFrame, id_column: str, distance: int = DISTANCE) -
         prints = prints.join(least, "component").select("print", "component", "component_id")
     else:
         prints = prints.select("print", F.col("print").alias("component"), F.col("least_id").alias("component_id"))
-    return docs.join(prints, docs["fingerprint"] == prints["print"], "left").drop("print")
+    return docs.join(prints, docs["fingerprint"] == prints["print"], "left").drop(prints["print"])
 
 
 def one_of_each(docs: DataFrame, id_column: str) -> DataFrame:

@@ -36,7 +36,7 @@ def test_equals_plain_search(spark):
     docs = [(i, text(rng.randint(0, 40))) for i in range(60)]
     docs += [(i, text(5) + " " + rng.choice(items)[1] + ". " + text(3)) for i in range(25) if items[i][1]]
     docs += [(7, docs[0][1]), (7, docs[0][1]), (None, items[2][1]), (99, None), (98, ""), (97, text(4000) + items[0][1])]
-    frame = spark.createDataFrame([(*d, "kept", 5) for d in docs], "id long, text string, items string, n_hit int")
+    frame = spark.createDataFrame([(*d, "kept", 5, "a") for d in docs], "id long, text string, items string, n_hit int, _scan string")
     got = find_benchmark(frame, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert len({r.row for r in got}) == len(docs)
     assert sorted((str(r.id), r.n_words, r.n_hit, r["items"], r.n_items) for r in got) == sorted(

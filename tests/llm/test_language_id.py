@@ -33,6 +33,19 @@ def test_odd_texts_and_tables(spark):
     assert frame.limit(0).select(identify(F.col("text"), model)).collect() == []
 
 
+def test_texts_in_other_languages_are_not_familiar(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    model = train(docs)
+    others = [
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        "すべての人間は、生まれながらにして自由であり、かつ、尊厳と権利とについて平等である。",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+    ]
+    frame = spark.createDataFrame([(t,) for t in others], "text string")
+    familiar = lambda df: [r[0] for r in df.where("text rlike '[A-z]{3}' or length(text) < 99").select(identify(F.col("text"), model)["familiar"]).collect()]
+    assert max(familiar(frame)) < 0.8 < min(familiar(docs))
+
+
 def test_ngrams_of_long_texts_are_counted_whole():
     text = "abcdefg " * 300_000
     counts = ngram_counts(text)

@@ -36,7 +36,7 @@ def test_measures_equal_plain_counts(spark):
     texts = [text(rng.randint(0, 90), rng.choice([2, 4, 10])) for _ in range(200)]
     texts += [None, "", "\n \n", " lead", "a a a a a a", "a b c " * 30_000, "x", "x y", "x y z"]
     rows = [(i, t, "h", "kept", 1) for i, t in enumerate(texts)] + [(0, texts[0], None, None, None)]
-    got = measure(spark.createDataFrame(rows, "id long, text string, source string, line string, n_words int")).collect()
+    got = measure(spark.createDataFrame(rows, "id long, text string, source string, _row string, n_words int")).collect()
     assert sorted((r.id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) for r in got) == sorted(
         (r[0], *plain(r[1])) for r in rows
     )

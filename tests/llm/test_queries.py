@@ -139,3 +139,11 @@ def test_pipeline_stages_take_odd_tables(spark, folder):
             assert docs.columns[:9] == [c.split()[0] for c in odd.split(", ")]
             docs = spark.createDataFrame(docs.collect(), docs.schema)
         assert len(docs.collect()) <= 1
+
+
+def test_a_corpus_without_languages_is_kept(spark, folder):
+    docs = queries.documents(spark, folder).withColumns({"lang": F.lit(None).cast("string"), "ids": F.lit(1), "n_tokens": F.lit("x")})
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert kept.count() == docs.count()
+    found = corpus_pipeline.encode_texts(spark, kept, folder)
+    assert sorted(found.columns) == sorted(docs.columns) and dict(found.dtypes)["ids"] == "binary"

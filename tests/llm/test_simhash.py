@@ -64,7 +64,7 @@ def test_near_duplicates_equal_all_pairs(spark):
             prints.append((p := p ^ sum({1 << rng.randrange(64) for _ in range(rng.randint(0, 3))})))
     signed = [(p & (1 << 64) - 1) - (1 << 64) * (p >> 63 & 1) for p in prints]
     docs = [(i * 7 % 1000, p) for i, p in enumerate(signed)] + [(3, 0), (3, 0), (None, 0), (None, 123456789)]
-    frame = spark.createDataFrame([(*d, "kept", 1) for d in docs], "id long, fingerprint long, component string, row int")
+    frame = spark.createDataFrame([(*d, "kept", 1, "a") for d in docs], "id long, fingerprint long, component string, row int, print string")
     for distance in (0, 1, 2):
         close = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count() <= distance
         least = classes(sorted({p for _, p in docs}), close)
@@ -73,6 +73,7 @@ def test_near_duplicates_equal_all_pairs(spark):
             if i is not None:
                 want[least[p]] = min(i, want.get(least[p], i))
         out = near_duplicates(frame, "id", distance).collect()
+        assert {r.print for r in out} == {"a"}
         assert sorted((str(r.id), r.fingerprint, r.component_id or -1) for r in out) == sorted(
             (str(i), p, want.get(least[p]) or -1) for i, p in docs
         )
