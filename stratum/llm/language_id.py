@@ -186,7 +186,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
         buckets, values = _vector(counts, model.idf)
         chances = _softmax((values @ model.weights[buckets] + model.bias) / model.temperature)
         best = int(np.argmax(chances))
-        return model.languages[best], float(chances[best]), float(counts[model.common].sum() / counts.sum())
+        return model.languages[best], float(chances[best]), float(counts[buckets] @ model.common[buckets] / counts.sum())
 
     @F.arrow_udf("struct<language string, score double, familiar double>")
     def scan(texts: pa.Array) -> pa.Array:
