@@ -8,7 +8,9 @@ leaves out every differing bit: the pair then meets in that table, always.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
+from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from stratum.llm.storage import written
 BITS = 64
 SHINGLE = 3
 DISTANCE = 2
+#: Fingerprints of one bucket that are compared with each other; larger buckets are split.
+BUCKET = 64
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
@@ -58,66 +62,70 @@ def fingerprint(text: Column, shingle: int = SHINGLE) -> Column:
     return scan(text)
 
 
-def covering_masks(distance: int = DISTANCE) -> list[int]:
+def covering_masks(distance: int = DISTANCE, held: int = 0) -> list[int]:
     """Signed masks such that any two values differing in ``distance`` bits or fewer agree under one.
 
-    Each bit gets a non-zero vector of distance + 1 binary digits, and each
-    non-zero vector v a mask: the bits whose vectors have an odd product with
-    v. The vectors of ``distance`` bits leave a v that has an even product with
-    them all, so the mask of v holds none of these bits.
+    The values agree in the bits of ``held`` already, which all masks contain.
+    Each other bit gets a non-zero vector of distance + 1 binary digits, and
+    each non-zero vector v a mask: the bits whose vectors have an odd product
+    with v. The vectors of ``distance`` bits leave a v that has an even product
+    with them all, so the mask of v holds none of these bits. Vectors with few
+    digits set come first, so that distance + 1 bits suffice for no mask to be
+    empty.
     """
-    vectors = (1 << distance + 1) - 1
-    masks = [sum(1 << i for i in range(BITS) if (v & (i % vectors + 1)).bit_count() % 2) for v in range(1, vectors + 1)]
+    vectors = sorted(range(1, 1 << distance + 1), key=int.bit_count)
+    free = [i for i in range(BITS) if not held >> i & 1]
+    given = [(1 << bit, vectors[i % len(vectors)]) for i, bit in enumerate(free)]
+    masks = [held % (1 << BITS) | sum(bit for bit, vector in given if (v & vector).bit_count() % 2) for v in vectors]
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
-def _links(prints: DataFrame, distance: int) -> DataFrame:
-    """Edges that connect exactly the fingerprints within ``distance`` (1 or 2) bits, directly or in steps.
+def _links(prints: DataFrame, distance: int, bucket: int) -> DataFrame:
+    """All pairs of the distinct fingerprints ``print`` that differ in ``distance`` bits or fewer.
 
-    The tables of the covering scheme leave those fingerprints that may have
-    a neighbour. Two of them are within two bits if and only if some value is
-    within one bit of both, so each names the 65 values around it, and those
-    naming the same value are linked to one of them. At most 65 fingerprints
-    can name a value: no group grows, and no pairs are listed.
+    Those that agree under a mask are a bucket of its table. Up to ``bucket`` of
+    them are compared with each other. A larger bucket is split by further
+    tables, whose masks cover the bits that its members may still differ in.
+    Each split settles about half of these bits, and n bits leave room for 2^n
+    fingerprints, so a few splits make any bucket small.
     """
-    masked = [
-        F.struct(F.lit(i).alias("mask"), F.col("print").bitwiseAND(m).alias("key"))
-        for i, m in enumerate(covering_masks(distance))
-    ]
-    keyed = prints.select("print", F.inline(F.array(*masked)))
-    shared = keyed.groupBy("mask", "key").agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low < high")
-    candidates = keyed.join(shared, ["mask", "key"], "left_semi").select("print").distinct()
-    around = F.expr(f"concat(array(print), transform(sequence(0, {BITS - 1}), i -> print ^ shiftleft(1L, i)))")
-    named = (
-        candidates.select("print", F.explode(around).alias("value"))
-        .groupBy("value")
-        .agg(F.collect_set("print").alias("prints"))
-        .where(F.size("prints") > 1)
-    )
-    if distance == 1:  # the value itself must be a fingerprint
-        named = named.where(F.array_contains("prints", F.col("value")))
-    hub = F.col("value") if distance == 1 else F.array_min("prints")
-    return named.select(hub.alias("a"), F.explode("prints").alias("b")).where("a <> b")
-
-
-def near_duplicates(docs: DataFrame, id_column: str, distance: int = DISTANCE) -> DataFrame:
+    spark = prints.sparkSession
+    members, masks, found = prints.select("print", F.lit(0).cast("long").alias("held")), [0], []
+    while masks:
+        tables = spark.createDataFrame([(h, m) for h in masks for m in covering_masks(distance, h)], "held long, mask long")
+        members = members.join(F.broadcast(tables), "held").select("print", F.col("mask").alias("held"))
+        if found:  # two buckets may hold the same fingerprints, and be split into the same ones
+            members = members.distinct()
+        members = members.withColumn("value", F.expr("print & held"))
+        sizes = members.groupBy("held", "value").agg(F.count("*").alias("size")).where("size > 1")
+        members = written(members.join(sizes, ["held", "value"]), "buckets")
+        small = members.where(F.col("size") <= bucket).groupBy("held", "value").agg(F.collect_list("print").alias("prints"))
+        near = f"filter(prints, b -> b < a and bit_count(a ^ b) <= {distance})"
+        found.append(small.select(F.expr(f"inline(flatten(transform(prints, a -> transform({near}, b -> struct(a, b)))))")).toDF("a", "b"))
+        members = members.where(F.col("size") > bucket)
+        masks = [r.held for r in members.select("held").distinct().collect()]
+    return reduce(DataFrame.unionByName, found)
+
+
+def near_duplicates(docs: DataFrame, id_column: str, distance: int = DISTANCE, bucket: int = BUCKET) -> DataFrame:
     """Add ``component_id``: the least id among all documents reachable over similar fingerprints.
 
     ``docs`` has a long column ``fingerprint``; documents are similar if
-    theirs differ in ``distance`` bits or fewer (0 to 2). All rows and columns
-    stay. ``row`` numbers the rows and ``component`` is the component's least
+    theirs differ in ``distance`` bits or fewer. There are 2^(distance + 1) - 1
+    tables, so the work doubles with each bit. Buckets of up to ``bucket``
+    different fingerprints are searched whole. All rows and columns stay. ``row`` numbers the rows and ``component`` is the component's least
     fingerprint; columns that have these names already are replaced. Where ids
     repeat, two components may have one ``component_id``; it is NULL where all
     ids are.
     """
-    if distance not in (0, 1, 2):
-        raise ValueError(f"distance must be 0, 1 or 2, not {distance}")
+    if not 0 <= distance <= log2(bucket):
+        raise ValueError(f"distance must be between 0 and the binary logarithm of {bucket}, not {distance}")
     columns = [c for c in docs.columns if c not in ("component_id", "component", "row")]
     docs = written(docs.select(*[docs[c] for c in columns], F.monotonically_increasing_id().alias("row")), "fingerprints")
     prints = docs.groupBy(F.col("fingerprint").alias("print")).agg(F.min(docs[id_column]).alias("least_id"))
     if distance:
         prints = written(prints, "distinct-fingerprints")
-        parts = connected_components(_links(prints, distance))
+        parts = connected_components(_links(prints, distance, bucket))
         prints = prints.join(parts, prints["print"] == parts["node"], "left").select(
             "print", "least_id", F.coalesce("component", "print").alias("component")
         )

@@ -24,12 +24,15 @@ def classes(nodes, linked):
 
 def test_every_close_pair_meets_under_a_mask():
     rng = random.Random(1)
-    for distance, count in ((1, 3), (2, 7)):
-        masks = covering_masks(distance)
-        assert len(masks) == count
-        for a in range(64):
-            b = rng.randrange(64)
-            assert any(not m & (1 << a | (1 << b) * (distance == 2)) for m in masks)
+    for distance in range(1, 7):
+        for held in (0, 0x0F0F_00FF_1234_FFFF, (1 << 64) - 1 - 0b1111111 * 8):
+            masks = covering_masks(distance, held)
+            assert len(masks) == 2 ** (distance + 1) - 1
+            free = [i for i in range(64) if not held >> i & 1]
+            assert all(m % (1 << 64) & held == held and m % (1 << 64) != held for m in masks)
+            for _ in range(300):
+                differing = sum(1 << i for i in rng.sample(free, distance))
+                assert any(not m & differing for m in masks)
 
 
 def test_fingerprint_follows_its_definition(spark):
@@ -65,14 +68,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     signed = [(p & (1 << 64) - 1) - (1 << 64) * (p >> 63 & 1) for p in prints]
     docs = [(i * 7 % 1000, p) for i, p in enumerate(signed)] + [(3, 0), (3, 0), (None, 0), (None, 123456789)]
     frame = spark.createDataFrame([(*d, "kept", 1, "a") for d in docs], "id long, fingerprint long, component string, row int, print string")
-    for distance in (0, 1, 2):
+    for distance, bucket in ((0, 64), (1, 2), (3, 8), (4, 64), (5, 64), (6, 64), (2, 64)):
         close = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count() <= distance
         least = classes(sorted({p for _, p in docs}), close)
         want = {}
         for i, p in docs:
             if i is not None:
                 want[least[p]] = min(i, want.get(least[p], i))
-        out = near_duplicates(frame, "id", distance).collect()
+        out = near_duplicates(frame, "id", distance, bucket).collect()
         assert {r.print for r in out} == {"a"}
         assert sorted((str(r.id), r.fingerprint, r.component_id or -1) for r in out) == sorted(
             (str(i), p, want.get(least[p]) or -1) for i, p in docs
@@ -81,3 +84,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(r.component for r in kept) == sorted(set(least.values()))
     assert all(r.id == r.component_id for r in kept)
     assert near_duplicates(frame.limit(0), "id").collect() == []
+
+
+def test_large_buckets_are_split(spark):
+    rng = random.Random(3)
+    ball = {sum({1 << rng.randrange(64) for _ in range(rng.randint(0, 3))}) for _ in range(400)}
+    ball |= set(range(1 << 40, (1 << 40) + 300))  # these share all but nine bits
+    signed = sorted(p - (1 << 64) * (p >> 63) for p in ball)
+    least = classes(signed, lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count() <= 2)
+    out = near_duplicates(spark.createDataFrame([(p, p) for p in signed], "id long, fingerprint long"), "id", bucket=8)
+    assert {r.id: r.component_id for r in out.collect()} == least
