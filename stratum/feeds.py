@@ -7,9 +7,10 @@ by position (every field is nullable text); its typed schema is the refined
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegerType, IntegralType, StringType, StructField, StructType
 
 
 class InvalidFeed(ValueError):
@@ -76,6 +77,13 @@ HIRED_EMPLOYEES = Feed(
 
 FEEDS: dict[str, Feed] = {f.name: f for f in (JOBS, DEPARTMENTS, HIRED_EMPLOYEES)}
 
+
+def new_feed(name: str, columns: dict[str, DataType], keys: Sequence[str]) -> Feed:
+    """A feed whose files have the fields ``columns``, in this order, each with the type it is refined to."""
+    whole = tuple(c for c, t in columns.items() if isinstance(t, IntegralType))
+    return Feed(name, _text(*columns), _typed(*columns.items()), tuple(keys), int_columns=whole)
+
+
 # Name of each feed's raw history table in a flat table folder.
 RAW_TABLES = {"hired_employees": "raw_hires", "departments": "raw_departments", "jobs": "raw_jobs"}
 

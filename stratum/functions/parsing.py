@@ -25,23 +25,23 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def to_int(c: str | Column) -> Column:
-    """Text to a 32-bit integer: trimmed, optional sign, digits only.
+def to_int(c: str | Column, kind: str = "int") -> Column:
+    """Text to an integer, of 32 bits unless ``kind`` names another type: trimmed, optional sign, digits only.
 
     Anything else ('7.0', '1e2', '#7', empty text) and values outside the
-    32-bit range give NULL; NULL stays NULL.
+    type's range give NULL; NULL stays NULL.
     """
     c = _col(c)
-    return F.when(c.rlike(INT_TEXT), c.try_cast("int"))
+    return F.when(c.rlike(INT_TEXT), c.try_cast(kind))
 
 
-def to_int_strict(c: str | Column, name: str) -> Column:
+def to_int_strict(c: str | Column, name: str, kind: str = "int") -> Column:
     """Like :func:`to_int`, but a non-NULL value that is not an integer raises."""
     c = _col(c)
-    return F.when(c.isNull(), F.lit(None).cast("int")).when(
-        c.rlike(INT_TEXT) & c.try_cast("int").isNotNull(), c.try_cast("int")
+    return F.when(c.isNull(), F.lit(None).cast(kind)).when(
+        c.rlike(INT_TEXT) & c.try_cast(kind).isNotNull(), c.try_cast(kind)
     ).otherwise(
-        F.raise_error(F.concat(F.lit(f"cannot cast column {name} to INT: "), c)).cast("int")
+        F.raise_error(F.concat(F.lit(f"cannot cast column {name} to {kind.upper()}: "), c)).cast(kind)
     )
 
 

@@ -21,8 +21,8 @@ def cast_column(name: str, data_type, strict: bool = False):
     if isinstance(data_type, StringType):
         return c.cast("string").alias(name)
     if isinstance(data_type, _INTEGRAL):
-        parsed = to_int_strict(c, name) if strict else to_int(c)
-        return parsed.cast(data_type).alias(name)
+        kind = data_type.simpleString()
+        return (to_int_strict(c, name, kind) if strict else to_int(c, kind)).alias(name)
     if strict:
         return c.cast(data_type).alias(name)
     return c.try_cast(data_type).alias(name)

@@ -13,17 +13,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.feeds import Feed
-from stratum.functions.parsing import to_int
 from stratum.operators.conform import cast_column, conform
 from stratum.operators.dedupe import keep_greatest
 
 
-def _key_exprs(keys: Sequence[str]):
-    return [to_int(k).alias(f"_key{i}") for i, k in enumerate(keys)]
+def _key_exprs(keys: Sequence[str], feed: Feed):
+    return [cast_column(k, feed.schema[k].dataType).alias(f"_key{i}") for i, k in enumerate(keys)]
+
+
+def _complete(keys: Sequence[str], feed: Feed) -> Column:
+    """Whether no part of a raw row's cast key is NULL."""
+    return reduce(lambda a, b: a & b, [k.isNotNull() for k in _key_exprs(keys, feed)])
 
 
 def dedupe_batch(
@@ -31,7 +35,7 @@ def dedupe_batch(
 ) -> DataFrame:
     """One typed row per cast key of one batch.
 
-    Keys are cast with the whole-number rule, so '7', '07' and ' 7' are one
+    Keys are cast to the feed's types, numbers with the whole-number rule, so '7', '07' and ' 7' are one
     key, and all NULL keys form one group. The survivor has the greatest raw
     texts in feed order (key first), compared by code point, NULL last. The
     survivor is then cast to the feed's typed schema. ``count_as`` keeps a
@@ -39,7 +43,7 @@ def dedupe_batch(
     """
     keys = list(keys or feed.keys)
     raw = batch.select(*feed.raw_columns)
-    survivors = keep_greatest(raw, _key_exprs(keys), feed.raw_columns, count_as=count_as)
+    survivors = keep_greatest(raw, _key_exprs(keys, feed), feed.raw_columns, count_as=count_as)
     if count_as is None:
         return conform(survivors, feed.schema, strict=strict)
     return survivors.select(*[cast_column(f.name, f.dataType, strict) for f in feed.schema.fields], count_as)
@@ -58,14 +62,14 @@ def collapse_batches(
     keys = list(keys or feed.keys)
     stamp = feed.batch_column
     cols = feed.raw_columns + [stamp]
-    keyed = raw.select(*cols, *_key_exprs(keys))
+    keyed = raw.select(*cols, *_key_exprs(keys, feed))
     knames = [f"_key{i}" for i in range(len(keys))]
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in knames])
-    newest = keep_greatest(keyed.where(complete).drop(*knames), _key_exprs(keys), [stamp] + feed.raw_columns)
+    newest = keep_greatest(keyed.where(complete).drop(*knames), _key_exprs(keys, feed), [stamp] + feed.raw_columns)
     if not null_keys:
         return conform(newest.select(*cols), feed.schema)
     per_batch = keep_greatest(
-        keyed.where(~complete).drop(*knames), _key_exprs(keys) + [F.col(stamp)], feed.raw_columns
+        keyed.where(~complete).drop(*knames), _key_exprs(keys, feed) + [F.col(stamp)], feed.raw_columns
     )
     return conform(newest.select(*cols).unionByName(per_batch.select(*cols)), feed.schema)
 
@@ -81,9 +85,9 @@ def batch_survivors(
     keys = list(keys or feed.keys)
     stamp = feed.batch_column
     keyed = raw.select(*feed.raw_columns, stamp)
-    complete = reduce(lambda a, b: a & b, [to_int(k).isNotNull() for k in keys])
+    complete = _complete(keys, feed)
     kept = keyed if null_keys else keyed.where(complete)
-    s = keep_greatest(kept, _key_exprs(keys) + [F.col(stamp)], feed.raw_columns)
+    s = keep_greatest(kept, _key_exprs(keys, feed) + [F.col(stamp)], feed.raw_columns)
     return s.select(*_typed_exprs(feed), stamp)
 
 
@@ -123,7 +127,7 @@ def batch_merge_counts(
     """
     keys = list(keys or feed.keys)
     stamp = feed.batch_column
-    complete = reduce(lambda a, b: a & b, [to_int(k).isNotNull() for k in keys])
+    complete = _complete(keys, feed)
     per_batch = raw.groupBy(stamp).agg(
         F.count(F.lit(1)).alias("source_rows"), F.max((~complete & F.lit(null_keys)).cast("int")).alias("_has_null_key")
     )

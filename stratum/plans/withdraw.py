@@ -47,11 +47,12 @@ def withdraw(
         with run.step("Error reading bronze: "):
             is_batch = F.unix_micros(feed.batch_column) == stamp
             path = wh.staging(f"{feed.name}-withdrawn-keys")
-            typed = [to_int(k).cast(target.schema[k].dataType).alias(k) for k in keys]
+            kind = {k: feed.schema[k].dataType.simpleString() for k in keys}
+            typed = [to_int(k, kind[k]).cast(target.schema[k].dataType).alias(k) for k in keys]
             bronze.read().where(is_batch).groupBy(*typed).agg(F.count("*").alias("_rows")).write.parquet(path)
             touched = spark.read.parquet(path)
             # All NULL keys count as one, as in a refine.
-            same = lambda raw: _all(to_int(raw[k]).eqNullSafe(touched[k]) for k in keys)
+            same = lambda raw: _all(to_int(raw[k], kind[k]).eqNullSafe(touched[k]) for k in keys)
             rest = bronze.read().where(~is_batch)
             path = wh.staging(f"{feed.name}-restored")
             collapse_batches(rest.join(touched, same(rest), "left_semi"), feed).write.parquet(path)
