@@ -20,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stratum.llm.words import ALPHANUMERIC, find_words, gram_hashes, pieces, runs_inside, word_hashes
+from stratum.llm.words import ALPHANUMERIC, Words, find_words, gram_hashes, pieces, runs_inside, text_bytes, word_hashes
 
 SHINGLE = 5
-#: A notice is found where this share of its shingles stands.
+#: A notice is found where this share of its shingles stands, those with a number in them always.
 MIN_CONTAINMENT = 0.8
 #: Chance that the hash functions miss a notice that stands in a text.
 MISS = 1e-4
@@ -158,13 +158,30 @@ def tagged(text: str) -> set[str]:
         found.update(re.sub(r"(-only|-or-later|\+)?\.*$", "", x, count=1) for x in re.split(r"[ \t)]+(?:AND|OR)[ \t(]+", plain))
     return found
 
+
+_GAP = rb"(?:[ \t]+|[ \t]*\r?\n[ \t]*)"
+#: What stands before a notice that a text denies, as in "is not released under"; two words may come between.
+_DENIED = re.compile(rb"(?:\b(?:not|cannot|never|no longer)|n(?:'|\xe2\x80\x99)t)(?! only\b)(?:%b\w+){0,2}%b\Z" % (_GAP, _GAP), re.IGNORECASE)
+_DENIAL_BYTES = 80
+
 _NONE = np.iinfo(np.uint64).max
 
 
-def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shingle hashes of all texts, which of them lie inside one text, and the first word of each text."""
-    words = find_words(texts, ALPHANUMERIC)
-    return gram_hashes(word_hashes(words), SHINGLE), runs_inside(words.first, SHINGLE), words.first
+def _shingles(words: Words) -> np.ndarray:
+    """The hashes of all shingles; some may cross from one text into the next."""
+    return gram_hashes(word_hashes(words), SHINGLE)
+
+
+def _notice(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A notice's distinct shingles, and which of them hold a number, such as that of a version."""
+    words = find_words(pa.array([text]), ALPHANUMERIC)
+    shingles = _shingles(words)
+    if not len(shingles):
+        raise ValueError(f"a notice needs {SHINGLE} words")
+    digits = (words.data >= ord("0")) & (words.data <= ord("9"))
+    numbers = np.logical_or.reduceat(digits, words.start)
+    distinct = np.unique(shingles)
+    return distinct, np.isin(distinct, shingles[np.lib.stride_tricks.sliding_window_view(numbers, SHINGLE).any(axis=1)])
 
 
 class LicenseScanner:
@@ -174,9 +191,7 @@ class LicenseScanner:
         self.least_share = [min_containment] * len(notices) + [1.0] * len(wordings)
         notices = [*notices, *wordings]
         self.names = [name for name, _ in notices]
-        self.shingles = [np.unique(_shingles(pa.array([text]))[0]) for _, text in notices]
-        if any(not len(s) for s in self.shingles):
-            raise ValueError(f"a notice needs {SHINGLE} words")
+        self.shingles, self.numbered = zip(*(_notice(text) for _, text in notices))
         draw = np.random.default_rng(8)
         by_length = defaultdict(list)
         for i, shingles in enumerate(self.shingles):
@@ -222,8 +237,11 @@ class LicenseScanner:
         """For each text the licenses found and the greatest share of a notice's shingles that stands there.
 
         Where notices overlap, that with the greatest share counts, and of equal ones the longest.
+        A notice that the words before it deny doesn't count.
         """
-        shingles, inside, first = _shingles(texts)
+        words, (raw, offsets) = find_words(texts, ALPHANUMERIC), text_bytes(texts)
+        shingles, first = _shingles(words), words.first
+        inside = runs_inside(first, SHINGLE)
         found: list[dict[str, float]] = [{} for _ in range(len(texts))]
         places = set()  # (-share, -length, notice, row, start, end)
         for at, window, i in self._candidates(shingles, np.flatnonzero(~inside)) if len(shingles) else ():
@@ -232,8 +250,11 @@ class LicenseScanner:
             rows = range(np.searchsorted(first, begin, "right") - 1, np.searchsorted(first, stop - 1, "right"))
             for row in rows:
                 part = slice(max(begin, first[row]), min(stop, first[row + 1] - SHINGLE + 1))
-                share = float(np.isin(self.shingles[i], shingles[part]).mean()) if part.start < part.stop else 0.0
-                if share >= self.least_share[i]:
+                if part.start >= part.stop:
+                    continue
+                held = np.isin(self.shingles[i], shingles[part])
+                share = float(held.mean())
+                if share >= self.least_share[i] and held[self.numbered[i]].all():
                     # The notice stands where most of its shingles are close together.
                     hits = part.start + np.flatnonzero(np.isin(shingles[part], self.shingles[i]))
                     ends = np.searchsorted(hits, hits + len(self.shingles[i]))
@@ -243,7 +264,9 @@ class LicenseScanner:
         for share, _, i, row, start, end in sorted(places):
             if not taken[start:end].any():
                 taken[start:end] = True
-                found[row][self.names[i]] = max(-share, found[row].get(self.names[i], 0.0))
+                at = words.start[start]
+                if not _DENIED.search(raw[max(offsets[row], at - _DENIAL_BYTES) : at].tobytes()):
+                    found[row][self.names[i]] = max(-share, found[row].get(self.names[i], 0.0))
         return found
 
 
@@ -251,6 +274,8 @@ def licenses(text: Column, notices: list[tuple[str, str]] = NOTICES, wordings: l
     """The licenses whose notices stand in each whole text, as an array of (license, containment) by name.
 
     Words are compared without regard to punctuation and the case of A-Z.
+    Numbers, as in versions, must agree, and "not released under" and the like
+    name no license.
     Licenses in SPDX lines are found whatever the notices. A NULL text has none.
     """
 

@@ -13,6 +13,10 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
 
 
+def numbered(found):
+    return {s for s in found if re.search("[0-9]", "".join(s))}
+
+
 def test_notices_are_found_whole_and_changed(spark):
     rng = random.Random(12)
     filler = lambda n: " ".join(rng.choice(["the", "of", "license", "under", "software", "w%d" % rng.randrange(999)]) for _ in range(n))
@@ -27,7 +31,7 @@ def test_notices_are_found_whole_and_changed(spark):
             texts.append(text)
             held = shingles(text)
             # All stand in one place, so the greatest share counts, and of equal ones the longest.
-            found = [(len(s & held) / len(s), len(s), n) for n, s, least in sets if len(s & held) >= least * len(s)]
+            found = [(len(s & held) / len(s), len(s), n) for n, s, least in sets if len(s & held) >= least * len(s) and numbered(s) <= held]
             want.append({max(found)[2]} if found else set())
     texts += [None, "", "MIT", "x " * 300_000 + NOTICES[1][1]]
     want += [set(), set(), set(), {"MIT"}]
@@ -54,3 +58,23 @@ def test_usual_wordings(spark):
     }
     frame = spark.createDataFrame([(t,) for t in want], "t string").select("t", licenses(F.col("t")).alias("l"))
     assert {r.t: {x.license for x in r.l} for r in frame.collect()} == want
+
+
+def test_other_versions_and_denials(spark):
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public License, v. {}."
+    want = {
+        mpl.format("2.0"): {"MPL-2.0"},
+        mpl.format("1.1"): set(),
+        "This is not released under the MIT License": set(),
+        "It isn\u2019t made available\nunder the Apache License 2.0.": set(),
+        "This is no longer licensed under the Apache License 2.0 but released under the MIT License": {"MIT"},
+        "Not only released under the MIT License": {"MIT"},
+        "Say whether it runs or not. Released under the MIT License": {"MIT"},
+        "You need not\n\nReleased under the MIT License": {"MIT"},
+    }
+    frame = spark.createDataFrame([(t,) for t in want], "t string").select("t", licenses(F.col("t")).alias("l"))
+    assert {r.t: {x.license for x in r.l} for r in frame.collect()} == want
+
+
+def test_empty_table(spark):
+    assert spark.createDataFrame([], "t string").select(licenses(F.col("t"))).collect() == []
