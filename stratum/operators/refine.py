@@ -75,20 +75,21 @@ def collapse_batches(
 
 
 def batch_survivors(
-    raw: DataFrame, feed: Feed, keys: Sequence[str] | None = None, null_keys: bool = False
+    raw: DataFrame, feed: Feed, keys: Sequence[str] | None = None, null_keys: bool = False, count_as: str | None = None
 ) -> DataFrame:
     """Typed survivor of every (complete cast key, batch) pair, with its batch stamp.
 
     ``null_keys=True`` adds the survivors of rows with a NULL key part, which
-    every batch inserts anew.
+    every batch inserts anew. ``count_as`` keeps a column with the number of
+    raw rows each survivor stands for.
     """
     keys = list(keys or feed.keys)
     stamp = feed.batch_column
     keyed = raw.select(*feed.raw_columns, stamp)
     complete = _complete(keys, feed)
     kept = keyed if null_keys else keyed.where(complete)
-    s = keep_greatest(kept, _key_exprs(keys, feed) + [F.col(stamp)], feed.raw_columns)
-    return s.select(*_typed_exprs(feed), stamp)
+    s = keep_greatest(kept, _key_exprs(keys, feed) + [F.col(stamp)], feed.raw_columns, count_as=count_as)
+    return s.select(*_typed_exprs(feed), stamp, *([count_as] if count_as else []))
 
 
 def version_history(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.feeds import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
@@ -14,7 +14,6 @@ from stratum.operators.dedupe import keep_greatest, last_record_per_key as newes
 from stratum.operators.merge import (
     DEFAULT_BROADCAST_MAX_ROWS,
     broadcastable,
-    fits,
     merge_actions,
     merge_counts,
     row_bytes,
@@ -32,10 +31,8 @@ _NEWEST_STAMP = "process_date = (SELECT max(process_date) FROM raw_hires)"
 def batch_plan(batch: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> str:
     """Merge plan for a source deduplicated from ``batch``: broadcast when the raw batch,
     an upper bound of the source, is within the row and byte bounds."""
-    if not fits(batch, max_rows):
-        return "shuffle"
-    size = batch.agg(row_bytes(batch)).first()[0]
-    return "broadcast" if broadcastable(0, size, max_rows) else "shuffle"
+    rows, size = batch.agg(F.count(F.lit(1)), row_bytes(batch)).first()
+    return "broadcast" if broadcastable(rows, size, max_rows) else "shuffle"
 
 
 def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,32 +171,26 @@ def batch_delta_summary(spark: SparkSession, folder: str) -> DataFrame:
     Batches are taken in stamp order; a key is changed when its survivor
     differs from the survivor of the newest earlier batch holding it.
     """
-    from pyspark.sql import Window
-
-    r = raw_hires(spark, folder)
-    per_batch = r.groupBy("process_date").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(to_int("id").isNull()).alias("null_key_rows")
-    )
-    s = batch_survivors(r, HIRED_EMPLOYEES)
+    # Each survivor carries the number of rows it stands for, so the history is read once.
+    survivors = batch_survivors(raw_hires(spark, folder), HIRED_EMPLOYEES, null_keys=True, count_as="_rows")
     values = F.struct("name", "datetime", "department_id", "job_id")
     w = Window.partitionBy("id").orderBy("process_date")
-    prev = F.lag(values).over(w)
-    first = F.lag("process_date").over(w).isNull()
-    flagged = s.select(
+    keyed, first = F.col("id").isNotNull(), F.lag("process_date").over(w).isNull()
+    flagged = survivors.select(
         "process_date",
-        first.alias("_new"),
-        (~first & ~prev.eqNullSafe(values)).alias("_changed"),
-    )
-    deltas = flagged.groupBy("process_date").agg(
-        F.count(F.lit(1)).alias("keys"),
-        F.count_if("_new").alias("new_keys"),
-        F.count_if("_changed").alias("changed_keys"),
+        "_rows",
+        keyed.alias("_keyed"),
+        (keyed & first).alias("_new"),
+        (keyed & ~first & ~F.lag(values).over(w).eqNullSafe(values)).alias("_changed"),
     )
     return (
-        per_batch.join(deltas, "process_date", "left")
-        .select(
-            "process_date", "rows", "null_key_rows",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("keys", "new_keys", "changed_keys")],
+        flagged.groupBy("process_date")
+        .agg(
+            F.sum("_rows").alias("rows"),
+            F.sum(F.when(F.col("_keyed"), 0).otherwise(F.col("_rows"))).alias("null_key_rows"),
+            F.count_if("_keyed").alias("keys"),
+            F.count_if("_new").alias("new_keys"),
+            F.count_if("_changed").alias("changed_keys"),
         )
         .withColumn("unchanged_keys", F.col("keys") - F.col("new_keys") - F.col("changed_keys"))
     )
