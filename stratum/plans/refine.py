@@ -51,6 +51,9 @@ from stratum.plans.audit import ALL_OK, SUCCESS, TaskRun, utc_now
 from stratum.sources.tables import SnapshotTable
 from stratum.sources.warehouse import LOG_SCHEMA, Warehouse
 
+#: Files of a bucket, on average, above which a merge gathers their rows.
+MAX_FILES_PER_BUCKET = 2
+
 
 def refine_batch(
     spark: SparkSession,
@@ -93,11 +96,12 @@ def refine_batch(
             # stage, counted once even if a map stage reruns after an executor loss);
             # each survivor carries the number of batch rows it stands for.
             kept = Observation("source_rows")
-            source = dedupe_batch(batch, feed, strict=strict, count_as="_rows")
+            # Each bucket's rows lie together, so that those inserted add one file to it, not one for each task.
+            source = target.arranged(dedupe_batch(batch, feed, strict=strict, count_as="_rows"))
             staged_path = wh.staging(f"{feed.name}-source")
             source = source.observe(
                 kept, F.count(F.lit(1)).alias("n"), F.sum("_rows").alias("rows"),
-                row_bytes(source.drop("_rows")).alias("bytes"),
+                row_bytes(source.select(*feed.schema.names)).alias("bytes"),
             )
             with_key = source.dropna(subset=list(feed.keys)) if _drops(null_keys) else source
             with_key.write.parquet(staged_path)
@@ -126,12 +130,21 @@ def refine_batch(
 def _merged(target: SnapshotTable, source: DataFrame, feed: Feed, plan: str) -> tuple[DataFrame, list[int] | None]:
     """The buckets of ``target`` that ``source`` touches, with ``source`` merged into them, and their numbers.
 
-    The broadcast plan leaves target rows where they lie, so they need no
-    shuffle to be written by bucket again.
+    They come arranged to be written by bucket again.
     """
     touched = target.buckets_of(source)
     merged = merge_actions(target.read(touched), source, list(feed.keys), plan)
-    return merged if plan == "broadcast" else target.arranged(merged), touched
+    return merged if lies_by_bucket(target, touched, plan) else target.arranged(merged), touched
+
+
+def lies_by_bucket(target: SnapshotTable, touched: list[int] | None, plan: str) -> bool:
+    """Whether merged rows can be written by bucket as they lie, without a shuffle.
+
+    The broadcast plan leaves target rows in place, but each such merge adds files
+    of inserted rows. Few tasks read many small files, so the rows of buckets in
+    more than ``MAX_FILES_PER_BUCKET`` files are gathered anew.
+    """
+    return plan == "broadcast" and len(target.read(touched).inputFiles()) <= MAX_FILES_PER_BUCKET * len(touched or [])
 
 
 def _drops(null_keys: str) -> bool:

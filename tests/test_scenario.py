@@ -295,3 +295,18 @@ def test_bronze_stamps_do_not_depend_on_the_time_zone(spark):
         assert sorted(r.s for r in rows) == hours
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_many_refines_leave_few_files_in_a_bucket(spark):
+    from stratum.plans.refine import refine_pending
+
+    wh = Warehouse(spark, fresh_location(spark, "few-files"), new=True, silver_buckets=4)
+    for day in range(1, 8):
+        ids = spark.range(day * 100, day * 100 + 100)
+        batch = ids.selectExpr("string(id) id", "'n' name", "'2021-01-01' datetime", "'1' department_id", "'1' job_id",
+                               f"timestamp'2021-01-0{day}' process_date")
+        wh.bronze(HIRED_EMPLOYEES).append(batch)
+    refine_pending(spark, wh, "hired_employees", "refine_hired_employees", quarantine=False)
+    silver = wh.silver(HIRED_EMPLOYEES).read()
+    assert silver.count() == 700
+    assert len(silver.inputFiles()) <= 4 * 3
