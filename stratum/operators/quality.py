@@ -132,13 +132,16 @@ def reconcile_metrics(pairs) -> DataFrame:
     return out.withColumn("passed", F.col("bronze_keys") == F.col("silver_rows"))
 
 
-def null_parity_metrics(pairs) -> DataFrame:
-    """Per (typed table, column): NULLs in the newest raw record per raw id against the typed table."""
+def null_parity_metrics(pairs, reduced: bool = False) -> DataFrame:
+    """Per (typed table, column): NULLs in the newest raw record per raw id against the typed table.
+
+    ``reduced`` says that the raw side holds only the newest record of each raw id already.
+    """
     parts = []
     for name, feed, bronze, silver in pairs:
-        reduced = last_record_per_key(bronze, ["id"], [feed.batch_column] + feed.value_columns)
+        newest = bronze if reduced else last_record_per_key(bronze, ["id"], [feed.batch_column] + feed.value_columns)
         cols = feed.schema.names
-        b = null_counts(reduced, cols).select("column_name", F.col("nulls").alias("bronze_nulls"))
+        b = null_counts(newest, cols).select("column_name", F.col("nulls").alias("bronze_nulls"))
         s = null_counts(silver, cols).select("column_name", F.col("nulls").alias("silver_nulls"))
         parts.append(b.join(s, "column_name").select(F.lit(name).alias("table_name"), "column_name",
                                                      "bronze_nulls", "silver_nulls"))

@@ -310,3 +310,11 @@ def test_many_refines_leave_few_files_in_a_bucket(spark):
     silver = wh.silver(HIRED_EMPLOYEES).read()
     assert silver.count() == 700
     assert len(silver.inputFiles()) <= 4 * 3
+
+
+def test_quality_suite_takes_the_newest_records_as_they_are(spark, wh, monkeypatch):
+    import stratum.operators.quality as quality
+
+    monkeypatch.setattr(quality, "last_record_per_key", stop)
+    run_quality_suite(spark, wh)
+    assert wh.qc.read().count() == 3
