@@ -2,7 +2,8 @@
 
 A feed is all there is to configure: its columns, their types and its keys (``stratum.feeds.new_feed``).
 The raw table has the feed's raw columns and its batch column, best as the
-partition. The typed table has the columns of the feed's typed schema. Both exist
+partition. The typed table has the columns of the feed's typed schema; a large one is
+best created ``CLUSTERED BY`` the feed's keys, as merges then never shuffle it. Both exist
 before the first run. Each run logs one row to ``log``.
 """
 
@@ -18,7 +19,7 @@ from stratum.operators.batches import latest_batch
 from stratum.operators.merge import ACTION, INSERT, UPDATE, broadcastable, merge_actions, row_bytes
 from stratum.operators.refine import dedupe_batch
 from stratum.plans.audit import TaskRun, utc_now
-from stratum.sources.catalog import append_to, replace_rows
+from stratum.sources.catalog import append_to, is_bucketed, replace_rows
 from stratum.sources.csv_files import read_feed_csv
 from stratum.sources.tables import SnapshotTable, fresh_location
 
@@ -51,7 +52,8 @@ def refine_into(spark: SparkSession, feed: Feed, raw_table: str, typed_table: st
             size = counted.get
         if size["n"]:
             with run.step("Error in Merge: "):
-                merged = _merged(spark.table(typed_table), spark.read.parquet(staged), feed, broadcastable(size["n"], size["bytes"]))
+                small = broadcastable(size["n"], size["bytes"]) and not is_bucketed(spark, typed_table)
+                merged = _merged(spark.table(typed_table), spark.read.parquet(staged), feed, small)
                 counts = Observation("merge_counts")
                 changed = F.count_if(F.col(ACTION).isin(UPDATE, INSERT)).alias("changed")
                 replace_rows(typed_table, merged.observe(counts, changed))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.types import DateType, LongType, StringType
 
 from stratum.feeds import new_feed
+from stratum.operators.merge import merge_actions
 from stratum.plans.audit import TaskFailed
 from stratum.plans.by_name import ingest_into, refine_into
 from stratum.sources.warehouse import Warehouse
@@ -49,3 +50,20 @@ def test_each_delivery_shows_at_once_in_the_named_table(spark, tmp_path):
         ("ingest_badges", "Success"), ("ingest_badges", "Success"),
         ("refine_badges", "ERROR"), *[("refine_badges", "Success")] * 3,
     ]
+
+
+def test_a_table_in_buckets_by_key_is_merged_without_a_shuffle_and_keeps_them(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS by_name")
+    spark.sql(f"CREATE TABLE by_name.dealt_raw ({BADGES.raw_schema.toDDL()}, process_date TIMESTAMP) USING parquet PARTITIONED BY (process_date)")
+    spark.sql(f"CREATE TABLE by_name.dealt ({BADGES.schema.toDDL()}) USING parquet CLUSTERED BY (site, number) INTO 4 BUCKETS")
+    log = Warehouse(spark, str(tmp_path / "warehouse")).log
+    # Made-up badges.
+    for day, text in ((1, "a,1,Ann,\nb,2,Bob,\n,3,Cy,\n"), (2, "a,1,Eve,\nc,4,Di,\n,3,Cy,\n")):
+        file = tmp_path / f"dealt-{day}.csv"
+        file.write_text(text)
+        ingest_into(spark, str(file), BADGES, "by_name.dealt_raw", log, datetime(2022, 1, day))
+        refine_into(spark, BADGES, "by_name.dealt_raw", "by_name.dealt", log)
+    table = spark.table("by_name.dealt")
+    assert sorted(map(str, (r.holder for r in table.collect()))) == ["Bob", "Cy", "Cy", "Di", "Eve"]
+    merged = merge_actions(table, table.where("site = 'a'"), ["site", "number"], "shuffle")
+    assert "Exchange hashpartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
