@@ -26,6 +26,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from stratum.feeds import Feed
 from stratum.operators.merge import ACTION, DEFAULT_BROADCAST_MAX_ROWS, KEEP, broadcastable, merge_actions, row_bytes
 from stratum.operators.refine import collapse_batches
+from stratum.plans.refine import lies_by_bucket
 from stratum.sources.tables import AppendTable, SnapshotTable
 from stratum.sources.warehouse import Warehouse, bronze_schema
 
@@ -83,7 +84,8 @@ class StreamingRefine:
         """Hand the changes of the newest silver commit to ``on_apply``."""
         note = self.wh.silver(self.feed).note() or {}
         if self.on_apply is not None and "changes" in note:
-            self.on_apply(self.spark.read.parquet(note["changes"]), note["applied_upto"])
+            merged = self.spark.read.parquet(note["changes"])
+            self.on_apply(merged.where(F.col(ACTION) != KEEP), note["applied_upto"])
 
     def _apply(self, last: int) -> None:
         """Upsert every staged batch behind the newest applied one, up to the stamp ``last``."""
@@ -92,7 +94,6 @@ class StreamingRefine:
         if upto is not None:
             rows = rows.where(self._micros > upto)
         target = self.wh.silver(self.feed)
-        current = target.read()
         # Stage the collapsed source: it cuts lineage and its size picks the merge plan.
         source_path = self.wh.staging(f"{self.feed.name}-stream-source")
         counted = Observation("stream_source_rows")
@@ -104,11 +105,16 @@ class StreamingRefine:
         fits = broadcastable(counted.get["n"], counted.get["bytes"], self.broadcast_max_rows)
         keys, plan = list(self.feed.keys), "broadcast" if fits else "shuffle"
         note = {k: v for k, v in (target.note() or {}).items() if k != "changes"} | {"applied_upto": last}
+        touched = target.buckets_of(source)
+        merged = merge_actions(target.read(touched), source, keys, plan, keep_previous=self.on_apply is not None)
         if self.on_apply is not None:
             note["changes"] = self.wh.staging(f"{self.feed.name}-stream-changes")
-            changes = merge_actions(current, source, keys, plan, keep_previous=True).where(F.col(ACTION) != KEEP)
-            changes.write.parquet(note["changes"])
-        target.overwrite(merge_actions(current, source, keys, plan).drop(ACTION), lambda: note)
+            # A join that shuffles silver is made once: the changes and the new rows are both read from what it gave.
+            (merged if plan == "shuffle" else merged.where(F.col(ACTION) != KEEP)).write.parquet(note["changes"])
+            if plan == "shuffle":
+                merged = self.spark.read.schema(merged.schema).parquet(note["changes"])
+        rows = merged.select(*target.schema.names)
+        target.overwrite(rows, lambda: note, touched, arranged=lies_by_bucket(target, touched, plan))
         self._report()
 
     def _stage(self, micro_batch: DataFrame, batch_id: int) -> None:

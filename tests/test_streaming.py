@@ -201,3 +201,20 @@ def test_streaming_ingest_replay_after_a_crash_appends_nothing_twice(spark):
     ingest.process(more, 1)
     assert ingest.appended().where("feed = 'jobs'").count() == 3
     assert wh.log.read().count() == 2
+
+
+def test_large_upserts_join_silver_once_for_changes_and_new_rows(spark, monkeypatch):
+    import stratum.streaming.refine as streaming
+
+    wh = Warehouse(spark, fresh_location(spark, "joined-once"), new=True)
+    wh.silver(HIRED_EMPLOYEES).overwrite(spark.createDataFrame([(7, "old", None, 1, 1), (9, "keep", None, 1, 1)], HIRED_EMPLOYEES.schema))
+    plans, changed = [], []
+    merge = streaming.merge_actions
+    monkeypatch.setattr(streaming, "merge_actions", lambda *args, **kw: plans.append(args[3]) or merge(*args, **kw))
+    note = lambda changes, _: changed.extend((r.id, r.name, r._prev_name) for r in changes.collect())
+    refine = StreamingRefine(spark, wh, HIRED_EMPLOYEES, "t", on_apply=note, broadcast_max_rows=0)
+    refine.process(_raw(spark, [("7", "new", None, "1", "1", T1), ("8", "b", None, "1", "1", T1)]), 0)
+    refine.flush()
+    assert plans == ["shuffle"]
+    assert sorted(set(changed)) == [(7, "new", "old"), (8, "b", None)]
+    assert {(r.id, r.name) for r in wh.silver(HIRED_EMPLOYEES).read().collect()} == {(7, "new"), (8, "b"), (9, "keep")}
