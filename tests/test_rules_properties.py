@@ -25,7 +25,7 @@ def date_rule(x):
     if x is None:
         return None
     s = x.strip(WS)
-    m = re.fullmatch(r"([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?(?:[T ].*)?", s, re.S)
+    m = re.fullmatch(r"([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[T ].*)?)?)?", s, re.S)
     if not m:
         return None
     try:
