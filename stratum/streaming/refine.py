@@ -114,7 +114,7 @@ class StreamingRefine:
             if plan == "shuffle":
                 merged = self.spark.read.schema(merged.schema).parquet(note["changes"])
         rows = merged.select(*target.schema.names)
-        target.overwrite(rows, lambda: note, touched, arranged=lies_by_bucket(target, touched, plan))
+        target.overwrite(rows, lambda: note, touched, lies_by_bucket(target, touched, plan))
         self._report()
 
     def _stage(self, micro_batch: DataFrame, batch_id: int) -> None:
